@@ -104,8 +104,20 @@ def phone_extension(c: str | Column) -> Column:
 
 
 def record_hash(columns: list[str]) -> Column:
-    """Fingerprint of a raw row: MD5 of its JSON with sorted keys, NULL fields left out."""
-    return F.md5(F.to_json(F.struct(*[F.col(c) for c in sorted(columns)])))
+    """128-bit fingerprint of a raw row, independent of column order.
+
+    Two native 64-bit xxHash values over the columns (in name order and in
+    reverse) and a mask of which columns are NULL, so NULLs in different
+    places never look alike. It is computed in generated code with no text
+    serialisation. Rows are always compared on their columns as well; the
+    fingerprint only narrows joins and partitions, so a collision costs a
+    little extra work, never a wrong result.
+    """
+    cols = [F.col(c) for c in sorted(columns)]
+    mask = F.concat(*[F.when(c.isNull(), F.lit("1")).otherwise(F.lit("0")) for c in cols])
+    first = F.lpad(F.hex(F.xxhash64(mask, *cols)), 16, "0")
+    second = F.lpad(F.hex(F.xxhash64(*reversed(cols), mask)), 16, "0")
+    return F.concat(first, second)
 
 
 def month_start(c: str | Column) -> Column:

@@ -78,7 +78,12 @@ def parse_event_fields(df: DataFrame, body: str = "body") -> DataFrame:
               .when(bad_ts, F.lit("bad_timestamp"))
               .when(bad_text, F.lit("bad_field")))
     out = typed.withColumn("reject_reason", reason)
-    return out.drop("_v", "_is_object", *[c for c in out.columns if c.startswith("_t_")])
+    carried = [c for c in df.columns if c not in EVENT_COLUMNS and c != "reject_reason"]
+    # The fields pass through a one-row generator: a later filter on them cannot be
+    # pushed beneath it, so the optimizer never inlines the JSON parse into the filter
+    # and the body is parsed exactly once per file.
+    fields = F.struct(*[F.col(c) for c in EVENT_COLUMNS], F.col("reject_reason"))
+    return out.select(*carried, F.inline(F.array(fields)))
 
 
 def accepted_events(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

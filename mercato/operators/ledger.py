@@ -12,8 +12,9 @@ while its weights sum above zero, so:
 - a delete of a row that never existed has no effect;
 - batches may be applied in any order.
 
-Everything here is a join or an aggregation keyed by the fingerprint; no group
-is ever collected.
+Rows are compared on all raw columns (NULL equal to NULL); the fingerprint
+leads every grouping and join key so the shuffle partitions on one compact
+value. Everything is a join or an aggregation; no group is ever collected.
 """
 
 from __future__ import annotations
@@ -55,7 +56,7 @@ def change_entries(changes: DataFrame, feed: Feed) -> DataFrame:
         F.col("batch_id").cast("bigint").alias("batch_id"),
         F.upper(F.col("action")).alias("action"), _signed(F.col("action")).alias("weight"),
         record_hash(feed.names).alias("row_hash"), *feed.names)
-    return entries.dropDuplicates(["batch_id", "action", "row_hash"])
+    return entries.dropDuplicates(["batch_id", "action", "row_hash", *feed.names])
 
 
 def row_counts(ledger: DataFrame, feed: Feed) -> DataFrame:
@@ -65,7 +66,8 @@ def row_counts(ledger: DataFrame, feed: Feed) -> DataFrame:
     repeated across epochs (replays) are counted once per batch and action.
     """
     is_base = F.col("batch_id") == F.lit(0)
-    changes = ledger.filter(~is_base).dropDuplicates(["batch_id", "action", "row_hash"])
+    changes = ledger.filter(~is_base).dropDuplicates(
+        ["batch_id", "action", "row_hash", *feed.names])
     both = ledger.filter(is_base).unionByName(changes, allowMissingColumns=True)
     return both.groupBy("row_hash", *feed.names).agg(
         F.sum("weight").alias("net"),

@@ -1,0 +1,25 @@
+"""Every query that has reference SQL returns the same rows as DuckDB over the same tables."""
+
+import pytest
+
+from mercato import jobs
+from tests.compare import SQL_DIR, assert_same_rows, duckdb_rows, reference_sql
+
+NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+# Queries whose edge cases (repeats, NULL keys, dirty values, change batches) are
+# also checked on the table set built to hold many of them.
+ODD = ["store_performance", "tile_products_per_store", "reviews_sync", "store_sales_sync",
+       "expenses_sync", "revenue_sync", "employees_snapshot_diff", "device_events_quarantine",
+       "device_events_hourly", "campaign_window_sales", "expense_dedup", "revenue_backfill"]
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_reference_sql(spark, data_dir, name):
+    sf = f"{data_dir}/sf0.001"
+    assert_same_rows(getattr(jobs, name)(spark, sf), duckdb_rows(sf, reference_sql(name)))
+
+
+@pytest.mark.parametrize("name", ODD)
+def test_matches_reference_sql_on_odd_tables(spark, data_dir, name):
+    sf = f"{data_dir}/odd"
+    assert_same_rows(getattr(jobs, name)(spark, sf), duckdb_rows(sf, reference_sql(name)))
