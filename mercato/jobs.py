@@ -192,10 +192,14 @@ def run_backfill(spark: SparkSession, sf_dir: str, feed: str) -> DataFrame:
     return table.read()
 
 
+# Change epochs between two written versions of a synced final table.
+MATERIALIZE_EVERY = 10
+
+
 def run_sync(spark: SparkSession, sf_dir: str, feed: str, trigger: str = "availableNow") -> DataFrame:
     """Backfill a feed, then apply every captured change to it through the change stream."""
     run = new_run_dir(spark, f"{feed}_sync")
-    sync = make_sync(spark, feed, run)
+    sync = make_sync(spark, feed, run, materialize_every=MATERIALIZE_EVERY)
     sync.load_base(read_raw(spark, sf_dir, feed))
     _await(start_sync(stream_table(spark, sf_dir, CHANGE_LOG), sync, f"{run}/_checkpoints/sync",
                       trigger))

@@ -13,10 +13,12 @@ applied one micro-batch at a time through ``foreachBatch``:
   their whole change history, so a batch delivered again later, or out of
   order, has no further effect.
 
-Every micro-batch writes its ledger entries to the folder of its epoch and the
-final table as a new version numbered after it; both writes are skipped when a
-complete copy exists, and a version is always built from its predecessor, so
-a replayed or restarted epoch changes nothing.
+Every micro-batch appends its entries to the folder of its epoch; the final
+table is written as a new version every few epochs and read in between by
+merging the latest version with the changes logged after it (merge on read),
+so a micro-batch costs work in proportion to its changes, not to the table.
+Writes are skipped when a complete copy exists and a state is always built
+from the versions before it, so a replayed or restarted epoch changes nothing.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ from mercato.operators.ledger import base_entries, change_entries, ledger_schema
 from mercato.operators.merge import latest_batch_winners
 from mercato.plans.backfill import FINALIZE, expense_columns
 from mercato.sources.sinks import EpochLog, VersionedTable
+from mercato.sources.tables import spread
 
 LEDGER_FEEDS = ("reviews", "attendance", "employees", "campaigns", "stores", "store_sales")
 MERGE_FEEDS = ("expenses", "revenue")
@@ -56,43 +59,97 @@ def _public(df: DataFrame) -> DataFrame:
     return df.drop("row_hash")
 
 
-class LedgerSync:
+class _SyncedTable:
+    """Shared bookkeeping: a change log of epochs and versions of the final table.
+
+    Epoch ``e`` of the change stream is stored as number ``e + 1``; the initial
+    load is number 0. Final version ``n`` holds the table after every change
+    numbered up to ``n``. Versions are written every ``materialize_every``
+    numbers; between them the current table is the latest version merged with
+    the changes logged after it (merge on read), so a micro-batch only appends
+    its changes. The change log is folded into one folder every
+    ``compact_every`` numbers.
+    """
+
+    key: list[str]
+
+    def __init__(self, log: EpochLog, final: VersionedTable, materialize_every: int,
+                 compact_every: int):
+        self.log = log
+        self.final = final
+        self.materialize_every = max(1, materialize_every)
+        self.compact_every = max(1, compact_every)
+
+    def _fresh(self, history: DataFrame) -> DataFrame:
+        raise NotImplementedError
+
+    def _reduce_log(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def state(self, number: int | None = None) -> DataFrame:
+        """The final table after every change numbered up to ``number`` (default: all)."""
+        logged = self.log.numbers()
+        if number is None:
+            number = max(logged) if logged else 0
+        base = self.final.latest_version(below=number + 1)
+        previous = self.final.read(below=number + 1)
+        pending = [n for n in logged if (base is None or n > base) and n <= number]
+        if not pending:
+            return previous
+        upto = self.log.read().filter(F.col("_epoch") <= F.lit(number))
+        recent = upto.filter(F.col("_epoch") > F.lit(-1 if base is None else base))
+        touched = recent.select(*self.key).distinct()
+        fresh = self._fresh(upto.join(touched, self.key, "left_semi"))
+        return previous.join(touched, self.key, "left_anti").unionByName(fresh)
+
+    def _after_append(self, number: int) -> None:
+        latest = self.final.latest_version()
+        if latest is None or number - latest >= self.materialize_every:
+            self.final.write(self.state(number), number)
+        if number % self.compact_every == 0:
+            self.log.compact(number, self._reduce_log)
+
+
+class LedgerSync(_SyncedTable):
     """Final table of a ledger feed, kept under ``root`` as ledger epochs and table versions."""
 
-    def __init__(self, spark: SparkSession, feed: str, root: str):
+    def __init__(self, spark: SparkSession, feed: str, root: str, materialize_every: int = 1,
+                 compact_every: int = 50):
         self.spark = spark
         self.feed = FEEDS[feed]
         self.root = root.rstrip("/")
-        self.ledger = EpochLog(spark, f"{self.root}/ledger", ledger_schema(self.feed))
-        self.final = VersionedTable(spark, f"{self.root}/final")
-        self.touch = list(TOUCH_KEYS.get(feed, ("row_hash",)))
+        self.key = list(TOUCH_KEYS.get(feed, ("row_hash",)))
         self.finalize = FINALIZE[feed]
+        super().__init__(EpochLog(spark, f"{self.root}/ledger", ledger_schema(self.feed)),
+                         VersionedTable(spark, f"{self.root}/final"), materialize_every, compact_every)
+        self.ledger = self.log
+
+    def _fresh(self, history: DataFrame) -> DataFrame:
+        return self.finalize(live_rows(history.drop("_epoch"), self.feed))
+
+    def _reduce_log(self, rows: DataFrame) -> DataFrame:
+        # Copies of the initial load are distinct entries; repeated change entries
+        # (replays, redelivered batches) keep their first epoch.
+        base = rows.filter(F.col("batch_id") == 0)
+        changes = (rows.filter(F.col("batch_id") != 0)
+                   .groupBy("batch_id", "action", "weight", "row_hash", *self.feed.names)
+                   .agg(F.min("_epoch").alias("_epoch")))
+        return base.unionByName(changes)
 
     def load_base(self, raw: DataFrame) -> None:
         """Initial load: every raw row enters the ledger as batch 0; final version 0."""
-        self.ledger.write(base_entries(raw, self.feed), 0)
+        self.ledger.write(base_entries(spread(raw), self.feed), 0)
         if 0 not in self.final.committed():
-            self.final.write(self.finalize(live_rows(self.ledger.read(), self.feed)), 0)
+            self.final.write(self.finalize(live_rows(self.ledger.read().drop("_epoch"), self.feed)), 0)
 
     def apply(self, changes: DataFrame, epoch: int) -> None:
-        """Apply one micro-batch of parsed change rows (stream epoch ``epoch``)."""
+        """Append one micro-batch of parsed change rows (stream epoch ``epoch``) to the ledger."""
         number = epoch + 1
-        entries = change_entries(changes, self.feed).persist()
-        try:
-            self.ledger.write(entries, number)
-            if number in self.final.committed():
-                return
-            touched = entries.select(*self.touch).distinct()
-            history = self.ledger.read().join(touched, self.touch, "left_semi")
-            fresh = self.finalize(live_rows(history, self.feed))
-            previous = self.final.read(below=number)
-            kept = previous.join(touched, self.touch, "left_anti")
-            self.final.write(kept.unionByName(fresh), number)
-        finally:
-            entries.unpersist()
+        self.ledger.write(change_entries(changes, self.feed), number)
+        self._after_append(number)
 
     def read(self) -> DataFrame:
-        return _public(self.final.read())
+        return _public(self.state())
 
     def read_ledger(self) -> DataFrame:
         return self.ledger.read()
@@ -122,17 +179,25 @@ def _resolve_revenue(history: DataFrame) -> DataFrame:
 _RESOLVE = {"expenses": _resolve_expenses, "revenue": _resolve_revenue}
 
 
-class MergeSync:
+class MergeSync(_SyncedTable):
     """Final table of a merge feed: the latest batch wins per business key."""
 
-    def __init__(self, spark: SparkSession, feed: str, root: str):
+    def __init__(self, spark: SparkSession, feed: str, root: str, materialize_every: int = 1,
+                 compact_every: int = 50):
         self.spark = spark
         self.feed = FEEDS[feed]
-        self.key = self.feed.key[0]
+        self.key = [self.feed.key[0]]
         self.root = root.rstrip("/")
-        self.changes = EpochLog(spark, f"{self.root}/changes", _change_schema(self.feed))
-        self.final = VersionedTable(spark, f"{self.root}/final")
         self.resolve = _RESOLVE[feed]
+        super().__init__(EpochLog(spark, f"{self.root}/changes", _change_schema(self.feed)),
+                         VersionedTable(spark, f"{self.root}/final"), materialize_every, compact_every)
+        self.changes = self.log
+
+    def _fresh(self, history: DataFrame) -> DataFrame:
+        return self.resolve(history.drop("_epoch"))
+
+    def _reduce_log(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("batch_id", "action", *self.feed.names).agg(F.min("_epoch").alias("_epoch"))
 
     def load_base(self, raw: DataFrame) -> None:
         """Initial load: the backfill result becomes final version 0."""
@@ -141,32 +206,23 @@ class MergeSync:
 
     def apply(self, changes: DataFrame, epoch: int) -> None:
         number = epoch + 1
-        rows = (changes.filter(F.col(self.key).isNotNull())
+        rows = (changes.filter(F.col(self.key[0]).isNotNull())
                 .select(F.col("batch_id").cast("bigint").alias("batch_id"),
                         F.upper(F.col("action")).alias("action"), *self.feed.names)
-                .dropDuplicates().persist())
-        try:
-            self.changes.write(rows, number)
-            if number in self.final.committed():
-                return
-            touched = rows.select(self.key).distinct()
-            history = self.changes.read().join(touched, self.key, "left_semi")
-            fresh = self.resolve(history)
-            previous = self.final.read(below=number)
-            kept = previous.join(touched, self.key, "left_anti")
-            self.final.write(kept.unionByName(fresh), number)
-        finally:
-            rows.unpersist()
+                .dropDuplicates())
+        self.changes.write(rows, number)
+        self._after_append(number)
 
     def read(self) -> DataFrame:
-        return self.final.read()
+        return self.state()
 
 
-def make_sync(spark: SparkSession, feed: str, root: str) -> LedgerSync | MergeSync:
+def make_sync(spark: SparkSession, feed: str, root: str, materialize_every: int = 1,
+              compact_every: int = 50) -> LedgerSync | MergeSync:
     if feed in LEDGER_FEEDS:
-        return LedgerSync(spark, feed, root)
+        return LedgerSync(spark, feed, root, materialize_every, compact_every)
     if feed in MERGE_FEEDS:
-        return MergeSync(spark, feed, root)
+        return MergeSync(spark, feed, root, materialize_every, compact_every)
     raise ValueError(f"feed {feed!r} is not kept in step through changes")
 
 

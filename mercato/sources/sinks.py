@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from mercato.sources.paths import child_dirs, exists
 
-_ENTRY = re.compile(r"^(v|epoch)=(\d+)\.([0-9a-f]+)$")
+_ENTRY = re.compile(r"^(v|epoch|base)=(\d+)\.([0-9a-f]+)$")
 
 
 class _NumberedFolders:
@@ -81,24 +81,60 @@ class VersionedTable(_NumberedFolders):
         return reader.parquet(versions[max(nums)])
 
 
+class _Bases(_NumberedFolders):
+    prefix = "base"
+
+
 class EpochLog(_NumberedFolders):
-    """An append-only log with one folder per stream epoch."""
+    """An append-only log with one folder per stream epoch.
+
+    ``compact`` folds every epoch up to a number into one ``base`` folder, so
+    readers open one folder plus the epochs after it instead of one folder per
+    micro-batch ever written. Epoch folders are kept (never deleted), which
+    also keeps the skip-if-written check of replayed epochs working.
+    """
 
     prefix = "epoch"
 
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | None = None):
+        super().__init__(spark, path, schema)
+        self._bases = _Bases(spark, path)
+
+    def _full_schema(self) -> T.StructType | None:
+        if self.schema is None:
+            return None
+        return T.StructType(list(self.schema.fields) + [T.StructField("_epoch", T.LongType(), True)])
+
     def write(self, df: DataFrame, epoch: int) -> bool:
         return self._write(df.withColumn("_epoch", F.lit(epoch).cast("bigint")), epoch)
 
+    def numbers(self) -> list[int]:
+        return sorted(self.committed())
+
     def read(self) -> DataFrame:
-        folders = self.committed()
+        bases = self._bases.committed()
+        base = max(bases) if bases else None
+        folders = [f for n, f in sorted(self.committed().items()) if base is None or n > base]
+        if base is not None:
+            folders.insert(0, bases[base])
         if not folders:
             empty = self._empty()
             return empty.withColumn("_epoch", F.lit(None).cast("bigint"))
         reader = self.spark.read
         if self.schema is not None:
-            reader = reader.schema(T.StructType(list(self.schema.fields) + [
-                T.StructField("_epoch", T.LongType(), True)]))
-        return reader.parquet(*[folders[n] for n in sorted(folders)])
+            reader = reader.schema(self._full_schema())
+        return reader.parquet(*folders)
+
+    def compact(self, upto: int, reduce=None) -> bool:
+        """Fold epochs up to ``upto`` into one base folder; ``reduce`` may merge rows."""
+        if upto in self._bases.committed():
+            return False
+        rows = self.read().filter(F.col("_epoch") <= F.lit(upto))
+        if reduce is not None:
+            rows = reduce(rows)
+        target = f"{self.path}/base={upto:012d}.{uuid.uuid4().hex[:8]}"
+        rows.write.mode("errorifexists").parquet(target)
+        return True
 
 
 def replace_snapshot(spark: SparkSession, df: DataFrame, folder: str) -> tuple[int, DataFrame]:

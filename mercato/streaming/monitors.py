@@ -20,12 +20,36 @@ from mercato.plans.tiles import device_status_aggregates
 from mercato.sources.sinks import EpochLog
 
 
+# Epochs between two compactions of a monitor's log.
+COMPACT_EVERY = 100
+
+
+def _latest_rows(keys: list[str], values: list[str]):
+    def reduce(rows: DataFrame) -> DataFrame:
+        best = F.max_by(F.struct(*[F.col(v) for v in values], F.col("_epoch")), F.col("_epoch"))
+        out = rows.groupBy(*keys).agg(best.alias("_v"))
+        return out.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values], F.col("_v._epoch").alias("_epoch"))
+    return reduce
+
+
 def start_monitor(stream: DataFrame, keys: list[Column], aggs: list[Column], log: EpochLog,
-                  checkpoint: str, name: str, trigger: str = "availableNow") -> StreamingQuery:
-    """Run a keyed streaming aggregation and append changed groups to ``log``."""
+                  checkpoint: str, name: str, trigger: str = "availableNow",
+                  compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+    """Run a keyed streaming aggregation and append changed groups to ``log``.
+
+    Every ``compact_every`` epochs the log is folded to the latest row per group,
+    so reading the current result never scans the whole history of updates.
+    """
     grouped = stream.groupBy(*keys).agg(*aggs)
-    writer = (grouped.writeStream.outputMode("update")
-              .foreachBatch(lambda df, epoch: log.write(df, epoch))
+    n_keys = len(keys)
+
+    def sink(df: DataFrame, epoch: int) -> None:
+        log.write(df, epoch)
+        if epoch > 0 and epoch % compact_every == 0:
+            names = df.columns
+            log.compact(epoch, _latest_rows(names[:n_keys], names[n_keys:]))
+
+    writer = (grouped.writeStream.outputMode("update").foreachBatch(sink)
               .option("checkpointLocation", checkpoint).queryName(name))
     if trigger == "availableNow":
         writer = writer.trigger(availableNow=True)
@@ -123,11 +147,11 @@ SALES_TOTALS_SCHEMA = T.StructType([
 
 
 def start_sales_totals(sales: DataFrame, log: EpochLog, checkpoint: str,
-                       trigger: str = "availableNow") -> StreamingQuery:
+                       trigger: str = "availableNow", compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     aggs = [F.count(F.lit(1)).alias("lines"), F.sum("quantity_sold").cast("bigint").alias("units"),
             F.sum("total_sale").cast("double").alias("amount")]
     return start_monitor(sales, [F.col("store_id")], aggs, log, checkpoint, "live_sales_totals",
-                         trigger)
+                         trigger, compact_every)
 
 
 def sales_totals_result(log: EpochLog) -> DataFrame:

@@ -96,3 +96,20 @@ def test_merge_delete_only_latest_batch_removes_key(spark, tmp_path):
     sync.apply(changes(spark, rows, "expenses"), 0)
     assert sync.read().count() == 0
     assert sync.read().filter(F.col("expense_id") == "X1").count() == 0
+
+
+def test_merge_on_read_equals_materialized(spark, tmp_path):
+    r1, r2 = (D, "E1", "Night", "Present"), (D, "E2", "Night", "Absent")
+    batches = [(1, "INSERT", *r2), (2, "DELETE", *r1), (3, "INSERT", *r1), (3, "DELETE", *r2),
+               (4, "DELETE", *r1)]
+    every = LedgerSync(spark, "attendance", str(tmp_path / "every"))
+    lazy = LedgerSync(spark, "attendance", str(tmp_path / "lazy"), materialize_every=3, compact_every=2)
+    for sync in (every, lazy):
+        sync.load_base(att(spark, [r1, r1]))
+        for epoch, b in enumerate(batches):
+            sync.apply(changes(spark, [b], "attendance"), epoch)
+            key = lambda df: sorted(tuple(r) for r in df.collect())
+        assert key(sync.read()) == [r1]
+    assert lazy.final.latest_version() == 3 and len(lazy.final.committed()) == 2
+    state = lambda sync, n: sync.state(n).drop("row_hash").select(*ATT.names)
+    assert key(state(lazy, 2)) == key(state(every, 2)) == sorted([r1, r2])

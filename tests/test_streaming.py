@@ -63,10 +63,13 @@ def test_monitor_restart_equals_batch(spark, tmp_path):
     spark.createDataFrame(rows[:2], schema).write.mode("append").parquet(str(src))
     log = EpochLog(spark, str(tmp_path / "log"), monitors.SALES_TOTALS_SCHEMA)
     stream = lambda: stream_parquet(spark, str(src), spark.createDataFrame([], schema).schema)
-    run(monitors.start_sales_totals(stream(), log, str(tmp_path / "ck")))
-    spark.createDataFrame(rows[2:], schema).write.mode("append").parquet(str(src))
-    run(monitors.start_sales_totals(stream(), log, str(tmp_path / "ck")))
-    run(monitors.start_sales_totals(stream(), log, str(tmp_path / "ck")))
+    run(monitors.start_sales_totals(stream(), log, str(tmp_path / "ck"), compact_every=1))
+    spark.createDataFrame(rows[2:3], schema).write.mode("append").parquet(str(src))
+    run(monitors.start_sales_totals(stream(), log, str(tmp_path / "ck"), compact_every=1))
+    spark.createDataFrame(rows[3:], schema).write.mode("append").parquet(str(src))
+    run(monitors.start_sales_totals(stream(), log, str(tmp_path / "ck"), compact_every=1))
+    run(monitors.start_sales_totals(stream(), log, str(tmp_path / "ck"), compact_every=1))
+    assert len(log._bases.committed()) >= 1
     got = sorted((tuple(r) for r in monitors.sales_totals_result(log).collect()), key=str)
     assert got == sorted([("ST1", 2, 2, 20.0), (None, 1, 2, None), ("ST2", 1, None, 5.5)], key=str)
 
