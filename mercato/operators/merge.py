@@ -47,3 +47,14 @@ def latest_batch_winners(changes: DataFrame, key: str, valid_insert: Column,
     return won.select(key, F.col("_w._valid").alias("keep"),
                       *[F.col(f"_w._o_{c}").alias(c) for c in order],
                       *[F.col(f"_w.{c}").alias(c) for c in carry if c not in order])
+
+
+def delete_using(target: DataFrame, deletes: DataFrame, keys: list[str]) -> DataFrame:
+    """Target rows without a match in ``deletes`` on ``keys`` (NULL keys never match)."""
+    return target.join(deletes.select(*keys).distinct(), keys, "left_anti")
+
+
+def insert_if_absent(source: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
+    """Target plus the source rows whose ``keys`` it does not hold yet."""
+    new = source.join(target.select(*keys).distinct(), keys, "left_anti")
+    return target.unionByName(new)

@@ -6,6 +6,8 @@
    waiting change batch through its change stream.
 4. Publish the two subsidiary exports from the refreshed tables.
 5. Materialise the dashboard tiles from the refreshed tables.
+6. Point the department views of the session catalog (``hr``, ``it``,
+   ``finance``, ``sales_marketing``) at the refreshed final tables.
 
 Each step writes under one run folder, and a summary row per written table
 records its location and row count.
@@ -19,9 +21,10 @@ from pyspark.sql import types as T
 
 from mercato.feeds import CHANGE_LOG, LANDED_EVENT_FILES
 from mercato.plans import exports, tiles, views
-from mercato.plans.backfill import backfill
+from mercato.plans.backfill import FINAL_COLUMNS, backfill
 from mercato.plans.sync import LEDGER_FEEDS, MERGE_FEEDS, make_sync, start_sync
 from mercato.session import new_run_dir
+from mercato.sources.catalog import FINAL_TABLES, create_departments, register_view
 from mercato.sources.sinks import VersionedTable, replace_snapshot
 from mercato.sources.tables import read_raw, stream_table
 from mercato.streaming.device_events import start_forward, start_ingest
@@ -88,6 +91,13 @@ def refresh_all(spark: SparkSession, sf_dir: str, trigger: str = "availableNow")
         replace_snapshot(spark, df, folder)
         written.append((5, name, folder))
 
+    create_departments(spark, f"{run}/catalog")
+    register_view(spark, *FINAL_TABLES["devices"], devices.latest_path())
+    register_view(spark, *FINAL_TABLES["device_events"], f"{run}/it/events_processed")
+    for feed in MERGE_FEEDS + LEDGER_FEEDS:
+        folder = VersionedTable(spark, f"{run}/feeds/{feed}/final").latest_path()
+        register_view(spark, *FINAL_TABLES[feed], folder, FINAL_COLUMNS[feed])
+
     rows = []
     for step, name, path in written:
         if name.startswith("events_"):

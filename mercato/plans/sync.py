@@ -31,10 +31,9 @@ from pyspark.sql.streaming import StreamingQuery
 from mercato.feeds import FEEDS, Feed
 from mercato.functions.cleaning import parse_amount
 from mercato.operators.ledger import base_entries, change_entries, ledger_schema, live_rows
-from mercato.operators.merge import latest_batch_winners
+from mercato.operators.merge import delete_using, latest_batch_winners
 from mercato.plans.backfill import FINALIZE, expense_columns
 from mercato.sources.sinks import EpochLog, VersionedTable
-from mercato.sources.tables import spread
 
 LEDGER_FEEDS = ("reviews", "attendance", "employees", "campaigns", "stores", "store_sales")
 MERGE_FEEDS = ("expenses", "revenue")
@@ -100,7 +99,7 @@ class _SyncedTable:
         recent = upto.filter(F.col("_epoch") > F.lit(-1 if base is None else base))
         touched = recent.select(*self.key).distinct()
         fresh = self._fresh(upto.join(touched, self.key, "left_semi"))
-        return previous.join(touched, self.key, "left_anti").unionByName(fresh)
+        return delete_using(previous, touched, self.key).unionByName(fresh)
 
     def _after_append(self, number: int) -> None:
         latest = self.final.latest_version()
@@ -138,7 +137,7 @@ class LedgerSync(_SyncedTable):
 
     def load_base(self, raw: DataFrame) -> None:
         """Initial load: every raw row enters the ledger as batch 0; final version 0."""
-        self.ledger.write(base_entries(spread(raw), self.feed), 0)
+        self.ledger.write(base_entries(raw, self.feed), 0)
         if 0 not in self.final.committed():
             self.final.write(self.finalize(live_rows(self.ledger.read().drop("_epoch"), self.feed)), 0)
 

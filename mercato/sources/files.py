@@ -45,33 +45,51 @@ def _landing_schema(feed: Feed) -> T.StructType:
     return T.StructType([T.StructField(keys.get(n, n), T.StringType(), True) for n in feed.names])
 
 
-def typed_feed(df: DataFrame, feed: Feed, strict: bool = True, tokens=None) -> DataFrame:
-    """Convert text columns (landing names) into the feed's raw columns and types."""
+def typed_feed(df: DataFrame, feed: Feed, strict: bool = True, tokens=None,
+               skip_errors: bool = False) -> DataFrame:
+    """Convert text columns (landing names) into the feed's raw columns and types.
+
+    ``strict`` fails on a value that does not convert; otherwise it becomes
+    NULL, or with ``skip_errors`` its whole row is left out and the rest load.
+    """
     keys = LANDING_KEYS.get(feed.name, {})
-    out = []
+    out, failed = [], []
     for name, type_name in feed.columns:
         text = F.col(keys.get(name, name)).cast("string")
         if tokens:
             text = null_tokens(text, tokens)
-        out.append(_convert(text, name, type_name, strict))
+        out.append(_convert(text, name, type_name, strict and not skip_errors))
+        if skip_errors and type_name != "string":
+            failed.append(text.isNotNull() & text.try_cast(type_name).isNull())
+    if failed:
+        bad = failed[0]
+        for cond in failed[1:]:
+            bad = bad | cond
+        df = df.filter(~bad)
     return df.select(*out)
 
 
 def read_csv_feed(spark: SparkSession, path: str, feed: str, strict: bool = True,
-                  tokens=CSV_NULL_TOKENS) -> DataFrame:
-    """Load a CSV feed by column position with the feed's NULL tokens."""
+                  tokens=CSV_NULL_TOKENS, quoted: bool = True, skip_errors: bool = False) -> DataFrame:
+    """Load a CSV feed by column position with the feed's NULL tokens.
+
+    ``quoted=False`` reads plain newline-delimited records with no quote
+    handling (a quote character is then ordinary text).
+    """
     spec = FEEDS[feed]
-    text = (spark.read.schema(spec.string_schema).options(**CSV_OPTIONS)
+    options = dict(CSV_OPTIONS) if quoted else {"header": "true", "quote": ""}
+    text = (spark.read.schema(spec.string_schema).options(**options)
             .option("recursiveFileLookup", "true").csv(path))
-    return typed_feed(text, spec, strict, tokens)
+    return typed_feed(text, spec, strict, tokens, skip_errors)
 
 
-def read_json_feed(spark: SparkSession, path: str, feed: str, strict: bool = True) -> DataFrame:
+def read_json_feed(spark: SparkSession, path: str, feed: str, strict: bool = True,
+                   skip_errors: bool = False) -> DataFrame:
     """Load a JSON-array feed by key."""
     spec = FEEDS[feed]
     text = (spark.read.schema(_landing_schema(spec)).options(**JSON_OPTIONS)
             .option("recursiveFileLookup", "true").json(path))
-    return typed_feed(text, spec, strict)
+    return typed_feed(text, spec, strict, skip_errors=skip_errors)
 
 
 def read_parquet_feed(spark: SparkSession, path: str, feed: str) -> DataFrame:
@@ -81,13 +99,14 @@ def read_parquet_feed(spark: SparkSession, path: str, feed: str) -> DataFrame:
     return df.select(*[F.col(n).cast(t).alias(n) for n, t in spec.columns])
 
 
-def load_feed(spark: SparkSession, path: str, feed: str, strict: bool = True) -> DataFrame:
+def load_feed(spark: SparkSession, path: str, feed: str, strict: bool = True,
+              skip_errors: bool = False) -> DataFrame:
     """Load the landing files of ``feed`` in its own format."""
     landing = FEEDS[feed].landing
     if landing == "csv":
-        return read_csv_feed(spark, path, feed, strict)
+        return read_csv_feed(spark, path, feed, strict, skip_errors=skip_errors)
     if landing == "json_array":
-        return read_json_feed(spark, path, feed, strict)
+        return read_json_feed(spark, path, feed, strict, skip_errors)
     if landing == "parquet":
         return read_parquet_feed(spark, path, feed)
     raise ValueError(f"feed {feed!r} lands as {landing}; use the device-event stream")
@@ -133,6 +152,26 @@ def infer_json_schema(bodies: DataFrame, body: str = "body") -> DataFrame:
         "documents")
 
 
+INFER_OPTIONS = {
+    "csv": {"header": "true", "inferSchema": "true", "quote": '"', "escape": '"', "multiLine": "true"},
+    "json": {"multiLine": "true"},
+    "parquet": {"mergeSchema": "true"},
+}
+
+
+def infer_file_schema(spark: SparkSession, path: str, file_format: str) -> DataFrame:
+    """Column positions, names, types and nullability Spark infers for files under ``path``.
+
+    Inference is Spark's own distributed pass over the files (sampling CSV and
+    JSON, merging Parquet footers); only the resulting schema, a handful of
+    rows, is turned into a table.
+    """
+    reader = spark.read.options(**INFER_OPTIONS[file_format]).option("recursiveFileLookup", "true")
+    schema = reader.format(file_format).load(path).schema
+    rows = [(i + 1, f.name, f.dataType.simpleString(), f.nullable) for i, f in enumerate(schema.fields)]
+    return spark.createDataFrame(rows, "position int, column_name string, data_type string, nullable boolean")
+
+
 def copy_into(spark: SparkSession, landing_dir: str, feed: str, table_dir: str,
               checkpoint: str) -> StreamingQuery:
     """Bulk-load JSON-array landing files into a table, each file exactly once.

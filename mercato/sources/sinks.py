@@ -69,6 +69,11 @@ class VersionedTable(_NumberedFolders):
         nums = [n for n in self.committed() if below is None or n < below]
         return max(nums) if nums else None
 
+    def latest_path(self, below: int | None = None) -> str | None:
+        versions = self.committed()
+        nums = [n for n in versions if below is None or n < below]
+        return versions[max(nums)] if nums else None
+
     def read(self, below: int | None = None) -> DataFrame:
         """The newest complete version, or the newest one numbered under ``below``."""
         versions = self.committed()

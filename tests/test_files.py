@@ -5,8 +5,8 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from mercato.sources.files import (copy_into, infer_json_schema, list_landing_files, read_csv_feed,
-                                   read_json_feed)
+from mercato.sources.files import (copy_into, infer_file_schema, infer_json_schema, list_landing_files,
+                                   read_csv_feed, read_json_feed)
 
 
 def test_csv_feed(spark, tmp_path):
@@ -70,3 +70,28 @@ def test_list_and_infer(spark, tmp_path):
                                     ("{bad",)], "body string")
     got = {r.column_name: (r.data_type, r.nullable, r.documents) for r in infer_json_schema(bodies).collect()}
     assert got == {"device_id": ("STRING", True, 1), "event_id": ("BIGINT", False, 2), "x": ("VOID", True, 1)}
+
+
+def test_unquoted_csv_and_skip_errors(spark, tmp_path):
+    # Made-up claims: a quote is plain text when quoting is off; a bad amount drops its row only.
+    (tmp_path / "a.csv").write_text('h1,h2,h3,h4,h5,h6\nEXP1,E1,"Travel",100,2026-01-05,say "hi"\n'
+                                    'EXP2,E2,Other,12x,2026-01-05,bad amount\nEXP3,,Other,,,\n')
+    rows = sorted(tuple(r) for r in read_csv_feed(spark, str(tmp_path), "expenses", quoted=False,
+                                                  skip_errors=True).collect())
+    assert [r[0] for r in rows] == ["EXP1", "EXP3"]
+    assert rows[0][2] == '"Travel"' and rows[0][5] == 'say "hi"' and rows[1][1:] == (None, "Other", None, None, None)
+
+
+def test_infer_file_schema(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,amount,day\nA,12,2026-01-05\nB,,2026-01-06\n")
+    got = [tuple(r) for r in infer_file_schema(spark, str(tmp_path), "csv").collect()]
+    assert got == [(1, "id", "string", True), (2, "amount", "int", True), (3, "day", "date", True)]
+
+
+def test_department_views(spark, tmp_path):
+    from mercato.sources.catalog import create_departments, register_view
+    path = str(tmp_path / "t")
+    spark.createDataFrame([("ST1", "x")], "store_id string, row_hash string").write.parquet(path)
+    create_departments(spark, str(tmp_path / "catalog"))
+    name = register_view(spark, "sales_marketing", "store_locations_final", path, ["store_id"])
+    assert [tuple(r) for r in spark.sql(f"SELECT * FROM {name}").collect()] == [("ST1",)]

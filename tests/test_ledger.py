@@ -113,3 +113,13 @@ def test_merge_on_read_equals_materialized(spark, tmp_path):
     assert lazy.final.latest_version() == 3 and len(lazy.final.committed()) == 2
     state = lambda sync, n: sync.state(n).drop("row_hash").select(*ATT.names)
     assert key(state(lazy, 2)) == key(state(every, 2)) == sorted([r1, r2])
+
+
+def test_delete_using_and_insert_if_absent(spark):
+    from mercato.operators.merge import delete_using, insert_if_absent
+    tgt = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "k string, v int")
+    dels = spark.createDataFrame([("a",), (None,)], "k string")
+    assert sorted((r.k, r.v) for r in delete_using(tgt, dels, ["k"]).collect() if r.k) == [("b", 2)]
+    assert delete_using(tgt, dels, ["k"]).count() == 2          # the NULL key is never matched
+    src = spark.createDataFrame([("b", 9), ("c", 4)], "k string, v int")
+    assert sorted(r.k or "" for r in insert_if_absent(src, tgt, ["k"]).collect()) == ["", "a", "b", "c"]
