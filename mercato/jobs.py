@@ -391,6 +391,14 @@ def attendance_rate_by_employee(spark, sf_dir):
     return reports.attendance_rate_by_employee(final_rows(spark, sf_dir, "attendance"))
 
 
+def attendance_by_shift(spark, sf_dir):
+    return reports.attendance_by_shift(final_rows(spark, sf_dir, "attendance"))
+
+
+def store_revenue_share(spark, sf_dir):
+    return reports.store_revenue_share(final_rows(spark, sf_dir, "revenue"))
+
+
 def review_score_summary(spark, sf_dir):
     return reports.review_score_summary(final_rows(spark, sf_dir, "reviews"))
 

@@ -196,6 +196,17 @@ def campaign_budget_by_store(campaigns_masked: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- finance
 
+def store_revenue_share(revenue: DataFrame) -> DataFrame:
+    """Each store's share of its region's revenue, per region as recorded on the revenue lines."""
+    per_store = (revenue.filter(F.col("store_id").isNotNull())
+                 .groupBy("region", "store_id")
+                 .agg(F.sum("revenue_amount").cast("double").alias("total_revenue"),
+                      F.count(F.lit(1)).alias("records")))
+    region_total = F.sum("total_revenue").over(Window.partitionBy("region"))
+    return per_store.withColumn(
+        "share", F.when(region_total != 0, F.col("total_revenue") / region_total))
+
+
 def expense_cap_report(expenses_raw: DataFrame, cap: int = EXPENSE_CAP) -> DataFrame:
     """Per employee: raw claims above the cap, the amount the cap removes, the largest claim."""
     over = expenses_raw.filter(F.col("amount") > F.lit(cap))
@@ -225,6 +236,13 @@ def attendance_rate_by_employee(att: DataFrame) -> DataFrame:
     return per.withColumn("present_rate", (F.col("present") / F.col("records")).cast("double"))
 
 
+def attendance_by_shift(att: DataFrame) -> DataFrame:
+    """Attendance records per month, shift and status, to staff each shift."""
+    return att.groupBy(month_start("date_atten").alias("month"), "shift_time", "status").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.countDistinct("employee_id").alias("employees"))
+
+
 def review_score_summary(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy("employee_id").agg(
         F.count(F.lit(1)).alias("reviews"),

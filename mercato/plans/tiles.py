@@ -58,6 +58,24 @@ def attendance(att: DataFrame, start: dt.date | str | None = None,
         *[_count_when(F.col("status") == F.lit(v)).alias(n) for n, v in ATTENDANCE_STATUSES])
 
 
+# The attendance tile as SQL for dashboard clients: the bracket arrives as named
+# parameters, a NULL bound does not limit.
+ATTENDANCE_TILE_SQL = """
+SELECT date_atten, count(*) AS records,
+       sum(CASE WHEN status = 'Present' THEN 1 ELSE 0 END) AS present,
+       sum(CASE WHEN status = 'Absent' THEN 1 ELSE 0 END) AS absent,
+       sum(CASE WHEN status = 'On Leave' THEN 1 ELSE 0 END) AS on_leave
+FROM {view}
+WHERE (:start IS NULL OR date_atten >= :start) AND (:end IS NULL OR date_atten < :end)
+GROUP BY date_atten
+"""
+
+
+def attendance_sql(spark, view: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """The attendance tile over a registered view, with the bracket bound as SQL parameters."""
+    return spark.sql(ATTENDANCE_TILE_SQL.format(view=view), args={"start": start, "end": end})
+
+
 def headcount(employees: DataFrame) -> DataFrame:
     return employees.agg(F.count(F.lit(1)).alias("employees"))
 

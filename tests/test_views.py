@@ -115,3 +115,13 @@ def test_attendance_bracket(spark):
     got = tiles.attendance(att, "2026-01-02", "2026-01-03").collect()
     assert [(r.date_atten.day, r.records, r.present, r.absent, r.on_leave) for r in got] == [(2, 3, 1, 0, 0)]
     assert tiles.attendance(att).count() == 3
+
+
+def test_attendance_tile_sql_parameters(spark):
+    att = spark.createDataFrame(
+        [(dt.date(2026, 1, d), "E1", "Night", s) for d, s in itertools.product((1, 2, 3), ("Present", "Absent"))],
+        "date_atten date, employee_id string, shift_time string, status string")
+    att.createOrReplaceTempView("attendance_final_test")
+    bracket = tiles.attendance_sql(spark, "attendance_final_test", dt.date(2026, 1, 2), None).collect()
+    assert sorted((r.date_atten.day, r.records, r.present, r.absent) for r in bracket) == [(2, 2, 1, 1), (3, 2, 1, 1)]
+    assert len(tiles.attendance_sql(spark, "attendance_final_test").collect()) == 3
