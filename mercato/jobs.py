@@ -24,7 +24,7 @@ from mercato.operators.diff import diff_counts
 from mercato.operators.ledger import base_entries, change_entries, row_counts
 from mercato.operators.merge import greatest_per_key
 from mercato.plans import exports, reports, tiles, views
-from mercato.plans.backfill import FINAL_COLUMNS, backfill, expense_columns
+from mercato.plans.backfill import backfill, expense_columns
 from mercato.plans.refresh import refresh_all
 from mercato.plans.sync import LEDGER_FEEDS, LedgerSync, make_sync, parse_changes, start_sync
 from mercato.session import new_run_dir
@@ -427,10 +427,6 @@ def live_sales_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     return monitors.sales_totals_result(log)
 
 
-def final_columns(feed: str) -> list[str]:
-    return FINAL_COLUMNS[feed]
-
-
 def feeds_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run every feed's load, sync, export and tile step; one summary row per written table."""
     return refresh_all(spark, sf_dir)

@@ -25,6 +25,12 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
 
 
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create ``path`` (and parents) if missing; existing content is left alone."""
+    fs, jpath = _fs(spark, path)
+    fs.mkdirs(jpath)
+
+
 def child_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty if it does not exist)."""
     fs, jpath = _fs(spark, path)

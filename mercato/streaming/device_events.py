@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mercato.feeds import DEVICE_EVENTS
 from mercato.functions.events import accepted_events
+from mercato.sources.paths import make_dirs
 
 # How often newly loaded raw events are forwarded to the processed table.
 FORWARD_INTERVAL = "5 minutes"
@@ -59,6 +60,7 @@ def start_forward(spark: SparkSession, raw_dir: str, processed_dir: str, checkpo
 
     Nothing is deduplicated or dropped: repeated and late events pass through.
     """
+    make_dirs(spark, raw_dir)  # the forward stream may start before ingest has written anything
     raw = spark.readStream.schema(DEVICE_EVENTS.schema).parquet(raw_dir)
     stamped = raw.withColumn("ingestion_time", F.localtimestamp())
     writer = (stamped.writeStream.format("parquet").outputMode("append")
