@@ -7,7 +7,7 @@ Jobs that maintain tables write them under a fresh folder of the shared
 checkpoint location (``spark.checkpoint.dir``) and return what they wrote,
 re-read from storage; report jobs return their result lazily.
 
-Jobs whose contract has a role take it as a keyword; without one they read as
+Jobs that read masked data take the reader's role as a keyword; without one they read as
 an unprivileged viewer, who sees masked values.
 """
 

@@ -15,7 +15,7 @@ SQL_DIR = Path(__file__).resolve().parent.parent / "mercato" / "plans" / "sql"
 TABLES = RAW_TABLES + (LANDED_EVENT_FILES, CHANGE_LOG)
 
 
-def reference_sql(name: str) -> str:
+def query_sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
@@ -64,6 +64,6 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, ignore: tuple[str, ...] =
     columns = [c for c in got.columns if c not in ignore]
     assert list(expected.columns) == list(got.columns), (list(expected.columns), list(got.columns))
     a, b = _rows(got, columns), _rows(expected, columns)
-    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs reference {len(b)}"
+    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs DuckDB {len(b)}"
     diffs = [(x, y) for x, y in zip(a, b) if x != y]
     assert not diffs, f"{len(diffs)} rows differ, first: {diffs[:3]}"

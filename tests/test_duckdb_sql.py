@@ -1,9 +1,9 @@
-"""Every query that has reference SQL returns the same rows as DuckDB over the same tables."""
+"""Every query that has DuckDB SQL returns the same rows as DuckDB over the same tables."""
 
 import pytest
 
 from mercato import jobs
-from tests.compare import SQL_DIR, assert_same_rows, duckdb_rows, reference_sql
+from tests.compare import SQL_DIR, assert_same_rows, duckdb_rows, query_sql
 
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 # Queries whose edge cases (repeats, NULL keys, dirty values, change batches) are
@@ -14,12 +14,12 @@ ODD = ["store_performance", "tile_products_per_store", "reviews_sync", "store_sa
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, data_dir, name):
+def test_matches_duckdb_sql(spark, data_dir, name):
     sf = f"{data_dir}/sf0.001"
-    assert_same_rows(getattr(jobs, name)(spark, sf), duckdb_rows(sf, reference_sql(name)))
+    assert_same_rows(getattr(jobs, name)(spark, sf), duckdb_rows(sf, query_sql(name)))
 
 
 @pytest.mark.parametrize("name", ODD)
-def test_matches_reference_sql_on_odd_tables(spark, data_dir, name):
+def test_matches_duckdb_sql_on_odd_tables(spark, data_dir, name):
     sf = f"{data_dir}/odd"
-    assert_same_rows(getattr(jobs, name)(spark, sf), duckdb_rows(sf, reference_sql(name)))
+    assert_same_rows(getattr(jobs, name)(spark, sf), duckdb_rows(sf, query_sql(name)))
