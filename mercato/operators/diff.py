@@ -8,25 +8,31 @@ has rows on both sides of the output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def diff_counts(counts: DataFrame, columns: list[str], update_key: str | None) -> DataFrame:
-    """Changes from per-row copy counts ``old_copies`` and ``new_copies``."""
+    """Changes from per-row copy counts ``old_copies`` and ``new_copies``.
+
+    The update flag is a window over the changed rows only (one row per
+    distinct changed row, before repeats are expanded). Rows without a key are
+    spread by their content instead of meeting in one partition.
+    """
     delta = F.col("new_copies") - F.col("old_copies")
     changed = counts.filter(delta != 0).select(
         F.when(delta > 0, F.lit("INSERT")).otherwise(F.lit("DELETE")).alias("action"),
         F.abs(delta).alias("_copies"), *columns)
-    rows = changed.withColumn("_n", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies"))))
     if update_key is None:
-        flagged = rows.withColumn("is_update", F.lit(False))
+        flagged = changed.withColumn("is_update", F.lit(False))
     else:
-        sides = (changed.filter(F.col(update_key).isNotNull()).groupBy(update_key)
-                 .agg((F.countDistinct("action") == 2).alias("is_update")))
-        flagged = rows.join(sides, update_key, "left").withColumn(
-            "is_update", F.coalesce(F.col("is_update"), F.lit(False)))
-    return flagged.select("action", "is_update", *columns)
+        key = F.col(update_key)
+        spread_key = F.coalesce(key, F.to_json(F.struct(*[F.col(c) for c in columns])))
+        by_key = Window.partitionBy(spread_key)
+        both = F.min("action").over(by_key) != F.max("action").over(by_key)
+        flagged = changed.withColumn("is_update", key.isNotNull() & both)
+    rows = flagged.withColumn("_n", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies"))))
+    return rows.select("action", "is_update", *columns)
 
 
 def snapshot_diff(old: DataFrame, new: DataFrame, columns: list[str],
