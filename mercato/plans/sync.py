@@ -87,12 +87,11 @@ class _SyncedTable:
 
     def state(self, number: int | None = None) -> DataFrame:
         """The final table after every change numbered up to ``number`` (default: all)."""
-        logged = self.log.numbers()
         if number is None:
-            number = max(logged) if logged else 0
+            number = self.log.latest_number() or 0
         base = self.final.latest_version(below=number + 1)
         previous = self.final.read(below=number + 1)
-        pending = [n for n in logged if (base is None or n > base) and n <= number]
+        pending = self.log.numbers(lowest=0 if base is None else base + 1, highest=number)
         if not pending:
             return previous
         upto = self.log.read().filter(F.col("_epoch") <= F.lit(number))
@@ -138,7 +137,7 @@ class LedgerSync(_SyncedTable):
     def load_base(self, raw: DataFrame) -> None:
         """Initial load: every raw row enters the ledger as batch 0; final version 0."""
         self.ledger.write(base_entries(raw, self.feed), 0)
-        if 0 not in self.final.committed():
+        if not self.final.has(0):
             self.final.write(self.finalize(live_rows(self.ledger.read().drop("_epoch"), self.feed)), 0)
 
     def apply(self, changes: DataFrame, epoch: int) -> None:
@@ -200,7 +199,7 @@ class MergeSync(_SyncedTable):
 
     def load_base(self, raw: DataFrame) -> None:
         """Initial load: the backfill result becomes final version 0."""
-        if 0 not in self.final.committed():
+        if not self.final.has(0):
             self.final.write(FINALIZE[self.feed.name](raw.select(*self.feed.names)), 0)
 
     def apply(self, changes: DataFrame, epoch: int) -> None:

@@ -77,7 +77,7 @@ def start_device_status(events: DataFrame, log: EpochLog, checkpoint: str,
 
 
 def device_status_result(spark: SparkSession, log: EpochLog, events_schema: T.StructType) -> DataFrame:
-    if not log.committed():
+    if log.is_empty():
         return spark.createDataFrame([], events_schema).agg(*device_status_aggregates())
     df = log.read()
     latest = df.agg(F.max_by(F.struct(*DEVICE_STATUS_SCHEMA.names), F.col("_epoch")).alias("_v"))
@@ -95,8 +95,10 @@ def start_hourly_events(events: DataFrame, log: EpochLog, checkpoint: str,
                         trigger: str = "availableNow") -> StreamingQuery:
     """Events per (hour, event type, device); late events land in their own hour."""
     dated = events.filter(F.col("event_timestamp").isNotNull())
-    keys = [F.date_trunc("hour", F.col("event_timestamp")).cast("timestamp_ntz").alias("hour"),
-            F.col("event_type"), F.col("device_id")]
+    ts = F.col("event_timestamp")
+    # The hour is rebuilt from wall-clock fields, so no session time zone is involved.
+    hour = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+    keys = [hour.alias("hour"), F.col("event_type"), F.col("device_id")]
     return start_monitor(dated, keys, [F.count(F.lit(1)).alias("events")], log, checkpoint,
                          "device_events_hourly", trigger)
 

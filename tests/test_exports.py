@@ -32,3 +32,23 @@ def test_numbered_folders_skip_existing(spark, tmp_path):
     log.write(b, 0)
     log.write(b, 3)
     assert sorted(r.x for r in log.read().collect()) == [1, 2]
+
+
+def test_numbered_folders_across_groups(spark, tmp_path, monkeypatch):
+    from mercato.sources import sinks
+    monkeypatch.setattr(sinks, "GROUP_SIZE", 3)
+    one = spark.createDataFrame([(1,)], "x int")
+    log = EpochLog(spark, str(tmp_path / "log"), one.schema)
+    for epoch in (0, 1, 2, 3, 4, 7, 8):
+        log.write(one.withColumn("x", one.x * 0 + epoch), epoch)
+    assert log.numbers() == [0, 1, 2, 3, 4, 7, 8] and log.numbers(lowest=4, highest=7) == [4, 7]
+    assert log.latest_number() == 8 and log.has(7) and not log.has(5)
+    log.compact(4)
+    assert sorted(r.x for r in log.read().collect()) == [0, 1, 2, 3, 4, 7, 8]
+    log.write(one.withColumn("x", one.x * 0 + 99), 7)          # replay: skipped
+    assert sorted(r.x for r in log.read().collect()) == [0, 1, 2, 3, 4, 7, 8]
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    for v in (0, 2, 5):
+        table.write(one.withColumn("x", one.x * 0 + v), v)
+    assert table.latest_version() == 5 and table.latest_version(below=5) == 2
+    assert table.read(below=2).collect()[0].x == 0
