@@ -43,27 +43,27 @@ PROCESSED_SCHEMA = T.StructType(list(DEVICE_EVENTS.schema.fields) + [
 
 # ---------------------------------------------------------------- shared inputs
 
-def final_rows(spark: SparkSession, sf_dir: str, feed: str) -> DataFrame:
+def final_rows(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     """The backfill result of a feed, computed lazily from its raw table."""
-    return backfill(read_raw(spark, sf_dir, feed), feed)
+    return backfill(read_raw(spark, folder, feed), feed)
 
 
-def landed_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+def landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Landed device-event files, spread over the cores before their bodies are parsed."""
-    return spread(read_table(spark, sf_dir, LANDED_EVENT_FILES).select("file_path", "arrived_at", "body"))
+    return spread(read_table(spark, folder, LANDED_EVENT_FILES).select("file_path", "arrived_at", "body"))
 
 
-def processed_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+def processed_events(spark: SparkSession, folder: str) -> DataFrame:
     """Processed device events: every accepted landed event, stamped with its load time.
 
     The same rows the ingest and forwarding streams write, computed in batch.
     """
-    events = accepted_events(landed_files(spark, sf_dir))
+    events = accepted_events(landed_files(spark, folder))
     return events.withColumn("ingestion_time", F.localtimestamp())
 
 
-def _masked_stores(spark, sf_dir, role):
-    return views.masked_stores(final_rows(spark, sf_dir, "stores"), role)
+def _masked_stores(spark, folder, role):
+    return views.masked_stores(final_rows(spark, folder, "stores"), role)
 
 
 def _await(query) -> None:
@@ -74,33 +74,33 @@ def _await(query) -> None:
 
 # ---------------------------------------------------------------- device events
 
-def device_events_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
+def device_events_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream landed files into the typed raw event table; unreadable files are skipped."""
     run = new_run_dir(spark, "device_events_ingest")
-    _await(start_ingest(stream_table(spark, sf_dir, LANDED_EVENT_FILES), f"{run}/raw",
+    _await(start_ingest(stream_table(spark, folder, LANDED_EVENT_FILES), f"{run}/raw",
                         f"{run}/_checkpoints/ingest"))
     return spark.read.schema(DEVICE_EVENTS.schema).parquet(f"{run}/raw")
 
 
-def _load_processed(spark: SparkSession, sf_dir: str, run: str) -> str:
-    _await(start_ingest(stream_table(spark, sf_dir, LANDED_EVENT_FILES), f"{run}/raw",
+def _load_processed(spark: SparkSession, folder: str, run: str) -> str:
+    _await(start_ingest(stream_table(spark, folder, LANDED_EVENT_FILES), f"{run}/raw",
                         f"{run}/_checkpoints/ingest"))
     _await(start_forward(spark, f"{run}/raw", f"{run}/processed", f"{run}/_checkpoints/forward",
                          "availableNow"))
     return f"{run}/processed"
 
 
-def device_events_sync(spark: SparkSession, sf_dir: str) -> DataFrame:
+def device_events_sync(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest, then forward raw events to the processed table with their load time."""
     run = new_run_dir(spark, "device_events_sync")
-    processed = _load_processed(spark, sf_dir, run)
+    processed = _load_processed(spark, folder, run)
     return spark.read.schema(PROCESSED_SCHEMA).parquet(processed)
 
 
-def device_events_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
+def device_events_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Write the landed files the ingest job rejects, with the first failing reason."""
     run = new_run_dir(spark, "device_events_quarantine")
-    parsed = parse_event_fields(landed_files(spark, sf_dir))
+    parsed = parse_event_fields(landed_files(spark, folder))
     rejected = parsed.filter(F.col("reject_reason").isNotNull()).select(
         "file_path", "arrived_at", F.col("reject_reason").alias("reason"), "body")
     table = VersionedTable(spark, f"{run}/quarantine", rejected.schema)
@@ -108,81 +108,81 @@ def device_events_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     return table.read()
 
 
-def device_event_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
+def device_event_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Typed fields of every landed file; unreadable values are NULL, no file is dropped."""
-    parsed = parse_event_fields(landed_files(spark, sf_dir))
+    parsed = parse_event_fields(landed_files(spark, folder))
     return parsed.select("file_path", "arrived_at", *EVENT_COLUMNS)
 
 
-def landing_file_list(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reports.landing_file_list(landed_files(spark, sf_dir))
+def landing_file_list(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.landing_file_list(landed_files(spark, folder))
 
 
-def infer_event_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return infer_json_schema(landed_files(spark, sf_dir))
+def infer_event_schema(spark: SparkSession, folder: str) -> DataFrame:
+    return infer_json_schema(landed_files(spark, folder))
 
 
-def devices_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+def devices_load(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the final device inventory with the raw inventory, unchanged."""
     run = new_run_dir(spark, "devices_load")
     table = VersionedTable(spark, f"{run}/devices_final")
-    table.write(backfill(read_raw(spark, sf_dir, "devices"), "devices"), 0)
+    table.write(backfill(read_raw(spark, folder, "devices"), "devices"), 0)
     return table.read()
 
 
-def tile_device_status(spark: SparkSession, sf_dir: str) -> DataFrame:
+def tile_device_status(spark: SparkSession, folder: str) -> DataFrame:
     """Device-status counts kept by a streaming aggregate over the processed events."""
     run = new_run_dir(spark, "tile_device_status")
-    processed = _load_processed(spark, sf_dir, run)
+    processed = _load_processed(spark, folder, run)
     log = EpochLog(spark, f"{run}/status_log", monitors.DEVICE_STATUS_SCHEMA)
     _await(monitors.start_device_status(processed_stream(spark, processed), log,
                                         f"{run}/_checkpoints/status"))
     return monitors.device_status_result(spark, log, PROCESSED_SCHEMA)
 
 
-def device_events_hourly(spark: SparkSession, sf_dir: str) -> DataFrame:
+def device_events_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Events and distinct devices per event hour and type, kept by a streaming aggregate."""
     run = new_run_dir(spark, "device_events_hourly")
-    processed = _load_processed(spark, sf_dir, run)
+    processed = _load_processed(spark, folder, run)
     log = EpochLog(spark, f"{run}/hourly_log", monitors.HOURLY_SCHEMA)
     _await(monitors.start_hourly_events(processed_stream(spark, processed), log,
                                         f"{run}/_checkpoints/hourly"))
     return monitors.hourly_events_result(log)
 
 
-def unknown_device_events(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reports.unknown_device_events(processed_events(spark, sf_dir),
-                                         read_raw(spark, sf_dir, "devices"))
+def unknown_device_events(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.unknown_device_events(processed_events(spark, folder),
+                                         read_raw(spark, folder, "devices"))
 
 
-def late_event_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reports.late_event_report(accepted_events(landed_files(spark, sf_dir), ("arrived_at",)))
+def late_event_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.late_event_report(accepted_events(landed_files(spark, folder), ("arrived_at",)))
 
 
-def top_devices_by_events(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reports.top_devices_by_events(processed_events(spark, sf_dir))
+def top_devices_by_events(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.top_devices_by_events(processed_events(spark, folder))
 
 
-def distinct_devices_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reports.distinct_devices_approx(processed_events(spark, sf_dir))
+def distinct_devices_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.distinct_devices_approx(processed_events(spark, folder))
 
 
-def events_by_device_type(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reports.events_by_device_type(processed_events(spark, sf_dir),
-                                         read_raw(spark, sf_dir, "devices"))
+def events_by_device_type(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.events_by_device_type(processed_events(spark, folder),
+                                         read_raw(spark, folder, "devices"))
 
 
-def device_activity_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reports.device_activity_summary(read_raw(spark, sf_dir, "devices"),
-                                           processed_events(spark, sf_dir))
+def device_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.device_activity_summary(read_raw(spark, folder, "devices"),
+                                           processed_events(spark, folder))
 
 
 # ---------------------------------------------------------------- backfills and syncs
 
-def run_backfill(spark: SparkSession, sf_dir: str, feed: str) -> DataFrame:
+def run_backfill(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     """One-time load of a feed's raw table into its final table (and its dedup ledger)."""
     run = new_run_dir(spark, f"{feed}_backfill")
-    raw = read_raw(spark, sf_dir, feed)
+    raw = read_raw(spark, folder, feed)
     if feed in LEDGER_FEEDS:
         sync = LedgerSync(spark, feed, run)
         sync.load_base(raw)
@@ -196,38 +196,38 @@ def run_backfill(spark: SparkSession, sf_dir: str, feed: str) -> DataFrame:
 MATERIALIZE_EVERY = 10
 
 
-def run_sync(spark: SparkSession, sf_dir: str, feed: str, trigger: str = "availableNow") -> DataFrame:
+def run_sync(spark: SparkSession, folder: str, feed: str, trigger: str = "availableNow") -> DataFrame:
     """Backfill a feed, then apply every captured change to it through the change stream."""
     run = new_run_dir(spark, f"{feed}_sync")
     sync = make_sync(spark, feed, run, materialize_every=MATERIALIZE_EVERY)
-    sync.load_base(read_raw(spark, sf_dir, feed))
-    _await(start_sync(stream_table(spark, sf_dir, CHANGE_LOG), sync, f"{run}/_checkpoints/sync",
+    sync.load_base(read_raw(spark, folder, feed))
+    _await(start_sync(stream_table(spark, folder, CHANGE_LOG), sync, f"{run}/_checkpoints/sync",
                       trigger))
     return sync.read()
 
 
-def expenses_backfill(spark, sf_dir): return run_backfill(spark, sf_dir, "expenses")
-def revenue_backfill(spark, sf_dir): return run_backfill(spark, sf_dir, "revenue")
-def reviews_backfill(spark, sf_dir): return run_backfill(spark, sf_dir, "reviews")
-def attendance_backfill(spark, sf_dir): return run_backfill(spark, sf_dir, "attendance")
-def employees_backfill(spark, sf_dir): return run_backfill(spark, sf_dir, "employees")
-def campaigns_backfill(spark, sf_dir): return run_backfill(spark, sf_dir, "campaigns")
-def stores_backfill(spark, sf_dir): return run_backfill(spark, sf_dir, "stores")
-def store_sales_backfill(spark, sf_dir): return run_backfill(spark, sf_dir, "store_sales")
+def expenses_backfill(spark, folder): return run_backfill(spark, folder, "expenses")
+def revenue_backfill(spark, folder): return run_backfill(spark, folder, "revenue")
+def reviews_backfill(spark, folder): return run_backfill(spark, folder, "reviews")
+def attendance_backfill(spark, folder): return run_backfill(spark, folder, "attendance")
+def employees_backfill(spark, folder): return run_backfill(spark, folder, "employees")
+def campaigns_backfill(spark, folder): return run_backfill(spark, folder, "campaigns")
+def stores_backfill(spark, folder): return run_backfill(spark, folder, "stores")
+def store_sales_backfill(spark, folder): return run_backfill(spark, folder, "store_sales")
 
-def expenses_sync(spark, sf_dir): return run_sync(spark, sf_dir, "expenses")
-def revenue_sync(spark, sf_dir): return run_sync(spark, sf_dir, "revenue")
-def reviews_sync(spark, sf_dir): return run_sync(spark, sf_dir, "reviews")
-def attendance_sync(spark, sf_dir): return run_sync(spark, sf_dir, "attendance")
-def employees_sync(spark, sf_dir): return run_sync(spark, sf_dir, "employees")
-def campaigns_sync(spark, sf_dir): return run_sync(spark, sf_dir, "campaigns")
-def stores_sync(spark, sf_dir): return run_sync(spark, sf_dir, "stores")
-def store_sales_sync(spark, sf_dir): return run_sync(spark, sf_dir, "store_sales")
+def expenses_sync(spark, folder): return run_sync(spark, folder, "expenses")
+def revenue_sync(spark, folder): return run_sync(spark, folder, "revenue")
+def reviews_sync(spark, folder): return run_sync(spark, folder, "reviews")
+def attendance_sync(spark, folder): return run_sync(spark, folder, "attendance")
+def employees_sync(spark, folder): return run_sync(spark, folder, "employees")
+def campaigns_sync(spark, folder): return run_sync(spark, folder, "campaigns")
+def stores_sync(spark, folder): return run_sync(spark, folder, "stores")
+def store_sales_sync(spark, folder): return run_sync(spark, folder, "store_sales")
 
 
-def expense_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+def expense_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """One row per expense id: its greatest version, amount capped, columns renamed."""
-    raw = read_raw(spark, sf_dir, "expenses").filter(
+    raw = read_raw(spark, folder, "expenses").filter(
         F.col("expense_id").isNotNull() & F.col("amount").isNotNull())
     best = greatest_per_key(raw, "expense_id",
                             ["dates", "amount", "employee_id", "category", "comments"])
@@ -236,11 +236,11 @@ def expense_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return named.select(*expense_columns(named))
 
 
-def employees_snapshot_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
+def employees_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Net inserts and deletes between the employee master and its state after all changes."""
     spec = FEEDS["employees"]
-    raw = read_raw(spark, sf_dir, "employees")
-    changes = parse_changes(read_table(spark, sf_dir, CHANGE_LOG), spec)
+    raw = read_raw(spark, folder, "employees")
+    changes = parse_changes(read_table(spark, folder, CHANGE_LOG), spec)
     ledger = base_entries(raw, spec).unionByName(change_entries(changes, spec))
     counts = row_counts(ledger, spec).select(
         *spec.names, F.col("base_copies").alias("old_copies"),
@@ -248,185 +248,185 @@ def employees_snapshot_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
     return diff_counts(counts, spec.names, "employee_id")
 
 
-def phone_normalize(spark: SparkSession, sf_dir: str) -> DataFrame:
+def phone_normalize(spark: SparkSession, folder: str) -> DataFrame:
     """Every employee phone and store contact number split into number and extension."""
     def split(df, source, id_col, number):
         rows = df.filter(F.col(number).isNotNull())
         return rows.select(F.lit(source).alias("source"), F.col(id_col).alias("id"),
                            F.col(number).alias("raw"), clean_phone(number).alias("phone"),
                            phone_extension(number).alias("extension"))
-    return split(read_raw(spark, sf_dir, "employees"), "employees", "employee_id", "phone") \
-        .unionByName(split(read_raw(spark, sf_dir, "stores"), "stores", "store_id", "contact_info"))
+    return split(read_raw(spark, folder, "employees"), "employees", "employee_id", "phone") \
+        .unionByName(split(read_raw(spark, folder, "stores"), "stores", "store_id", "contact_info"))
 
 
 # ---------------------------------------------------------------- views, masks and exports
 
-def masked_employees(spark, sf_dir, role: str | None = VIEWER_ROLE):
-    return views.masked_employees(final_rows(spark, sf_dir, "employees"), role)
+def masked_employees(spark, folder, role: str | None = VIEWER_ROLE):
+    return views.masked_employees(final_rows(spark, folder, "employees"), role)
 
 
-def masked_campaigns(spark, sf_dir, role: str | None = VIEWER_ROLE):
-    return views.masked_campaigns(final_rows(spark, sf_dir, "campaigns"), role)
+def masked_campaigns(spark, folder, role: str | None = VIEWER_ROLE):
+    return views.masked_campaigns(final_rows(spark, folder, "campaigns"), role)
 
 
-def masked_stores(spark, sf_dir, role: str | None = VIEWER_ROLE):
-    return _masked_stores(spark, sf_dir, role)
+def masked_stores(spark, folder, role: str | None = VIEWER_ROLE):
+    return _masked_stores(spark, folder, role)
 
 
-def sales_with_store(spark, sf_dir, role: str | None = VIEWER_ROLE):
-    return views.sales_with_store(final_rows(spark, sf_dir, "store_sales"),
-                                  _masked_stores(spark, sf_dir, role))
+def sales_with_store(spark, folder, role: str | None = VIEWER_ROLE):
+    return views.sales_with_store(final_rows(spark, folder, "store_sales"),
+                                  _masked_stores(spark, folder, role))
 
 
-def store_performance(spark, sf_dir, role: str | None = VIEWER_ROLE):
-    return views.store_performance(final_rows(spark, sf_dir, "revenue"),
-                                   _masked_stores(spark, sf_dir, role),
-                                   final_rows(spark, sf_dir, "store_sales"))
+def store_performance(spark, folder, role: str | None = VIEWER_ROLE):
+    return views.store_performance(final_rows(spark, folder, "revenue"),
+                                   _masked_stores(spark, folder, role),
+                                   final_rows(spark, folder, "store_sales"))
 
 
-def store_performance_true_totals(spark, sf_dir, role: str | None = VIEWER_ROLE):
-    return views.store_performance_true_totals(final_rows(spark, sf_dir, "revenue"),
-                                               _masked_stores(spark, sf_dir, role),
-                                               final_rows(spark, sf_dir, "store_sales"))
+def store_performance_true_totals(spark, folder, role: str | None = VIEWER_ROLE):
+    return views.store_performance_true_totals(final_rows(spark, folder, "revenue"),
+                                               _masked_stores(spark, folder, role),
+                                               final_rows(spark, folder, "store_sales"))
 
 
-def share_sales_detail(spark: SparkSession, sf_dir: str, export_dir: str | None = None) -> DataFrame:
+def share_sales_detail(spark: SparkSession, folder: str, export_dir: str | None = None) -> DataFrame:
     """Publish the sales-with-store snapshot for subsidiary A (contact numbers masked)."""
-    folder = export_dir or f"{new_run_dir(spark, 'exports')}/subsidiary_a"
-    data = sales_with_store(spark, sf_dir, exports.SUBSIDIARY_A_ROLE)
-    return exports.export_snapshot(spark, data, folder,
+    target = export_dir or f"{new_run_dir(spark, 'exports')}/subsidiary_a"
+    data = sales_with_store(spark, folder, exports.SUBSIDIARY_A_ROLE)
+    return exports.export_snapshot(spark, data, target,
                                    {"contact_info": exports.phone_is_masked(F.col("contact_info"))})
 
 
-def share_store_performance(spark: SparkSession, sf_dir: str,
+def share_store_performance(spark: SparkSession, folder: str,
                             export_dir: str | None = None) -> DataFrame:
     """Publish the store performance snapshot for subsidiary B (contact numbers masked)."""
-    folder = export_dir or f"{new_run_dir(spark, 'exports')}/subsidiary_b"
-    data = store_performance(spark, sf_dir, exports.SUBSIDIARY_B_ROLE)
-    return exports.export_snapshot(spark, data, folder,
+    target = export_dir or f"{new_run_dir(spark, 'exports')}/subsidiary_b"
+    data = store_performance(spark, folder, exports.SUBSIDIARY_B_ROLE)
+    return exports.export_snapshot(spark, data, target,
                                    {"contact_info": exports.phone_is_masked(F.col("contact_info"))})
 
 
 # ---------------------------------------------------------------- dashboard tiles
 
-def tile_products_per_store(spark, sf_dir):
-    return tiles.products_per_store(final_rows(spark, sf_dir, "store_sales"),
-                                    final_rows(spark, sf_dir, "stores"))
+def tile_products_per_store(spark, folder):
+    return tiles.products_per_store(final_rows(spark, folder, "store_sales"),
+                                    final_rows(spark, folder, "stores"))
 
 
-def tile_store_info(spark, sf_dir):
-    return tiles.store_info(store_performance(spark, sf_dir))
+def tile_store_info(spark, folder):
+    return tiles.store_info(store_performance(spark, folder))
 
 
-def tile_store_totals(spark, sf_dir):
-    return tiles.store_totals(store_performance(spark, sf_dir))
+def tile_store_totals(spark, folder):
+    return tiles.store_totals(store_performance(spark, folder))
 
 
-def tile_attendance(spark, sf_dir, start=None, end=None):
-    return tiles.attendance(final_rows(spark, sf_dir, "attendance"), start, end)
+def tile_attendance(spark, folder, start=None, end=None):
+    return tiles.attendance(final_rows(spark, folder, "attendance"), start, end)
 
 
-def tile_headcount(spark, sf_dir):
-    return tiles.headcount(final_rows(spark, sf_dir, "employees"))
+def tile_headcount(spark, folder):
+    return tiles.headcount(final_rows(spark, folder, "employees"))
 
 
-def tile_headcount_by_department(spark, sf_dir):
-    return tiles.headcount_by_department(final_rows(spark, sf_dir, "employees"))
+def tile_headcount_by_department(spark, folder):
+    return tiles.headcount_by_department(final_rows(spark, folder, "employees"))
 
 
 # ---------------------------------------------------------------- reports
 
-def sale_amount_quantiles(spark, sf_dir):
-    return reports.sale_amount_quantiles(final_rows(spark, sf_dir, "store_sales"))
+def sale_amount_quantiles(spark, folder):
+    return reports.sale_amount_quantiles(final_rows(spark, folder, "store_sales"))
 
 
-def sales_by_month_product(spark, sf_dir):
-    return reports.sales_by_month_product(final_rows(spark, sf_dir, "store_sales"))
+def sales_by_month_product(spark, folder):
+    return reports.sales_by_month_product(final_rows(spark, folder, "store_sales"))
 
 
-def revenue_vs_sales_by_store_month(spark, sf_dir):
-    return reports.revenue_vs_sales_by_store_month(final_rows(spark, sf_dir, "revenue"),
-                                                   final_rows(spark, sf_dir, "store_sales"))
+def revenue_vs_sales_by_store_month(spark, folder):
+    return reports.revenue_vs_sales_by_store_month(final_rows(spark, folder, "revenue"),
+                                                   final_rows(spark, folder, "store_sales"))
 
 
-def product_mix_by_region(spark, sf_dir):
-    return reports.product_mix_by_region(final_rows(spark, sf_dir, "store_sales"),
-                                         final_rows(spark, sf_dir, "stores"))
+def product_mix_by_region(spark, folder):
+    return reports.product_mix_by_region(final_rows(spark, folder, "store_sales"),
+                                         final_rows(spark, folder, "stores"))
 
 
-def payment_method_share(spark, sf_dir):
-    return reports.payment_method_share(final_rows(spark, sf_dir, "store_sales"))
+def payment_method_share(spark, folder):
+    return reports.payment_method_share(final_rows(spark, folder, "store_sales"))
 
 
-def top_stores_by_sales(spark, sf_dir):
-    return reports.top_stores_by_sales(final_rows(spark, sf_dir, "store_sales"))
+def top_stores_by_sales(spark, folder):
+    return reports.top_stores_by_sales(final_rows(spark, folder, "store_sales"))
 
 
-def daily_sales_by_store(spark, sf_dir):
-    return reports.daily_sales_by_store(final_rows(spark, sf_dir, "store_sales"))
+def daily_sales_by_store(spark, folder):
+    return reports.daily_sales_by_store(final_rows(spark, folder, "store_sales"))
 
 
-def campaign_window_sales(spark, sf_dir):
-    return reports.campaign_window_sales(final_rows(spark, sf_dir, "campaigns"),
-                                         final_rows(spark, sf_dir, "store_sales"))
+def campaign_window_sales(spark, folder):
+    return reports.campaign_window_sales(final_rows(spark, folder, "campaigns"),
+                                         final_rows(spark, folder, "store_sales"))
 
 
-def campaign_budget_by_store(spark, sf_dir, role: str | None = VIEWER_ROLE):
-    return reports.campaign_budget_by_store(masked_campaigns(spark, sf_dir, role))
+def campaign_budget_by_store(spark, folder, role: str | None = VIEWER_ROLE):
+    return reports.campaign_budget_by_store(masked_campaigns(spark, folder, role))
 
 
-def expense_cap_report(spark, sf_dir):
-    return reports.expense_cap_report(read_raw(spark, sf_dir, "expenses"))
+def expense_cap_report(spark, folder):
+    return reports.expense_cap_report(read_raw(spark, folder, "expenses"))
 
 
-def monthly_revenue_by_region(spark, sf_dir):
-    return reports.monthly_revenue_by_region(final_rows(spark, sf_dir, "revenue"))
+def monthly_revenue_by_region(spark, folder):
+    return reports.monthly_revenue_by_region(final_rows(spark, folder, "revenue"))
 
 
-def expense_by_category_month(spark, sf_dir):
-    return reports.expense_by_category_month(final_rows(spark, sf_dir, "expenses"))
+def expense_by_category_month(spark, folder):
+    return reports.expense_by_category_month(final_rows(spark, folder, "expenses"))
 
 
-def attendance_rate_by_employee(spark, sf_dir):
-    return reports.attendance_rate_by_employee(final_rows(spark, sf_dir, "attendance"))
+def attendance_rate_by_employee(spark, folder):
+    return reports.attendance_rate_by_employee(final_rows(spark, folder, "attendance"))
 
 
-def attendance_by_shift(spark, sf_dir):
-    return reports.attendance_by_shift(final_rows(spark, sf_dir, "attendance"))
+def attendance_by_shift(spark, folder):
+    return reports.attendance_by_shift(final_rows(spark, folder, "attendance"))
 
 
-def store_revenue_share(spark, sf_dir):
-    return reports.store_revenue_share(final_rows(spark, sf_dir, "revenue"))
+def store_revenue_share(spark, folder):
+    return reports.store_revenue_share(final_rows(spark, folder, "revenue"))
 
 
-def review_score_summary(spark, sf_dir):
-    return reports.review_score_summary(final_rows(spark, sf_dir, "reviews"))
+def review_score_summary(spark, folder):
+    return reports.review_score_summary(final_rows(spark, folder, "reviews"))
 
 
-def repeated_rows_report(spark, sf_dir):
-    return reports.repeated_rows_report({t: read_raw(spark, sf_dir, t) for t in RAW_TABLES})
+def repeated_rows_report(spark, folder):
+    return reports.repeated_rows_report({t: read_raw(spark, folder, t) for t in RAW_TABLES})
 
 
 # ---------------------------------------------------------------- live monitors
 
-def change_log_batch_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+def change_log_batch_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per batch and feed: distinct inserts, deletes and updates, and redelivered rows."""
     run = new_run_dir(spark, "change_log_batch_summary")
     log = EpochLog(spark, f"{run}/summary_log", monitors.CHANGE_SUMMARY_SCHEMA)
-    _await(monitors.start_change_summary(stream_table(spark, sf_dir, CHANGE_LOG), log,
+    _await(monitors.start_change_summary(stream_table(spark, folder, CHANGE_LOG), log,
                                          f"{run}/_checkpoints/summary"))
     return monitors.change_summary_result(log)
 
 
-def live_sales_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+def live_sales_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Running lines, units and amount per store over landed point-of-sale lines."""
     run = new_run_dir(spark, "live_sales_totals")
     log = EpochLog(spark, f"{run}/totals_log", monitors.SALES_TOTALS_SCHEMA)
-    _await(monitors.start_sales_totals(stream_table(spark, sf_dir, "store_sales"), log,
+    _await(monitors.start_sales_totals(stream_table(spark, folder, "store_sales"), log,
                                        f"{run}/_checkpoints/totals"))
     return monitors.sales_totals_result(log)
 
 
-def feeds_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+def feeds_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Run every feed's load, sync, export and tile step; one summary row per written table."""
-    return refresh_all(spark, sf_dir)
+    return refresh_all(spark, folder)

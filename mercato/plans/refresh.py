@@ -40,15 +40,15 @@ def _await(query) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def refresh_all(spark: SparkSession, sf_dir: str, trigger: str = "availableNow") -> DataFrame:
+def refresh_all(spark: SparkSession, folder: str, trigger: str = "availableNow") -> DataFrame:
     run = new_run_dir(spark, "feeds_refresh")
     written: list[tuple[int, str, str]] = []
 
     devices = VersionedTable(spark, f"{run}/it/devices_final")
-    devices.write(backfill(read_raw(spark, sf_dir, "devices"), "devices"), 0)
+    devices.write(backfill(read_raw(spark, folder, "devices"), "devices"), 0)
     written.append((1, "devices_final", devices.path))
 
-    _await(start_ingest(stream_table(spark, sf_dir, LANDED_EVENT_FILES), f"{run}/it/events_raw",
+    _await(start_ingest(stream_table(spark, folder, LANDED_EVENT_FILES), f"{run}/it/events_raw",
                         f"{run}/_checkpoints/events_ingest", trigger))
     _await(start_forward(spark, f"{run}/it/events_raw", f"{run}/it/events_processed",
                          f"{run}/_checkpoints/events_forward", trigger))
@@ -58,8 +58,8 @@ def refresh_all(spark: SparkSession, sf_dir: str, trigger: str = "availableNow")
     finals: dict[str, DataFrame] = {}
     for feed in MERGE_FEEDS + LEDGER_FEEDS:
         sync = make_sync(spark, feed, f"{run}/feeds/{feed}")
-        sync.load_base(read_raw(spark, sf_dir, feed))
-        _await(start_sync(stream_table(spark, sf_dir, CHANGE_LOG), sync,
+        sync.load_base(read_raw(spark, folder, feed))
+        _await(start_sync(stream_table(spark, folder, CHANGE_LOG), sync,
                           f"{run}/_checkpoints/{feed}_sync", trigger))
         finals[feed] = sync.read()
         written.append((3, f"{feed}_final", sync.final.path))
@@ -87,16 +87,16 @@ def refresh_all(spark: SparkSession, sf_dir: str, trigger: str = "availableNow")
         "tile_device_status": tiles.device_status(processed),
     }
     for name, df in dashboard.items():
-        folder = f"{run}/dashboard/{name}"
-        replace_snapshot(spark, df, folder)
-        written.append((5, name, folder))
+        target = f"{run}/dashboard/{name}"
+        replace_snapshot(spark, df, target)
+        written.append((5, name, target))
 
     create_departments(spark, f"{run}/catalog")
     register_view(spark, *FINAL_TABLES["devices"], devices.latest_path())
     register_view(spark, *FINAL_TABLES["device_events"], f"{run}/it/events_processed")
     for feed in MERGE_FEEDS + LEDGER_FEEDS:
-        folder = VersionedTable(spark, f"{run}/feeds/{feed}/final").latest_path()
-        register_view(spark, *FINAL_TABLES[feed], folder, FINAL_COLUMNS[feed])
+        latest = VersionedTable(spark, f"{run}/feeds/{feed}/final").latest_path()
+        register_view(spark, *FINAL_TABLES[feed], latest, FINAL_COLUMNS[feed])
 
     rows = []
     for step, name, path in written:

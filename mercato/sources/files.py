@@ -137,18 +137,17 @@ def infer_json_schema(bodies: DataFrame, body: str = "body") -> DataFrame:
     """
     parsed = bodies.select(F.try_parse_json(F.col(body)).alias("v"))
     objects = parsed.filter(F.schema_of_variant("v").startswith("OBJECT<"))
-    total = objects.agg(F.count(F.lit(1)).alias("_objects"))
+    total = objects.agg(F.count(F.lit(1))).scalar()
     fields = objects.select(F.posexplode(F.variant_get("v", "$", "map<string,variant>"))
                             .alias("_pos", "column_name", "value"))
     per_key = fields.groupBy("column_name").agg(
         F.schema_of_variant_agg("value").alias("data_type"),
         F.count(F.lit(1)).alias("documents"),
         F.max(F.is_variant_null("value")).alias("_has_null"))
-    joined = per_key.crossJoin(total)
-    return joined.select(
+    return per_key.select(
         F.row_number().over(Window.orderBy("column_name")).cast("int").alias("position"),
         "column_name", "data_type",
-        (F.col("_has_null") | (F.col("documents") < F.col("_objects"))).alias("nullable"),
+        (F.col("_has_null") | (F.col("documents") < total)).alias("nullable"),
         "documents")
 
 

@@ -28,3 +28,14 @@ def test_store_performance_aggregates_before_joining(spark, data_dir):
     text = plan(jobs.store_performance(spark, f"{data_dir}/sf0.001"))
     first_join = min(i for i in (text.find("Join"), text.find("BroadcastHashJoin")) if i >= 0)
     assert "HashAggregate" in text[first_join:], "facts must be aggregated below the join"
+
+
+def test_no_report_pairs_rows_without_keys(spark, data_dir):
+    sf = f"{data_dir}/sf0.001"
+    for name in ("store_performance", "store_performance_true_totals", "sales_with_store",
+                 "campaign_window_sales", "product_mix_by_region", "events_by_device_type",
+                 "device_activity_summary", "unknown_device_events", "revenue_vs_sales_by_store_month",
+                 "payment_method_share", "infer_event_schema", "employees_snapshot_diff",
+                 "repeated_rows_report", "top_devices_by_events"):
+        text = plan(getattr(jobs, name)(spark, sf))
+        assert "NestedLoopJoin" not in text and "CartesianProduct" not in text, name
