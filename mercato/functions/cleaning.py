@@ -71,6 +71,15 @@ def parse_amount(c: str | Column, cap: float = REVENUE_CAP, default: float = 0.0
             .otherwise(value))
 
 
+def whole_number(c: str | Column) -> Column:
+    """Text read as a whole number, fractions rounded half away from zero; NULL if unreadable.
+
+    ``'12'``, ``' 12.0'`` and ``'1.2e1'`` give 12 and ``'12.5'`` gives 13; text
+    that is not a number, or does not fit 64 bits, gives NULL.
+    """
+    return col(c).try_cast("decimal(38,0)").try_cast("bigint")
+
+
 def repair_sentinel(c: str | Column, bad=SENTINEL_SCORE, good=REPAIRED_SCORE) -> Column:
     """Replace exactly ``bad`` with ``good``; every other value is kept."""
     c = col(c)

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from mercato.feeds import FEEDS, Feed
-from mercato.functions.cleaning import CSV_NULL_TOKENS, null_tokens
+from mercato.functions.cleaning import CSV_NULL_TOKENS, null_tokens, whole_number
 
 # JSON keys that differ from the raw column they land in.
 LANDING_KEYS = {"attendance": {"date_atten": "date"}}
@@ -29,10 +29,15 @@ CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true
 JSON_OPTIONS = {"multiLine": "true"}
 
 
+def _typed(text: Column, type_name: str) -> Column:
+    # Whole-number columns accept numbers written with a fraction and round them.
+    return whole_number(text) if type_name == "bigint" else text.try_cast(type_name)
+
+
 def _convert(text: Column, name: str, type_name: str, strict: bool) -> Column:
     if type_name == "string":
         return text.alias(name)
-    value = text.try_cast(type_name)
+    value = _typed(text, type_name)
     if strict:
         failed = text.isNotNull() & value.isNull()
         message = F.concat(F.lit(f"value of {name} does not convert to {type_name}: "), text)
@@ -60,7 +65,7 @@ def typed_feed(df: DataFrame, feed: Feed, strict: bool = True, tokens=None,
             text = null_tokens(text, tokens)
         out.append(_convert(text, name, type_name, strict and not skip_errors))
         if skip_errors and type_name != "string":
-            failed.append(text.isNotNull() & text.try_cast(type_name).isNull())
+            failed.append(text.isNotNull() & _typed(text, type_name).isNull())
     if failed:
         bad = failed[0]
         for cond in failed[1:]:

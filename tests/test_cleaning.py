@@ -59,3 +59,9 @@ def test_record_hash_ignores_column_order_and_places_nulls(spark):
 def test_null_tokens(spark):
     df = one_column(spark, ["\\N", "NULL", "", "null", "x"]).select(C.null_tokens(F.col("v")).alias("t"))
     assert [r.t for r in df.collect()] == [None, None, None, "null", "x"]
+
+
+def test_whole_number(spark):
+    df = one_column(spark, ["12", " 12.0", "1.2e1", "12.5", "-12.5", "12x", "", None, "99999999999999999999"])
+    got = [r.n for r in df.select(C.whole_number("v").alias("n")).collect()]
+    assert got == [12, 12, 12, 13, -13, None, None, None, None]
