@@ -33,6 +33,7 @@ from mercato.functions.cleaning import parse_amount
 from mercato.operators.ledger import base_entries, change_entries, ledger_schema, live_rows
 from mercato.operators.merge import delete_using, latest_batch_winners
 from mercato.plans.backfill import FINALIZE, expense_columns
+from mercato.session import query_name
 from mercato.sources.sinks import EpochLog, VersionedTable
 
 LEDGER_FEEDS = ("reviews", "attendance", "employees", "campaigns", "stores", "store_sales")
@@ -235,7 +236,7 @@ def start_sync(change_stream: DataFrame, sync: LedgerSync | MergeSync, checkpoin
     parsed = parse_changes(change_stream, sync.feed)
     writer = (parsed.writeStream.foreachBatch(lambda df, epoch: sync.apply(df, epoch))
               .option("checkpointLocation", checkpoint)
-              .queryName(f"{sync.feed.name}_sync"))
+              .queryName(query_name(f"{sync.feed.name}_sync")))
     if trigger == "availableNow":
         writer = writer.trigger(availableNow=True)
     else:

@@ -61,3 +61,8 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{checkpoint_root(spark)}/mercato/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def query_name(base: str) -> str:
+    """A streaming query name unique among the session's active streams, starting with ``base``."""
+    return f"{base}-{uuid.uuid4().hex[:8]}"

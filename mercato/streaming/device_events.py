@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mercato.feeds import DEVICE_EVENTS
 from mercato.functions.events import accepted_events
+from mercato.session import query_name
 from mercato.sources.paths import make_dirs
 
 # How often newly loaded raw events are forwarded to the processed table.
@@ -50,7 +51,7 @@ def start_ingest(files: DataFrame, raw_dir: str, checkpoint: str,
     """Load every readable landed file into the typed raw event table; skip the rest."""
     events = accepted_events(files)
     writer = (events.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).queryName("device_events_ingest"))
+              .option("checkpointLocation", checkpoint).queryName(query_name("device_events_ingest")))
     return _trigger(writer, trigger).start(raw_dir)
 
 
@@ -64,7 +65,7 @@ def start_forward(spark: SparkSession, raw_dir: str, processed_dir: str, checkpo
     raw = spark.readStream.schema(DEVICE_EVENTS.schema).parquet(raw_dir)
     stamped = raw.withColumn("ingestion_time", F.localtimestamp())
     writer = (stamped.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).queryName("device_events_sync"))
+              .option("checkpointLocation", checkpoint).queryName(query_name("device_events_sync")))
     return _trigger(writer, trigger).start(processed_dir)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from mercato.plans.tiles import device_status_aggregates
+from mercato.session import query_name
 from mercato.sources.sinks import EpochLog
 
 
@@ -50,7 +51,7 @@ def start_monitor(stream: DataFrame, keys: list[Column], aggs: list[Column], log
             log.compact(epoch, _latest_rows(names[:n_keys], names[n_keys:]))
 
     writer = (grouped.writeStream.outputMode("update").foreachBatch(sink)
-              .option("checkpointLocation", checkpoint).queryName(name))
+              .option("checkpointLocation", checkpoint).queryName(query_name(name)))
     if trigger == "availableNow":
         writer = writer.trigger(availableNow=True)
     else:
