@@ -200,7 +200,7 @@ def run_sync(spark: SparkSession, folder: str, feed: str, trigger: str = "availa
     """Backfill a feed, then apply every captured change to it through the change stream."""
     run = new_run_dir(spark, f"{feed}_sync")
     sync = make_sync(spark, feed, run, materialize_every=MATERIALIZE_EVERY)
-    sync.load_base(read_raw(spark, folder, feed))
+    sync.load_base(read_raw(spark, folder, feed), materialize=False)
     _await(start_sync(stream_table(spark, folder, CHANGE_LOG), sync, f"{run}/_checkpoints/sync",
                       trigger))
     return sync.read()

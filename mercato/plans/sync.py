@@ -86,11 +86,16 @@ class _SyncedTable:
     def _reduce_log(self, rows: DataFrame) -> DataFrame:
         return rows
 
+    def _from_log(self, upto: DataFrame) -> DataFrame:
+        raise ValueError("no version of the final table yet: run load_base first")
+
     def state(self, number: int | None = None) -> DataFrame:
         """The final table after every change numbered up to ``number`` (default: all)."""
         if number is None:
             number = self.log.latest_number() or 0
         base = self.final.latest_version(below=number + 1)
+        if base is None:
+            return self._from_log(self.log.read().filter(F.col("_epoch") <= F.lit(number)))
         previous = self.final.read(below=number + 1)
         pending = self.log.numbers(lowest=0 if base is None else base + 1, highest=number)
         if not pending:
@@ -103,7 +108,7 @@ class _SyncedTable:
 
     def _after_append(self, number: int) -> None:
         latest = self.final.latest_version()
-        if latest is None or number - latest >= self.materialize_every:
+        if number - (0 if latest is None else latest) >= self.materialize_every:
             self.final.write(self.state(number), number)
         if number % self.compact_every == 0:
             self.log.compact(number, self._reduce_log)
@@ -126,6 +131,10 @@ class LedgerSync(_SyncedTable):
     def _fresh(self, history: DataFrame) -> DataFrame:
         return self.finalize(live_rows(history.drop("_epoch"), self.feed))
 
+    def _from_log(self, upto: DataFrame) -> DataFrame:
+        # The ledger holds the initial load as well, so every state can be derived from it.
+        return self._fresh(upto)
+
     def _reduce_log(self, rows: DataFrame) -> DataFrame:
         # Copies of the initial load are distinct entries; repeated change entries
         # (replays, redelivered batches) keep their first epoch.
@@ -135,10 +144,15 @@ class LedgerSync(_SyncedTable):
                    .agg(F.min("_epoch").alias("_epoch")))
         return base.unionByName(changes)
 
-    def load_base(self, raw: DataFrame) -> None:
-        """Initial load: every raw row enters the ledger as batch 0; final version 0."""
+    def load_base(self, raw: DataFrame, materialize: bool = True) -> None:
+        """Initial load: every raw row enters the ledger as batch 0.
+
+        With ``materialize`` the final table is written as version 0 at once;
+        otherwise its first version is written at the first materialisation and
+        reads derive it from the ledger until then.
+        """
         self.ledger.write(base_entries(raw, self.feed), 0)
-        if not self.final.has(0):
+        if materialize and not self.final.has(0):
             self.final.write(self.finalize(live_rows(self.ledger.read().drop("_epoch"), self.feed)), 0)
 
     def apply(self, changes: DataFrame, epoch: int) -> None:
@@ -198,8 +212,9 @@ class MergeSync(_SyncedTable):
     def _reduce_log(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("batch_id", "action", *self.feed.names).agg(F.min("_epoch").alias("_epoch"))
 
-    def load_base(self, raw: DataFrame) -> None:
-        """Initial load: the backfill result becomes final version 0."""
+    def load_base(self, raw: DataFrame, materialize: bool = True) -> None:
+        """Initial load: the backfill result becomes final version 0 (always written,
+        since the change log does not hold the initial rows)."""
         if not self.final.has(0):
             self.final.write(FINALIZE[self.feed.name](raw.select(*self.feed.names)), 0)
 

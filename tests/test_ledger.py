@@ -105,12 +105,12 @@ def test_merge_on_read_equals_materialized(spark, tmp_path):
     every = LedgerSync(spark, "attendance", str(tmp_path / "every"))
     lazy = LedgerSync(spark, "attendance", str(tmp_path / "lazy"), materialize_every=3, compact_every=2)
     for sync in (every, lazy):
-        sync.load_base(att(spark, [r1, r1]))
+        sync.load_base(att(spark, [r1, r1]), materialize=sync is every)
         for epoch, b in enumerate(batches):
             sync.apply(changes(spark, [b], "attendance"), epoch)
             key = lambda df: sorted(tuple(r) for r in df.collect())
         assert key(sync.read()) == [r1]
-    assert lazy.final.latest_version() == 3 and len(lazy.final.committed()) == 2
+    assert lazy.final.latest_version() == 3 and len(lazy.final.committed()) == 1
     state = lambda sync, n: sync.state(n).drop("row_hash").select(*ATT.names)
     assert key(state(lazy, 2)) == key(state(every, 2)) == sorted([r1, r2])
 
