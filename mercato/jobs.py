@@ -172,6 +172,11 @@ def events_by_device_type(spark: SparkSession, folder: str) -> DataFrame:
                                          read_raw(spark, folder, "devices"))
 
 
+def device_service_overdue(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.device_service_overdue(read_raw(spark, folder, "devices"),
+                                          processed_events(spark, folder))
+
+
 def device_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.device_activity_summary(read_raw(spark, folder, "devices"),
                                            processed_events(spark, folder))

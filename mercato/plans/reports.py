@@ -92,6 +92,32 @@ def device_activity_summary(devices: DataFrame, events: DataFrame) -> DataFrame:
         "last_event")
 
 
+# Days after which a device without a service counts as overdue.
+SERVICE_INTERVAL_DAYS = 180
+
+
+def device_service_overdue(devices: DataFrame, events: DataFrame,
+                           interval_days: int = SERVICE_INTERVAL_DAYS) -> DataFrame:
+    """Inventory devices not serviced within ``interval_days`` of the latest event day.
+
+    The reference day is the latest event day in the processed events (a
+    scalar subquery); a device never serviced is overdue. Each overdue device
+    comes with its event and error counts, aggregated per device before the join.
+    """
+    as_of = events.agg(F.max(F.to_date("event_timestamp"))).scalar()
+    per_device = events.filter(F.col("device_id").isNotNull()).groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("_events"),
+        _count_when(F.col("event_type") == F.lit("Error")).alias("_errors"))
+    since = F.datediff(as_of, F.col("last_service_date"))
+    overdue = devices.select("device_id", "device_status", "last_service_date").filter(
+        F.col("last_service_date").isNull() | (since > F.lit(interval_days)))
+    return overdue.join(per_device, "device_id", "left").select(
+        "device_id", "device_status", "last_service_date",
+        since.cast("int").alias("days_since_service"),
+        F.coalesce(F.col("_events"), F.lit(0)).cast("bigint").alias("events"),
+        F.coalesce(F.col("_errors"), F.lit(0)).cast("bigint").alias("errors"))
+
+
 def landing_file_list(files: DataFrame) -> DataFrame:
     """Landed files with their size in UTF-8 bytes and arrival time."""
     return files.select("file_path", F.octet_length("body").cast("bigint").alias("bytes"),
