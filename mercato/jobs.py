@@ -376,6 +376,10 @@ def campaign_window_sales(spark, folder):
                                          final_rows(spark, folder, "store_sales"))
 
 
+def campaign_overlap_by_store(spark, folder):
+    return reports.campaign_overlap_by_store(final_rows(spark, folder, "campaigns"))
+
+
 def campaign_budget_by_store(spark, folder, role: str | None = VIEWER_ROLE):
     return reports.campaign_budget_by_store(masked_campaigns(spark, folder, role))
 

@@ -215,6 +215,23 @@ def campaign_window_sales(campaigns: DataFrame, sales: DataFrame) -> DataFrame:
         F.coalesce(F.col("_sale"), F.lit(0)).cast("bigint").alias("total_sale"))
 
 
+def campaign_overlap_by_store(campaigns: DataFrame) -> DataFrame:
+    """Per store: days on which campaigns overlap, the most run at once, and overlapping pair-days.
+
+    Campaigns are expanded into the days they run and counted per (store, day);
+    a day with c campaigns holds c(c-1)/2 overlapping pairs, so pairs are
+    counted without ever being listed. Campaigns ending before they start run
+    on no day.
+    """
+    days = (campaigns.filter(F.col("end_date") >= F.col("start_date"))
+            .select("store_id", F.explode(F.sequence("start_date", "end_date")).alias("day")))
+    per_day = days.groupBy("store_id", "day").agg(F.count(F.lit(1)).alias("_c"))
+    return per_day.groupBy("store_id").agg(
+        _count_when(F.col("_c") >= 2).alias("overlap_days"),
+        F.max("_c").cast("bigint").alias("max_concurrent"),
+        F.sum(F.col("_c") * (F.col("_c") - 1) / 2).cast("bigint").alias("pair_days"))
+
+
 def campaign_budget_by_store(campaigns_masked: DataFrame) -> DataFrame:
     return campaigns_masked.groupBy("store_id", "status").agg(
         F.count(F.lit(1)).alias("campaigns"), F.sum("budget").cast("bigint").alias("total_budget"))
