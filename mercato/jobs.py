@@ -27,7 +27,7 @@ from mercato.plans import exports, reports, tiles, views
 from mercato.plans.backfill import backfill, expense_columns
 from mercato.plans.refresh import refresh_all
 from mercato.plans.sync import LEDGER_FEEDS, LedgerSync, make_sync, parse_changes, start_sync
-from mercato.session import new_run_dir
+from mercato.session import new_run_dir, run_to_end
 from mercato.sources.files import infer_json_schema
 from mercato.sources.sinks import EpochLog, VersionedTable
 from mercato.sources.tables import read_raw, read_table, spread, stream_table
@@ -66,27 +66,21 @@ def _masked_stores(spark, folder, role):
     return views.masked_stores(final_rows(spark, folder, "stores"), role)
 
 
-def _await(query) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
-
-
 # ---------------------------------------------------------------- device events
 
 def device_events_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream landed files into the typed raw event table; unreadable files are skipped."""
     run = new_run_dir(spark, "device_events_ingest")
-    _await(start_ingest(stream_table(spark, folder, LANDED_EVENT_FILES), f"{run}/raw",
-                        f"{run}/_checkpoints/ingest"))
+    run_to_end(start_ingest(stream_table(spark, folder, LANDED_EVENT_FILES), f"{run}/raw",
+                            f"{run}/_checkpoints/ingest"))
     return spark.read.schema(DEVICE_EVENTS.schema).parquet(f"{run}/raw")
 
 
 def _load_processed(spark: SparkSession, folder: str, run: str) -> str:
-    _await(start_ingest(stream_table(spark, folder, LANDED_EVENT_FILES), f"{run}/raw",
-                        f"{run}/_checkpoints/ingest"))
-    _await(start_forward(spark, f"{run}/raw", f"{run}/processed", f"{run}/_checkpoints/forward",
-                         "availableNow"))
+    run_to_end(start_ingest(stream_table(spark, folder, LANDED_EVENT_FILES), f"{run}/raw",
+                            f"{run}/_checkpoints/ingest"))
+    run_to_end(start_forward(spark, f"{run}/raw", f"{run}/processed", f"{run}/_checkpoints/forward",
+                             "availableNow"))
     return f"{run}/processed"
 
 
@@ -135,8 +129,8 @@ def tile_device_status(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "tile_device_status")
     processed = _load_processed(spark, folder, run)
     log = EpochLog(spark, f"{run}/status_log", monitors.DEVICE_STATUS_SCHEMA)
-    _await(monitors.start_device_status(processed_stream(spark, processed), log,
-                                        f"{run}/_checkpoints/status"))
+    run_to_end(monitors.start_device_status(processed_stream(spark, processed), log,
+                                            f"{run}/_checkpoints/status"))
     return monitors.device_status_result(spark, log, PROCESSED_SCHEMA)
 
 
@@ -145,8 +139,8 @@ def device_events_hourly(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "device_events_hourly")
     processed = _load_processed(spark, folder, run)
     log = EpochLog(spark, f"{run}/hourly_log", monitors.HOURLY_SCHEMA)
-    _await(monitors.start_hourly_events(processed_stream(spark, processed), log,
-                                        f"{run}/_checkpoints/hourly"))
+    run_to_end(monitors.start_hourly_events(processed_stream(spark, processed), log,
+                                            f"{run}/_checkpoints/hourly"))
     return monitors.hourly_events_result(log)
 
 
@@ -206,8 +200,8 @@ def run_sync(spark: SparkSession, folder: str, feed: str, trigger: str = "availa
     run = new_run_dir(spark, f"{feed}_sync")
     sync = make_sync(spark, feed, run, materialize_every=MATERIALIZE_EVERY)
     sync.load_base(read_raw(spark, folder, feed), materialize=False)
-    _await(start_sync(stream_table(spark, folder, CHANGE_LOG), sync, f"{run}/_checkpoints/sync",
-                      trigger))
+    run_to_end(start_sync(stream_table(spark, folder, CHANGE_LOG), sync, f"{run}/_checkpoints/sync",
+                          trigger))
     return sync.read()
 
 
@@ -422,8 +416,8 @@ def change_log_batch_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per batch and feed: distinct inserts, deletes and updates, and redelivered rows."""
     run = new_run_dir(spark, "change_log_batch_summary")
     log = EpochLog(spark, f"{run}/summary_log", monitors.CHANGE_SUMMARY_SCHEMA)
-    _await(monitors.start_change_summary(stream_table(spark, folder, CHANGE_LOG), log,
-                                         f"{run}/_checkpoints/summary"))
+    run_to_end(monitors.start_change_summary(stream_table(spark, folder, CHANGE_LOG), log,
+                                             f"{run}/_checkpoints/summary"))
     return monitors.change_summary_result(log)
 
 
@@ -431,8 +425,8 @@ def live_sales_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Running lines, units and amount per store over landed point-of-sale lines."""
     run = new_run_dir(spark, "live_sales_totals")
     log = EpochLog(spark, f"{run}/totals_log", monitors.SALES_TOTALS_SCHEMA)
-    _await(monitors.start_sales_totals(stream_table(spark, folder, "store_sales"), log,
-                                       f"{run}/_checkpoints/totals"))
+    run_to_end(monitors.start_sales_totals(stream_table(spark, folder, "store_sales"), log,
+                                           f"{run}/_checkpoints/totals"))
     return monitors.sales_totals_result(log)
 
 

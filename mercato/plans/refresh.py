@@ -23,7 +23,7 @@ from mercato.feeds import CHANGE_LOG, LANDED_EVENT_FILES
 from mercato.plans import exports, tiles, views
 from mercato.plans.backfill import FINAL_COLUMNS, backfill
 from mercato.plans.sync import LEDGER_FEEDS, MERGE_FEEDS, make_sync, start_sync
-from mercato.session import new_run_dir
+from mercato.session import new_run_dir, run_to_end
 from mercato.sources.catalog import FINAL_TABLES, create_departments, register_view
 from mercato.sources.sinks import VersionedTable, replace_snapshot
 from mercato.sources.tables import read_raw, stream_table
@@ -34,12 +34,6 @@ SUMMARY_SCHEMA = T.StructType([
     T.StructField("path", T.StringType(), False), T.StructField("rows", T.LongType(), False)])
 
 
-def _await(query) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
-
-
 def refresh_all(spark: SparkSession, folder: str, trigger: str = "availableNow") -> DataFrame:
     run = new_run_dir(spark, "feeds_refresh")
     written: list[tuple[int, str, str]] = []
@@ -48,10 +42,10 @@ def refresh_all(spark: SparkSession, folder: str, trigger: str = "availableNow")
     devices.write(backfill(read_raw(spark, folder, "devices"), "devices"), 0)
     written.append((1, "devices_final", devices.path))
 
-    _await(start_ingest(stream_table(spark, folder, LANDED_EVENT_FILES), f"{run}/it/events_raw",
-                        f"{run}/_checkpoints/events_ingest", trigger))
-    _await(start_forward(spark, f"{run}/it/events_raw", f"{run}/it/events_processed",
-                         f"{run}/_checkpoints/events_forward", trigger))
+    run_to_end(start_ingest(stream_table(spark, folder, LANDED_EVENT_FILES), f"{run}/it/events_raw",
+                            f"{run}/_checkpoints/events_ingest", trigger))
+    run_to_end(start_forward(spark, f"{run}/it/events_raw", f"{run}/it/events_processed",
+                             f"{run}/_checkpoints/events_forward", trigger))
     written += [(2, "events_raw", f"{run}/it/events_raw"),
                 (2, "events_processed", f"{run}/it/events_processed")]
 
@@ -59,8 +53,8 @@ def refresh_all(spark: SparkSession, folder: str, trigger: str = "availableNow")
     for feed in MERGE_FEEDS + LEDGER_FEEDS:
         sync = make_sync(spark, feed, f"{run}/feeds/{feed}")
         sync.load_base(read_raw(spark, folder, feed))
-        _await(start_sync(stream_table(spark, folder, CHANGE_LOG), sync,
-                          f"{run}/_checkpoints/{feed}_sync", trigger))
+        run_to_end(start_sync(stream_table(spark, folder, CHANGE_LOG), sync,
+                              f"{run}/_checkpoints/{feed}_sync", trigger))
         finals[feed] = sync.read()
         written.append((3, f"{feed}_final", sync.final.path))
 

@@ -66,3 +66,10 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def query_name(base: str) -> str:
     """A streaming query name unique among the session's active streams, starting with ``base``."""
     return f"{base}-{uuid.uuid4().hex[:8]}"
+
+
+def run_to_end(query) -> None:
+    """Wait for a streaming query started with an ``availableNow`` trigger; re-raise its failure."""
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
