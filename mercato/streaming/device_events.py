@@ -21,6 +21,8 @@ from mercato.sources.paths import make_dirs
 
 # How often newly loaded raw events are forwarded to the processed table.
 FORWARD_INTERVAL = "5 minutes"
+# Most landed files one micro-batch takes, so a backlog is worked off in steps.
+MAX_FILES_PER_TRIGGER = 100_000
 
 
 def _trigger(writer, trigger: str):
@@ -30,7 +32,7 @@ def _trigger(writer, trigger: str):
 
 
 def landed_files_stream(spark: SparkSession, landing_dir: str,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Landed JSON files as rows of (file_path, arrived_at, body), one row per file.
 
     Each file is read whole; its modification time stands for its arrival.
