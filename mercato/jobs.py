@@ -4,8 +4,8 @@ The folder holds one Parquet table per raw feed (``expenses.parquet``, ...),
 the landed device-event files (``device_event_files.parquet``: path, arrival
 time and body of each file) and the change log (``change_log.parquet``).
 Jobs that maintain tables write them under a fresh folder of the shared
-checkpoint location (``spark.checkpoint.dir``) and return what they wrote,
-re-read from storage; report jobs return their result lazily.
+checkpoint location (``spark.checkpoint.dir``) and return the table's current
+state read from storage; report jobs return their result lazily.
 
 Jobs that read masked data take the reader's role as a keyword; without one they read as
 an unprivileged viewer, who sees masked values.
