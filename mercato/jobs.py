@@ -205,23 +205,84 @@ def run_sync(spark: SparkSession, folder: str, feed: str, trigger: str = "availa
     return sync.read()
 
 
-def expenses_backfill(spark, folder): return run_backfill(spark, folder, "expenses")
-def revenue_backfill(spark, folder): return run_backfill(spark, folder, "revenue")
-def reviews_backfill(spark, folder): return run_backfill(spark, folder, "reviews")
-def attendance_backfill(spark, folder): return run_backfill(spark, folder, "attendance")
-def employees_backfill(spark, folder): return run_backfill(spark, folder, "employees")
-def campaigns_backfill(spark, folder): return run_backfill(spark, folder, "campaigns")
-def stores_backfill(spark, folder): return run_backfill(spark, folder, "stores")
-def store_sales_backfill(spark, folder): return run_backfill(spark, folder, "store_sales")
-
-def expenses_sync(spark, folder): return run_sync(spark, folder, "expenses")
-def revenue_sync(spark, folder): return run_sync(spark, folder, "revenue")
-def reviews_sync(spark, folder): return run_sync(spark, folder, "reviews")
-def attendance_sync(spark, folder): return run_sync(spark, folder, "attendance")
-def employees_sync(spark, folder): return run_sync(spark, folder, "employees")
-def campaigns_sync(spark, folder): return run_sync(spark, folder, "campaigns")
-def stores_sync(spark, folder): return run_sync(spark, folder, "stores")
-def store_sales_sync(spark, folder): return run_sync(spark, folder, "store_sales")
+def expenses_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """One-time load of the expenses feed into its final table."""
+    return run_backfill(spark, folder, "expenses")
+
+
+def revenue_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """One-time load of the revenue feed into its final table."""
+    return run_backfill(spark, folder, "revenue")
+
+
+def reviews_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """One-time load of the reviews feed into its final table."""
+    return run_backfill(spark, folder, "reviews")
+
+
+def attendance_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """One-time load of the attendance feed into its final table."""
+    return run_backfill(spark, folder, "attendance")
+
+
+def employees_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """One-time load of the employees feed into its final table."""
+    return run_backfill(spark, folder, "employees")
+
+
+def campaigns_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """One-time load of the campaigns feed into its final table."""
+    return run_backfill(spark, folder, "campaigns")
+
+
+def stores_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """One-time load of the stores feed into its final table."""
+    return run_backfill(spark, folder, "stores")
+
+
+def store_sales_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """One-time load of the store_sales feed into its final table."""
+    return run_backfill(spark, folder, "store_sales")
+
+
+def expenses_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """The expenses final table after every captured change."""
+    return run_sync(spark, folder, "expenses")
+
+
+def revenue_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """The revenue final table after every captured change."""
+    return run_sync(spark, folder, "revenue")
+
+
+def reviews_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """The reviews final table after every captured change."""
+    return run_sync(spark, folder, "reviews")
+
+
+def attendance_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """The attendance final table after every captured change."""
+    return run_sync(spark, folder, "attendance")
+
+
+def employees_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """The employees final table after every captured change."""
+    return run_sync(spark, folder, "employees")
+
+
+def campaigns_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """The campaigns final table after every captured change."""
+    return run_sync(spark, folder, "campaigns")
+
+
+def stores_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """The stores final table after every captured change."""
+    return run_sync(spark, folder, "stores")
+
+
+def store_sales_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """The store_sales final table after every captured change."""
+    return run_sync(spark, folder, "store_sales")
 
 
 def expense_dedup(spark: SparkSession, folder: str) -> DataFrame:
