@@ -43,3 +43,51 @@ def test_random_batches_any_split(spark, tmp_path):
         sync.apply(spark.createDataFrame(epochs[1], schema), 1)   # replayed epoch
         got = sorted(tuple(r) for r in sync.read().select(*ATT.names).collect())
         assert got == expected(base, changes), seed
+
+
+EXP = FEEDS["expenses"]
+
+
+def random_claim(rng, with_id=True):
+    # Made-up expense claims over a tiny domain of ids, dates and amounts.
+    return (rng.choice(["X1", "X2", "X3"]) if with_id else None, rng.choice(["E1", "E2"]),
+            rng.choice(["Travel", "Other"]), rng.choice([100, 7000, None]),
+            rng.choice([dt.date(2026, 1, 1), dt.date(2026, 2, 1), None]), rng.choice(["a", "b", None]))
+
+
+def null_low(row):
+    return tuple((0,) if v is None else (1, v) for v in row)
+
+
+def expected_expenses(base, changes):
+    final = [r for r in base if r[0] is not None and r[3] is not None and r[4] is not None and r[5] is not None]
+    latest = {}
+    for batch_id, action, *row in changes:
+        if row[0] is not None:
+            latest[row[0]] = max(latest.get(row[0], batch_id), batch_id)
+    out = [r for r in final if r[0] not in latest]
+    for key, batch in latest.items():
+        inserts = [tuple(r) for b, a, *r in changes if r[0] == key and b == batch and a != "DELETE" and r[3] is not None]
+        if inserts:
+            best = max(inserts, key=lambda r: null_low((r[4], r[3], r[1], r[2], r[5])))
+            out.append(best)
+    capped = [(r[0], r[1], r[2], min(r[3], 5000), r[4], r[5]) for r in out]
+    return sorted(capped, key=null_low)
+
+
+def test_random_merge_batches_any_split(spark, tmp_path):
+    from mercato.plans.sync import MergeSync
+    schema = "batch_id bigint, action string, " + EXP.ddl
+    for seed in (4, 5, 6):
+        rng = random.Random(seed)
+        base = [random_claim(rng) for _ in range(5)]
+        changes = [(rng.randint(1, 4), rng.choice(["INSERT", "DELETE"]), *random_claim(rng, rng.random() > 0.1))
+                   for _ in range(12)]
+        changes += changes[:2]
+        cut = sorted(rng.sample(range(1, len(changes)), 2))
+        sync = MergeSync(spark, "expenses", str(tmp_path / f"m{seed}"), materialize_every=2)
+        sync.load_base(spark.createDataFrame(base, EXP.schema))
+        for epoch, part in enumerate([changes[:cut[0]], changes[cut[0]:cut[1]], changes[cut[1]:]]):
+            sync.apply(spark.createDataFrame(part, schema), epoch)
+        got = sorted((tuple(r) for r in sync.read().collect()), key=null_low)
+        assert got == expected_expenses(base, changes), seed
