@@ -91,3 +91,21 @@ def test_random_merge_batches_any_split(spark, tmp_path):
             sync.apply(spark.createDataFrame(part, schema), epoch)
         got = sorted((tuple(r) for r in sync.read().collect()), key=null_low)
         assert got == expected_expenses(base, changes), seed
+
+
+def test_snapshot_diff_equals_multiset_difference(spark):
+    from mercato.operators.diff import snapshot_diff
+    rng = random.Random(7)
+    # Made-up rows: a key with optional NULLs, a value, many repeats.
+    rows = lambda n: [(rng.choice(["k1", "k2", None]), rng.choice([1, 2, None])) for _ in range(n)]
+    old, new = rows(15), rows(15)
+    got = snapshot_diff(spark.createDataFrame(old, "k string, v int"),
+                        spark.createDataFrame(new, "k string, v int"), ["k", "v"], "k").collect()
+    o, n = collections.Counter(old), collections.Counter(new)
+    want = [("INSERT",) + r for r in (n - o).elements()] + [("DELETE",) + r for r in (o - n).elements()]
+    assert sorted(((r.action, r.k, r.v) for r in got), key=str) == sorted(want, key=str)
+    sides = collections.defaultdict(set)
+    for action, k, _ in want:
+        sides[k].add(action)
+    for r in got:
+        assert r.is_update == (r.k is not None and len(sides[r.k]) == 2)
