@@ -149,6 +149,8 @@ def infer_json_schema(bodies: DataFrame, body: str = "body") -> DataFrame:
         F.schema_of_variant_agg("value").alias("data_type"),
         F.count(F.lit(1)).alias("documents"),
         F.max(F.is_variant_null("value")).alias("_has_null"))
+    # Positions are numbered over the distinct keys only (one row each after the
+    # aggregation above), so the single-partition window never sees documents.
     return per_key.select(
         F.row_number().over(Window.orderBy("column_name")).cast("int").alias("position"),
         "column_name", "data_type",
