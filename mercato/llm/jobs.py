@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import exact_dedup, quality, simhash, toxicity
+from mercato.llm import chat, exact_dedup, packing, quality, simhash, toxicity
 from mercato.llm.labelled import fold
 
 
@@ -38,3 +40,18 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of every document and the group of near-duplicates that it belongs to."""
     found = simhash.near_duplicates(table(spark, folder, "documents"), shingle_words=3, max_distance=2)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as pieces of training sequences of at most 2048 tokens."""
+    return packing.pack_documents(table(spark, folder, "documents"), f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Digests of the turns and of the learned text of every conversation, read back from its formatted text."""
+    template = chat.ChatTemplate()
+    read = chat.read_back(chat.format_conversations(turns, template), template)
+    lines = F.array_join(F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(lines, 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"), "formatted_chars")
