@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import chat, exact_dedup, packing, quality, simhash, toxicity
+from mercato.llm import chat, exact_dedup, neighbours, packing, quality, simhash, toxicity
 from mercato.llm.labelled import fold
 
 
@@ -55,3 +55,9 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     return read.select(
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(lines, 256).alias("turns_sha256"),
         F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"), "formatted_chars")
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth embedding."""
+    embeddings = table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"), count=20)
