@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import chat, exact_dedup, neighbours, packing, quality, simhash, toxicity
+from mercato.llm import byte_pairs, chat, exact_dedup, neighbours, packing, quality, simhash, toxicity
 from mercato.llm.labelled import fold
 
 
@@ -61,3 +61,12 @@ def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors found for every twentieth embedding."""
     embeddings = table(spark, folder, "embeddings")
     return neighbours.nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"), count=20)
+
+
+def tokenised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of the byte-level BPE ids of every document, and the digest of what they decode to."""
+    ranks = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"
+    both = byte_pairs.decode_documents(byte_pairs.encode_documents(table(spark, folder, "documents"), ranks), ranks)
+    return both.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
