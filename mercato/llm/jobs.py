@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import byte_pairs, chat, exact_dedup, neighbours, packing, quality, simhash, toxicity
+from mercato.llm import byte_pairs, chat, exact_dedup, line_dedup, neighbours, packing, personal_data, quality, simhash, toxicity
 from mercato.llm.labelled import fold
 
 
@@ -70,3 +70,17 @@ def tokenised_documents(spark: SparkSession, folder: str) -> DataFrame:
     return both.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def documents_with_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Numbers and places of personal data in every document."""
+    found = personal_data.find_personal_data(table(spark, folder, "documents").select("doc_id", "text"))
+    counts = [F.size(F.filter("base", lambda span: span["kind"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(personal_data.KINDS)]
+    return found.select(
+        "doc_id", *counts, F.sha2(personal_data.span_list(F.col("base")), 256).alias("base_sha256"),
+        personal_data.span_list(F.col("spans")).alias("spans"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every different line of the documents and the earliest line within one edit of it."""
+    return line_dedup.near_lines(table(spark, folder, "documents")).drop("line")

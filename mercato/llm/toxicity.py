@@ -174,3 +174,14 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(shared.value.scores(batch["text"]))], ["doc_id", "score"])
 
     return documents.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
+
+
+def without_toxic(documents: DataFrame, model: ToxicityModel, limit: float = 0.3) -> DataFrame:
+    """The rows of `documents`, with all their columns, whose score is below `limit`."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(shared.value.scores(batch["text"]) < limit))
+
+    return documents.mapInArrow(keep, documents.schema)
