@@ -26,9 +26,18 @@ SHARD_TOKENS = 1_500_000
 #: A seed is searched by its rarest tokens.
 QUERY_TOKENS = 32
 CACHED_WORDS = 1_500_000
+#: A character that is a token of its own when it stands alone.
+MARK = "\x01"
 SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
+def word_parts(word: str) -> tuple[str, str]:
+    """A word as the tokenizer sees it, in lower case, and a full stop or comma after its last letter, which is a token of its own."""
+    end = word[-1] if word[-1:] in (".", ",") and word[-2:-1].isalpha() else ""
+    stem = word[: len(word) - len(end)]
+    return (stem.lower() if stem.isascii() else stem), end
+
+
 class WordTokenizer:
     """Token ids of texts, looked up word by word.
 
@@ -41,6 +50,7 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        (self.mark,) = self.tokenizer.encode(MARK, add_special_tokens=False).ids
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, as unsigned 32-bit integers."""
@@ -49,14 +59,25 @@ class WordTokenizer:
         if len(new) + len(self.known) > CACHED_WORDS:
             self.known = {}
             new = list(set().union(*words))
-        for at in range(0, len(new), 10_000):
-            some = new[at : at + 10_000]
-            for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
+        parts = [word_parts(word) for word in new]
+        plain = list({stem for stem, _ in parts}.union(".,", [""]).difference(self.known))
+        for at in range(0, len(plain), 1000):
+            self.known.update(self.encode_words(plain[at : at + 1000]))
+        self.known.update((word, self.known[stem] + self.known[end]) for word, (stem, end) in zip(new, parts, strict=True))
         ids = self.known.__getitem__
         return [np.frombuffer(b"".join(map(ids, own)), "<u4") for own in words]
 
 
+    def encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Words and their ids. One text with a mark between the words takes a fraction of the time of one text each."""
+        plain = [word for word in words if MARK not in word]
+        texts = [f" {MARK} ".join([*plain, ""]), *(word for word in words if MARK in word)]
+        first, *others = (np.array(found.ids, "<u4") for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+        ends = np.flatnonzero(first == self.mark)
+        yield from zip(plain, (first[a:b].tobytes() for a, b in zip([0, *(ends + 1)], ends, strict=False)), strict=True)
+        yield from zip(texts[1:], (ids.tobytes() for ids in others), strict=True)
+
+
 class InvertedIndex:
     """BM25 weights of every token in every document of a shard, by token."""
 
