@@ -23,8 +23,8 @@ EVENT_COLUMNS = ("event_id", "device_id", "event_type", "event_timestamp", "even
 # Rejection reasons, in the order they are tested.
 REASONS = ("malformed", "bad_event_id", "bad_timestamp", "bad_field")
 
-_DIGITS = r"^[0-9]+$"
-_EVENT_TIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
+_DIGITS = r"\A[0-9]+\z"
+_EVENT_TIME = r"\A\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}\z"
 
 
 def _field_type(v: Column, name: str) -> Column:
@@ -42,8 +42,12 @@ def parse_event_fields(df: DataFrame, body: str = "body") -> DataFrame:
     ``reject_reason`` is NULL for a file the ingest job accepts, else the first
     reason that applies.
     """
-    v = F.try_parse_json(F.col(body))
-    staged = df.withColumn("_v", v).withColumns({
+    # The parser stops after the first value. As the first element of an array, before a
+    # known second one, the body must be a single value with nothing after it.
+    parsed = df.withColumn("_all", F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(",0]"))))
+    alone = (F.variant_get("_all", "$[1]", "variant").isNotNull()
+             & F.variant_get("_all", "$[2]", "variant").isNull())
+    staged = parsed.withColumn("_v", F.when(alone, F.variant_get("_all", "$[0]", "variant"))).withColumns({
         "_is_object": F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT<"), F.lit(False)),
         "_t_event_id": _field_type(F.col("_v"), "event_id"),
         "_t_event_timestamp": _field_type(F.col("_v"), "event_timestamp"),

@@ -30,7 +30,7 @@ from mercato.plans.sync import LEDGER_FEEDS, LedgerSync, make_sync, parse_change
 from mercato.session import new_run_dir, run_to_end
 from mercato.sources.files import infer_json_schema
 from mercato.sources.sinks import EpochLog, VersionedTable
-from mercato.sources.tables import read_raw, read_table, spread, stream_table
+from mercato.sources.tables import read_raw, read_table, stream_table
 from mercato.streaming import monitors
 from mercato.streaming.device_events import processed_stream, start_forward, start_ingest
 
@@ -49,8 +49,8 @@ def final_rows(spark: SparkSession, folder: str, feed: str) -> DataFrame:
 
 
 def landed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed device-event files, spread over the cores before their bodies are parsed."""
-    return spread(read_table(spark, folder, LANDED_EVENT_FILES).select("file_path", "arrived_at", "body"))
+    """Landed device-event files."""
+    return read_table(spark, folder, LANDED_EVENT_FILES).select("file_path", "arrived_at", "body")
 
 
 def processed_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,9 +40,9 @@ def _signed(action: Column) -> Column:
 
 
 def base_entries(raw: DataFrame, feed: Feed) -> DataFrame:
-    """Ledger entries for the rows of the initial load: batch 0, one +1 per copy."""
+    """Ledger entries for the rows of the initial load: no batch, one +1 per copy."""
     return raw.select(
-        F.lit(0).cast("bigint").alias("batch_id"), F.lit("INSERT").alias("action"),
+        F.lit(None).cast("bigint").alias("batch_id"), F.lit("INSERT").alias("action"),
         F.lit(1).cast("bigint").alias("weight"), record_hash(feed.names).alias("row_hash"),
         *feed.names)
 
@@ -65,7 +65,7 @@ def row_counts(ledger: DataFrame, feed: Feed) -> DataFrame:
     Rows compare on all raw columns with NULL equal to NULL. Change entries
     repeated across epochs (replays) are counted once per batch and action.
     """
-    is_base = F.col("batch_id") == F.lit(0)
+    is_base = F.col("batch_id").isNull()
     changes = ledger.filter(~is_base).dropDuplicates(
         ["batch_id", "action", "row_hash", *feed.names])
     both = ledger.filter(is_base).unionByName(changes, allowMissingColumns=True)

@@ -29,6 +29,9 @@ from mercato.sources.sinks import VersionedTable, replace_snapshot
 from mercato.sources.tables import read_raw, stream_table
 from mercato.streaming.device_events import start_forward, start_ingest
 
+# Final tables with protected columns; the catalog shows them as a reader without a role sees them.
+MASKED = {"employees": views.masked_employees, "campaigns": views.masked_campaigns, "stores": views.masked_stores}
+
 SUMMARY_SCHEMA = T.StructType([
     T.StructField("step", T.IntegerType(), False), T.StructField("name", T.StringType(), False),
     T.StructField("path", T.StringType(), False), T.StructField("rows", T.LongType(), False)])
@@ -89,8 +92,13 @@ def refresh_all(spark: SparkSession, folder: str, trigger: str = "availableNow")
     register_view(spark, *FINAL_TABLES["devices"], devices.latest_path())
     register_view(spark, *FINAL_TABLES["device_events"], f"{run}/it/events_processed")
     for feed in MERGE_FEEDS + LEDGER_FEEDS:
-        latest = VersionedTable(spark, f"{run}/feeds/{feed}/final").latest_path()
-        register_view(spark, *FINAL_TABLES[feed], latest, FINAL_COLUMNS[feed])
+        table = VersionedTable(spark, f"{run}/feeds/{feed}/final")
+        if feed in MASKED:
+            table = VersionedTable(spark, f"{run}/catalog/masked/{feed}")
+            table.write(MASKED[feed](finals[feed], None), 0)
+        register_view(spark, *FINAL_TABLES[feed], table.latest_path(), FINAL_COLUMNS[feed])
+    for name, recipient in (("sales_marketing_store_joined", "subsidiary_a"), ("store_performance_view", "subsidiary_b")):
+        register_view(spark, "shared", name, VersionedTable(spark, f"{run}/exports/{recipient}").latest_path())
 
     rows = []
     for step, name, path in written:

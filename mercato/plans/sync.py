@@ -138,14 +138,14 @@ class LedgerSync(_SyncedTable):
     def _reduce_log(self, rows: DataFrame) -> DataFrame:
         # Copies of the initial load are distinct entries; repeated change entries
         # (replays, redelivered batches) keep their first epoch.
-        base = rows.filter(F.col("batch_id") == 0)
-        changes = (rows.filter(F.col("batch_id") != 0)
+        base = rows.filter(F.col("batch_id").isNull())
+        changes = (rows.filter(F.col("batch_id").isNotNull())
                    .groupBy("batch_id", "action", "weight", "row_hash", *self.feed.names)
                    .agg(F.min("_epoch").alias("_epoch")))
         return base.unionByName(changes)
 
     def load_base(self, raw: DataFrame, materialize: bool = True) -> None:
-        """Initial load: every raw row enters the ledger as batch 0.
+        """Initial load: every raw row enters the ledger without a batch.
 
         With ``materialize`` the final table is written as version 0 at once;
         otherwise its first version is written at the first materialisation and
@@ -156,7 +156,12 @@ class LedgerSync(_SyncedTable):
             self.final.write(self.finalize(live_rows(self.ledger.read().drop("_epoch"), self.feed)), 0)
 
     def apply(self, changes: DataFrame, epoch: int) -> None:
-        """Append one micro-batch of parsed change rows (stream epoch ``epoch``) to the ledger."""
+        """Append one micro-batch of parsed change rows (stream epoch ``epoch``) to the ledger.
+
+        A batch without changes of this feed writes nothing.
+        """
+        if changes.isEmpty():
+            return
         number = epoch + 1
         self.ledger.write(change_entries(changes, self.feed), number)
         self._after_append(number)
@@ -219,6 +224,8 @@ class MergeSync(_SyncedTable):
             self.final.write(FINALIZE[self.feed.name](raw.select(*self.feed.names)), 0)
 
     def apply(self, changes: DataFrame, epoch: int) -> None:
+        if changes.isEmpty():
+            return
         number = epoch + 1
         rows = (changes.filter(F.col(self.key[0]).isNotNull())
                 .select(F.col("batch_id").cast("bigint").alias("batch_id"),

@@ -26,7 +26,8 @@ from mercato.functions.cleaning import CSV_NULL_TOKENS, null_tokens, whole_numbe
 LANDING_KEYS = {"attendance": {"date_atten": "date"}}
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true"}
-JSON_OPTIONS = {"multiLine": "true"}
+DAMAGED = "_damaged"
+JSON_OPTIONS = {"multiLine": "true", "columnNameOfCorruptRecord": DAMAGED}
 
 
 def _typed(text: Column, type_name: str) -> Column:
@@ -47,7 +48,7 @@ def _convert(text: Column, name: str, type_name: str, strict: bool) -> Column:
 
 def _landing_schema(feed: Feed) -> T.StructType:
     keys = LANDING_KEYS.get(feed.name, {})
-    return T.StructType([T.StructField(keys.get(n, n), T.StringType(), True) for n in feed.names])
+    return T.StructType([T.StructField(keys.get(n, n), T.StringType(), True) for n in (*feed.names, DAMAGED)])
 
 
 def typed_feed(df: DataFrame, feed: Feed, strict: bool = True, tokens=None,
@@ -56,7 +57,13 @@ def typed_feed(df: DataFrame, feed: Feed, strict: bool = True, tokens=None,
 
     ``strict`` fails on a value that does not convert; otherwise it becomes
     NULL, or with ``skip_errors`` its whole row is left out and the rest load.
+    A JSON file that breaks off or is no JSON fails a strict load and has no rows in any other.
     """
+    if DAMAGED in df.columns:
+        whole = F.col(DAMAGED).isNull()
+        if strict and not skip_errors:
+            whole = F.when(whole, F.lit(True)).otherwise(F.raise_error(F.lit("a JSON file is damaged")).cast("boolean"))
+        df = df.filter(whole)
     keys = LANDING_KEYS.get(feed.name, {})
     out, failed = [], []
     for name, type_name in feed.columns:
@@ -184,11 +191,13 @@ def copy_into(spark: SparkSession, landing_dir: str, feed: str, table_dir: str,
 
     The file stream's checkpoint remembers every file already loaded, so a
     run with nothing new adds nothing; new files are appended on the next run.
+    A damaged file or a value that does not convert fails the run; its files
+    load on the next run after they are mended.
     """
     spec = FEEDS[feed]
     stream = (spark.readStream.schema(_landing_schema(spec)).options(**JSON_OPTIONS)
               .json(landing_dir))
-    typed = typed_feed(stream, spec, strict=False)
+    typed = typed_feed(stream, spec)
     return (typed.writeStream.format("parquet").outputMode("append")
             .option("checkpointLocation", checkpoint).trigger(availableNow=True)
             .start(table_dir))

@@ -26,18 +26,6 @@ def read_raw(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     return df.select(*[F.col(n).cast(t).alias(n) for n, t in spec.columns])
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a table that arrives in fewer splits than the session has cores.
-
-    Large tables are already read in many splits and pass through unchanged;
-    only a small, unsplittable input is redistributed before CPU-heavy work.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def stream_parquet(spark: SparkSession, path: str, schema: T.StructType,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream over a Parquet table.
