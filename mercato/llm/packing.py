@@ -33,7 +33,7 @@ SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long,
 
 def word_parts(word: str) -> tuple[str, str]:
     """A word as the tokenizer sees it, in lower case, and a full stop or comma after its last letter, which is a token of its own."""
-    end = word[-1] if word[-1:] in (".", ",") and word[-2:-1].isalpha() else ""
+    end = word[-1] if word[-1:] in (".", ",") and word[-2:-1].lower().isalpha() else ""
     stem = word[: len(word) - len(end)]
     return (stem.lower() if stem.isascii() else stem), end
 
