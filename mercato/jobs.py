@@ -494,3 +494,13 @@ def live_sales_totals(spark: SparkSession, folder: str) -> DataFrame:
 def feeds_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Run every feed's load, sync, export and tile step; one summary row per written table."""
     return refresh_all(spark, folder)
+
+
+def expense_outliers_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Expense claims far above their category's typical amount, before the cap hides them."""
+    return reports.expense_outliers_by_category(read_raw(spark, folder, "expenses"))
+
+
+def sync_lag_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed and batch, the time from commit to the sync that applied it."""
+    return reports.sync_lag_report(read_table(spark, folder, "change_log"), read_table(spark, folder, "sync_epochs"))

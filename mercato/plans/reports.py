@@ -309,3 +309,25 @@ def repeated_rows_report(tables: dict[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out.withColumn("repeated", F.col("rows") - F.col("distinct_rows"))
+
+
+def expense_outliers_by_category(expenses: DataFrame) -> DataFrame:
+    """Claims whose raw amount lies more than three quartile ranges above their category's upper quartile.
+
+    Quartiles are exact. Rows without an amount are left out; NULL is a category of its own.
+    """
+    claims = expenses.where("amount is not null")
+    quartiles = F.percentile("amount", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    limits = claims.groupBy(F.col("category").alias("_category")).agg(quartiles.alias("_q")).select(
+        "_category", F.col("_q")[1].alias("typical_amount"),
+        (F.col("_q")[2] + 3 * (F.col("_q")[2] - F.col("_q")[0])).alias("upper_limit"))
+    return (claims.join(limits, F.col("category").eqNullSafe(F.col("_category"))).drop("_category")
+            .where(F.col("amount") > F.col("upper_limit")))
+
+
+def sync_lag_report(changes: DataFrame, epochs: DataFrame) -> DataFrame:
+    """Seconds from the commit of each feed's batch to the first sync that applied it; NULL if none has."""
+    committed = changes.groupBy("feed", "batch_id").agg(F.min("committed_at").alias("committed_at"))
+    applied = epochs.groupBy("feed", "batch_id").agg(F.min("applied_at").alias("applied_at"))
+    seconds = F.timestamp_diff("MICROSECOND", F.col("committed_at"), F.col("applied_at")) / 1e6
+    return committed.join(applied, ["feed", "batch_id"], "left").withColumn("lag_seconds", seconds)

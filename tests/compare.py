@@ -12,7 +12,7 @@ import pandas as pd
 from mercato.feeds import CHANGE_LOG, LANDED_EVENT_FILES, RAW_TABLES
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "mercato" / "plans" / "sql"
-TABLES = RAW_TABLES + (LANDED_EVENT_FILES, CHANGE_LOG)
+TABLES = RAW_TABLES + (LANDED_EVENT_FILES, CHANGE_LOG, "sync_epochs")
 
 
 def query_sql(name: str) -> str:
