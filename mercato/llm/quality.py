@@ -98,7 +98,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, max_rows: int = 20_000,
 
     sample = sampled_texts(documents, labels, max_rows)
     fitted = sample.repartition(shards, "doc_id").select("text", "label").mapInArrow(fit, "feature int, weight double")
-    mean = fitted.groupBy("feature").agg((F.sum("weight") / shards).alias("weight")).toPandas()
+    mean = fitted.groupBy("feature").agg((F.sum("weight") / shards).alias("weight")).toArrow().to_pandas()
     weights = np.zeros(1 << FEATURE_BITS)
     weights[mean["feature"].to_numpy()] = mean["weight"].to_numpy()
     return weights

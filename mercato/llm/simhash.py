@@ -97,7 +97,7 @@ def allocate_thresholds(costs: list[dict[int, float]], total: int) -> list[int]:
 def search_plan(distinct: DataFrame, max_distance: int, sample_rows: int = 10_000) -> list[tuple[list[int], int]]:
     """Parts and their thresholds, estimated from about `sample_rows` fingerprints; any sample gives exact results."""
     share = min(1.0, sample_rows / max(1, distinct.count()))
-    rows = distinct.where(F.pmod(F.xxhash64("fingerprint"), F.lit(1 << 20)) <= int(share * (1 << 20))).toPandas()
+    rows = distinct.where(F.pmod(F.xxhash64("fingerprint"), F.lit(1 << 20)) <= int(share * (1 << 20))).toArrow().to_pandas()
     values = rows["fingerprint"].to_numpy(np.int64)
     bits = np.unpackbits(values.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").astype(np.int64)
     parts = correlated_parts(bits, max_distance + 1) if len(bits) else [list(range(i, 64, max_distance + 1)) for i in range(max_distance + 1)]

@@ -144,7 +144,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = 40_000
     """
     texts = sampled_texts(documents, labels, max_rows).withColumn("part", F.pmod(F.xxhash64(F.lit(3), "doc_id"), F.lit(4)))
     steps = count_paths(texts.where("part != 0")).where("toxic + ordinary > 1")
-    steps = steps.orderBy(F.desc(F.col("toxic") + F.col("ordinary")), "step").limit(max_paths).toPandas()
+    steps = steps.orderBy(F.desc(F.col("toxic") + F.col("ordinary")), "step").limit(max_paths).toArrow().to_pandas()
     model = ToxicityModel(np.zeros(1 << SLOT_BITS, np.uint32), np.zeros(1 << SLOT_BITS, np.float32), offset=-35.0)
     if steps.empty or not steps["toxic"].sum() or not steps["ordinary"].sum():
         return model
@@ -154,7 +154,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = 40_000
         for batch in batches:
             yield pa.RecordBatch.from_arrays([pa.array(model.means(batch["text"])), batch["label"]], ["mean", "label"])
 
-    tried = texts.where("part = 0").select("text", "label").mapInArrow(measure, "mean double, label int").toPandas()
+    tried = texts.where("part = 0").select("text", "label").mapInArrow(measure, "mean double, label int").toArrow().to_pandas()
     if tried["label"].nunique() == 2:
         model.ordinary_mean = float(tried["mean"][tried["label"] == 0].mean())
         model.slope, model.offset = logistic_curve(tried["mean"].to_numpy(), tried["label"].to_numpy())
