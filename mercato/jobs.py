@@ -7,6 +7,9 @@ Jobs that maintain tables write them under a fresh folder of the shared
 checkpoint location (``spark.checkpoint.dir``) and return the table's current
 state read from storage; report jobs return their result lazily.
 
+Report jobs also take the root folder that the streaming service or a sync keeps; they then read its final
+tables and processed events instead of computing them from raw ones.
+
 Jobs that read masked data take the reader's role as a keyword; without one they read as
 an unprivileged viewer, who sees masked values.
 """
@@ -24,11 +27,13 @@ from mercato.operators.diff import diff_counts
 from mercato.operators.ledger import base_entries, change_entries, row_counts
 from mercato.operators.merge import greatest_per_key
 from mercato.plans import exports, reports, tiles, views
-from mercato.plans.backfill import backfill, expense_columns
+from mercato.plans.backfill import expense_columns
+from mercato.plans.load import feed_root, final_rows, load_final
 from mercato.plans.refresh import refresh_all
-from mercato.plans.sync import LEDGER_FEEDS, LedgerSync, make_sync, parse_changes, start_sync
+from mercato.plans.sync import make_sync, parse_changes, start_sync
 from mercato.session import new_run_dir, run_to_end
 from mercato.sources.files import infer_json_schema
+from mercato.sources.paths import is_dir
 from mercato.sources.sinks import EpochLog, VersionedTable
 from mercato.sources.tables import read_raw, read_table, stream_table
 from mercato.streaming import monitors
@@ -43,11 +48,6 @@ PROCESSED_SCHEMA = T.StructType(list(DEVICE_EVENTS.schema.fields) + [
 
 # ---------------------------------------------------------------- shared inputs
 
-def final_rows(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    """The backfill result of a feed, computed lazily from its raw table."""
-    return backfill(read_raw(spark, folder, feed), feed)
-
-
 def landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Landed device-event files."""
     return read_table(spark, folder, LANDED_EVENT_FILES).select("file_path", "arrived_at", "body")
@@ -56,8 +56,10 @@ def landed_files(spark: SparkSession, folder: str) -> DataFrame:
 def processed_events(spark: SparkSession, folder: str) -> DataFrame:
     """Processed device events: every accepted landed event, stamped with its load time.
 
-    The same rows the ingest and forwarding streams write, computed in batch.
+    Read from the table that the forwarding stream writes if ``folder`` holds it, else computed in batch.
     """
+    if is_dir(spark, f"{folder}/it/events_processed"):
+        return spark.read.schema(PROCESSED_SCHEMA).parquet(f"{folder}/it/events_processed")
     events = accepted_events(landed_files(spark, folder))
     return events.withColumn("ingestion_time", F.localtimestamp())
 
@@ -118,10 +120,7 @@ def infer_event_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 def devices_load(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the final device inventory with the raw inventory, unchanged."""
-    run = new_run_dir(spark, "devices_load")
-    table = VersionedTable(spark, f"{run}/devices_final")
-    table.write(backfill(read_raw(spark, folder, "devices"), "devices"), 0)
-    return table.read()
+    return run_backfill(spark, folder, "devices")
 
 
 def tile_device_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,7 +145,7 @@ def device_events_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 def unknown_device_events(spark: SparkSession, folder: str) -> DataFrame:
     return reports.unknown_device_events(processed_events(spark, folder),
-                                         read_raw(spark, folder, "devices"))
+                                         final_rows(spark, folder, "devices"))
 
 
 def late_event_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,45 +162,39 @@ def distinct_devices_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def events_by_device_type(spark: SparkSession, folder: str) -> DataFrame:
     return reports.events_by_device_type(processed_events(spark, folder),
-                                         read_raw(spark, folder, "devices"))
+                                         final_rows(spark, folder, "devices"))
 
 
 def device_service_overdue(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.device_service_overdue(read_raw(spark, folder, "devices"),
+    return reports.device_service_overdue(final_rows(spark, folder, "devices"),
                                           processed_events(spark, folder))
 
 
 def device_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.device_activity_summary(read_raw(spark, folder, "devices"),
+    return reports.device_activity_summary(final_rows(spark, folder, "devices"),
                                            processed_events(spark, folder))
 
 
 # ---------------------------------------------------------------- backfills and syncs
 
-def run_backfill(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    """One-time load of a feed's raw table into its final table (and its dedup ledger)."""
-    run = new_run_dir(spark, f"{feed}_backfill")
-    raw = read_raw(spark, folder, feed)
-    if feed in LEDGER_FEEDS:
-        sync = LedgerSync(spark, feed, run)
-        sync.load_base(raw)
-        return sync.read()
-    table = VersionedTable(spark, f"{run}/final")
-    table.write(backfill(raw, feed), 0)
-    return table.read()
+def run_backfill(spark: SparkSession, folder: str, feed: str, root: str | None = None) -> DataFrame:
+    """Load a feed's raw table into its final table (and its dedup ledger) under ``root``, by default a new folder."""
+    return load_final(spark, read_raw(spark, folder, feed), feed, root or new_run_dir(spark, f"{feed}_backfill"))
 
 
 # Change epochs between two written versions of a synced final table.
 MATERIALIZE_EVERY = 10
 
 
-def run_sync(spark: SparkSession, folder: str, feed: str, trigger: str = "availableNow") -> DataFrame:
-    """Backfill a feed, then apply every captured change to it through the change stream."""
-    run = new_run_dir(spark, f"{feed}_sync")
-    sync = make_sync(spark, feed, run, materialize_every=MATERIALIZE_EVERY)
+def run_sync(spark: SparkSession, folder: str, feed: str, root: str | None = None) -> DataFrame:
+    """Backfill a feed, then apply every captured change that waits to it through the change stream.
+
+    A later run on the same ``root`` applies only the changes that came since.
+    """
+    root = (root or new_run_dir(spark, f"{feed}_sync")).rstrip("/")
+    sync = make_sync(spark, feed, feed_root(root, feed), materialize_every=MATERIALIZE_EVERY)
     sync.load_base(read_raw(spark, folder, feed), materialize=False)
-    run_to_end(start_sync(stream_table(spark, folder, CHANGE_LOG), sync, f"{run}/_checkpoints/sync",
-                          trigger))
+    run_to_end(start_sync(stream_table(spark, folder, CHANGE_LOG), sync, f"{root}/_checkpoints/{feed}_sync"))
     return sync.read()
 
 

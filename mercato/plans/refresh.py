@@ -37,7 +37,7 @@ SUMMARY_SCHEMA = T.StructType([
     T.StructField("path", T.StringType(), False), T.StructField("rows", T.LongType(), False)])
 
 
-def refresh_all(spark: SparkSession, folder: str, trigger: str = "availableNow") -> DataFrame:
+def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "feeds_refresh")
     written: list[tuple[int, str, str]] = []
 
@@ -46,9 +46,9 @@ def refresh_all(spark: SparkSession, folder: str, trigger: str = "availableNow")
     written.append((1, "devices_final", devices.path))
 
     run_to_end(start_ingest(stream_table(spark, folder, LANDED_EVENT_FILES), f"{run}/it/events_raw",
-                            f"{run}/_checkpoints/events_ingest", trigger))
+                            f"{run}/_checkpoints/events_ingest"))
     run_to_end(start_forward(spark, f"{run}/it/events_raw", f"{run}/it/events_processed",
-                             f"{run}/_checkpoints/events_forward", trigger))
+                             f"{run}/_checkpoints/events_forward", "availableNow"))
     written += [(2, "events_raw", f"{run}/it/events_raw"),
                 (2, "events_processed", f"{run}/it/events_processed")]
 
@@ -57,7 +57,7 @@ def refresh_all(spark: SparkSession, folder: str, trigger: str = "availableNow")
         sync = make_sync(spark, feed, f"{run}/feeds/{feed}")
         sync.load_base(read_raw(spark, folder, feed))
         run_to_end(start_sync(stream_table(spark, folder, CHANGE_LOG), sync,
-                              f"{run}/_checkpoints/{feed}_sync", trigger))
+                              f"{run}/_checkpoints/{feed}_sync"))
         finals[feed] = sync.read()
         written.append((3, f"{feed}_final", sync.final.path))
 

@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from mercato.feeds import CHANGE_LOG, LANDED_EVENT_FILES
+from mercato.plans.load import load_final
 from mercato.plans.sync import LEDGER_FEEDS, MERGE_FEEDS, make_sync, start_sync, sync_interval
 from mercato.sources.tables import read_raw, stream_table
 from mercato.streaming.device_events import FORWARD_INTERVAL, start_forward, start_ingest
@@ -35,6 +36,8 @@ def start_all(spark: SparkSession, folder: str, root: str, load_base: bool = Tru
     queries["device_events_sync"] = start_forward(
         spark, f"{root}/it/events_raw", f"{root}/it/events_processed",
         f"{root}/_checkpoints/events_forward", intervals.get("device_events_sync", FORWARD_INTERVAL))
+    if load_base:
+        load_final(spark, read_raw(spark, folder, "devices"), "devices", root)
     for feed in MERGE_FEEDS + LEDGER_FEEDS:
         sync = make_sync(spark, feed, f"{root}/feeds/{feed}", materialize_every=materialize_every)
         if load_base:
