@@ -66,18 +66,22 @@ def correlated_parts(bits: np.ndarray, parts: int) -> list[list[int]]:
     return dealt
 
 
-def candidate_share(bits: np.ndarray, part: list[int], threshold: int) -> float:
-    """Estimated share of all pairs that differ in `part` by no more than `threshold` bits."""
+def estimated_rows(bits: np.ndarray, part: list[int], threshold: int, rows: int, named: int) -> float:
+    """Estimated rows that a search by `part` makes for `rows` fingerprints, of which `bits` is a sample.
+
+    Each fingerprint probes all keys within `threshold` bits and meets the candidates there, or names `named`
+    values where it would meet more.
+    """
     if threshold < 0:
         return 0.0
+    scale = rows / max(len(bits), 1)
     values, counts = np.unique(bits[:, part] @ (1 << np.arange(len(part), dtype=np.int64)), return_counts=True)
-    pairs = float((counts * (counts - 1)).sum())
-    for flips in range(1, threshold + 1):
-        for places in combinations(range(len(part)), flips):
-            other = values ^ sum(1 << p for p in places)
-            at = np.minimum(np.searchsorted(values, other), len(values) - 1)
-            pairs += float((counts * counts[at] * (values[at] == other)).sum())
-    return (pairs + 0.5 ** len(part)) / max(len(bits) * (len(bits) - 1), 1)
+    met = counts - 1
+    masks = [sum(1 << p for p in places) for count in range(1, threshold + 1) for places in combinations(range(len(part)), count)]
+    for mask in masks:
+        at = np.minimum(np.searchsorted(values, values ^ mask), len(values) - 1)
+        met = met + counts[at] * (values[at] == values ^ mask)
+    return rows * (1 + len(masks)) + float((counts * scale * np.minimum(met * scale, named)).sum())
 
 
 def allocate_thresholds(costs: list[dict[int, float]], total: int) -> list[int]:
@@ -96,12 +100,14 @@ def allocate_thresholds(costs: list[dict[int, float]], total: int) -> list[int]:
 
 def search_plan(distinct: DataFrame, max_distance: int, sample_rows: int = 10_000) -> list[tuple[list[int], int]]:
     """Parts and their thresholds, estimated from about `sample_rows` fingerprints; any sample gives exact results."""
-    share = min(1.0, sample_rows / max(1, distinct.count()))
+    size = distinct.count()
+    share = min(1.0, sample_rows / max(1, size))
     rows = distinct.where(F.pmod(F.xxhash64("fingerprint"), F.lit(1 << 20)) <= int(share * (1 << 20))).toArrow().to_pandas()
     values = rows["fingerprint"].to_numpy(np.int64)
     bits = np.unpackbits(values.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").astype(np.int64)
     parts = correlated_parts(bits, max_distance + 1) if len(bits) else [list(range(i, 64, max_distance + 1)) for i in range(max_distance + 1)]
-    costs = [{t: candidate_share(bits, part, t) for t in range(-1, min(max_distance, 1) + 1)} for part in parts]
+    named = len(flips(list(range(64)), max_distance // 2))
+    costs = [{t: estimated_rows(bits, part, t, size, named) for t in range(-1, min(max_distance, 1) + 1)} for part in parts]
     return list(zip(parts, allocate_thresholds(costs, max_distance - len(parts) + 1), strict=True))
 
 
@@ -119,12 +125,13 @@ def flips(places: list[int], most: int) -> list[int]:
 def close_pairs(distinct: DataFrame, max_distance: int) -> DataFrame:
     """Edges a, b between fingerprints that connect all those at most `max_distance` bits apart, and no others.
 
+    A bucket holds the fingerprints with its key; others probe it when their key is within the part's threshold.
     Buckets of up to PAIRED fingerprints are verified in pairs. In larger ones every fingerprint names all
     values within half the distance of it; two that name the same value are within the distance. Linking
     each to the smallest that names the value connects the bucket without listing its pairs.
     """
-    keys = []
-    for number, (part, threshold) in enumerate(search_plan(distinct, max_distance)):
+    keys, plan = [], search_plan(distinct, max_distance)
+    for number, (part, threshold) in enumerate(plan):
         if threshold >= 0:
             probes = F.explode(F.array(*[F.lit(mask) for mask in flips(part, threshold)]))
             keys.append(distinct.select(F.lit(number).alias("part"), "fingerprint", probes.alias("flipped")).withColumn(
@@ -132,8 +139,10 @@ def close_pairs(distinct: DataFrame, max_distance: int) -> DataFrame:
     probed = keys[0]
     for more in keys[1:]:
         probed = probed.union(more)
-    sizes = probed.groupBy("part", "key").agg(F.count("*").alias("size")).where("size > 1")
-    shared = probed.join(sizes, ["part", "key"]).select("part", "key", "fingerprint", "flipped", "size").checkpoint()
+    sizes = probed.where("flipped = 0").groupBy("part", "key").agg(F.count("*").alias("size"))
+    by_others = F.col("part").isin([number for number, (_, threshold) in enumerate(plan) if threshold > 0])
+    shared = probed.join(sizes, ["part", "key"]).where((F.col("size") > 1) | by_others)
+    shared = shared.select("part", "key", "fingerprint", "flipped", "size").checkpoint()
     few = shared.where(F.col("size") <= PAIRED)
     other = few.where("flipped = 0").select("part", "key", F.col("fingerprint").alias("b"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance
