@@ -82,5 +82,5 @@ def documents_with_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every different line of the documents and the earliest line within one edit of it."""
-    return line_dedup.near_lines(table(spark, folder, "documents")).drop("line")
+    """Every different line of the documents and the earliest line of its class."""
+    return line_dedup.near_lines(table(spark, folder, "documents"))

@@ -1,9 +1,9 @@
-"""Line dedup: lines within one edit of an earlier line, found by a deletion-neighbourhood join.
+"""Line dedup: classes of lines that are equal or one edit apart, found by a deletion-neighbourhood join.
 
 Deleting one character from each of two lines at most makes them equal exactly if they are one insertion,
-deletion or substitution apart. Every line is therefore joined on the hashes of itself and of all its variants
-with one character less; a key also holds where the character was, so that no two lines that share it are
-further apart than one edit, and linking each to the earliest needs no pairs.
+deletion or substitution apart. Lines are therefore grouped by the hashes of themselves and of their variants
+with one character less. Each is linked to one line of every group, which connects the group without listing
+its pairs; the edit distance of every link is verified on the texts. Classes are the connected components.
 
 A single edit leaves one half of a line as it was. Only lines that share a half with another line at the same
 length, give or take one, can have a partner, and only these emit their variants.
@@ -15,87 +15,111 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mercato.llm.components import connected_components
 from mercato.llm.words import hashed, mixed, powers, prefix_sums
 from mercato.session import checkpoint_root
 
-#: Kinds of keys: a line as it is, and a line less a character.
+#: The place of a key that stands for a line as it is, not for a line less a character.
 WHOLE = -1
+#: Shares into which the copies of a line are dealt, so that a very frequent one does not meet in one task.
+SALTS = 16
 
 
-def code_points(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
-
-
-def halves(text: str) -> list[int]:
+def halves(line: Column) -> Column:
     """Hashes of both halves of a line, cut as for its own length and as for a line one character shorter."""
-    line = code_points(text)
-    sums, size = prefix_sums(line), len(line)
-    keys = []
+    size, keys = F.length(line), []
     for length in (size, size - 1):
-        if length >= 0:
-            cut = length // 2
-            at = np.array([0, size - (length - cut)]), np.array([cut, size])
-            keys += (mixed(hashed(sums, *at) + np.uint64(length * 2 + 1) * np.array([3, 5], np.uint64))).view(np.int64).tolist()
-    return keys
+        cut = F.shiftright(length, 1)
+        keys.append(F.xxhash64(F.lit(0), length, F.substring(line, F.lit(1), cut)))
+        keys.append(F.xxhash64(F.lit(1), length, F.substring(line, size - length + cut + 1, length - cut)))
+    return F.array(*keys)
 
 
-def variants(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of a line and of all its variants less one character, and the place of that character or WHOLE."""
-    line = code_points(text)
+def variants(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of a line and of all its variants less one character, the place of that character or WHOLE, and
+    whether no earlier place gives the same variant."""
+    line = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
     sums, size = prefix_sums(line), len(line)
     inverse = pow(int(powers(0x9E3779B97F4A7C15, 2)[1]), -1, 1 << 64)
     places = np.arange(size)
     with np.errstate(over="ignore"):
         without = sums[places] + (sums[size] - sums[places + 1]) * np.uint64(inverse)
     whole = mixed(np.append(without, sums[size]) + np.append(np.full(size, size - 1), size).astype(np.uint64))
-    return whole.view(np.int64), np.append(places, WHOLE)
+    return whole.view(np.int64), np.append(places, WHOLE), np.concatenate([[True], line[1:] != line[:-1], [True]])
 
 
-def distinct_lines(documents: DataFrame) -> DataFrame:
-    """Every different line that is not blank: line, its first place (doc_id, number) and how often it occurs."""
-    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line")).where("trim(line) != ''")
-    return lines.groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("first"), F.count("*").alias("times"))
+def placed_lines(documents: DataFrame) -> DataFrame:
+    """Every line that is not blank: its place (doc_id, number, text_id), the line and its SHA-256."""
+    lines = documents.select("doc_id", F.xxhash64("text").alias("text_id"), F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    return lines.where("trim(line) != ''").select(
+        F.struct("doc_id", "number", "text_id").alias("place"), "line", F.unhex(F.sha2("line", 256)).alias("digest"))
 
 
-def near_lines(documents: DataFrame) -> DataFrame:
-    """Lines that repeat an earlier one exactly or but for one edit: what they are, and which line stays.
+def likely_lines(lines: DataFrame) -> DataFrame:
+    """node (a number), digest and text of the different lines that share a half with another one."""
+    keys = lines.select(F.explode(halves(F.col("line"))).alias("half"), F.xxhash64("line").alias("line_id"))
+    shared = keys.groupBy("half").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high")).where("low != high")
+    likely = keys.distinct().join(shared, "half", "left_semi").select("line_id").distinct()
+    likely = likely.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = lines.select("digest", "line", F.xxhash64("line").alias("line_id"), F.pmod(F.hash("place"), F.lit(SALTS)).alias("salt"))
+    some = salted.join(likely, ["line_id", "salt"], "left_semi").select("digest", "line").distinct()
+    return some.withColumn("node", F.monotonically_increasing_id()).checkpoint()
 
-    One row per different line that is not blank: line_id (a hash of it), doc_id and number of its first
-    occurrence, times, keep_doc_id and keep_number of the earliest line within one edit (itself, if there is
-    none). Lines are ordered by doc_id, then by number; a null doc_id comes first. Null and empty texts have no
-    lines. Repeated rows add to `times`. An empty table gives an empty result.
-    """
-    checkpoint_root(documents.sparkSession)
-    lines = distinct_lines(documents).withColumn("line_id", F.xxhash64("line")).checkpoint()
 
-    def emit_halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = [halves(line) for line in batch["line"].to_pylist()]
-            ids = np.repeat(batch["line_id"].to_numpy(), [len(own) for own in keys])
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array([x for own in keys for x in own], pa.int64())], ["line_id", "half"])
+def linked_lines(likely: DataFrame) -> DataFrame:
+    """digest, component and links of the lines that have others within one edit; `links` is the number of these."""
 
-    def emit_variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for line_id, line in zip(batch["line_id"].to_pylist(), batch["line"].to_pylist(), strict=True):
-                keys, places = variants(line)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), line_id)), pa.array(keys), pa.array(places, pa.int32())], ["line_id", "key", "place"])
-
-    parts = lines.select("line_id", "line").mapInArrow(emit_halves, "line_id long, half long")
-    shared = parts.groupBy("half").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high")).where("low != high")
-    likely = parts.join(shared.select("half"), "half", "left_semi").select("line_id").distinct()
-    some = lines.join(likely, "line_id", "left_semi")
-    keys = some.select("line_id", "line").mapInArrow(emit_variants, "line_id long, key long, place int").join(lines.select("line_id", "first"), "line_id")
-    earliest = F.min("first").alias("earliest")
-    same_place = keys.where(f"place != {WHOLE}").groupBy("key", "place").agg(earliest)
-    shorter = keys.where(f"place != {WHOLE}").groupBy("key").agg(earliest)
-    whole = keys.where(f"place = {WHOLE}").select("key", F.col("first").alias("earliest"))
-    own = keys.select("line_id", "key", "place")
-    found = own.join(same_place, ["key", "place"]).select("line_id", "earliest")
-    found = found.union(own.where(f"place != {WHOLE}").join(whole, "key").select("line_id", "earliest"))
-    found = found.union(own.where(f"place = {WHOLE}").join(shorter, "key").select("line_id", "earliest"))
-    best = found.groupBy("line_id").agg(F.min("earliest").alias("earliest"))
-    placed = lines.join(best, "line_id", "left").withColumn("keep", F.least("first", F.coalesce("earliest", "first")))
-    return placed.select("line_id", "first.doc_id", "first.number", "times", F.col("keep.doc_id").alias("keep_doc_id"), F.col("keep.number").alias("keep_number"), "line")
+            for node, line in zip(batch["node"].to_pylist(), batch["line"].to_pylist(), strict=True):
+                keys, places, leads = variants(line)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(keys), node)), pa.array(keys), pa.array(places, pa.int32()), pa.array(leads)], ["node", "key", "place", "leads"])
+
+    keys = likely.select("node", "line").mapInArrow(emit, "node long, key long, place int, leads boolean")
+    is_whole = F.col("place") == WHOLE
+    same_key, same_place = Window.partitionBy("key"), Window.partitionBy("key", "place")
+    met = keys.withColumns({
+        "whole": F.min(F.when(is_whole, F.col("node"))).over(same_key), "longer": F.count(F.when(~is_whole & F.col("leads"), 1)).over(same_key)})
+    met = met.withColumns({"least": F.min("node").over(same_place), "same": F.count("*").over(same_place)})
+    shorter = ~is_whole & F.col("leads") & F.col("whole").isNotNull()
+    links = F.when(is_whole, F.col("longer")).otherwise(F.col("same") - 1 + shorter.cast("int"))
+    met = met.select("node", links.alias("links"), F.when(~is_whole, F.col("least")).alias("least"), F.when(shorter, F.col("whole")).alias("whole"))
+    met = met.where("links > 0").checkpoint()
+    pairs = met.select(F.col("node").alias("a"), F.explode(F.array("least", "whole")).alias("b")).where("a != b").distinct()
+    pairs = pairs.join(likely.select(F.col("node").alias("a"), F.col("line").alias("one")), "a")
+    pairs = pairs.join(likely.select(F.col("node").alias("b"), F.col("line").alias("other")), "b")
+    near = pairs.where(F.levenshtein("one", "other", 1) == 1).select("a", "b")
+    counted = met.groupBy("node").agg(F.sum("links").alias("links"))
+    return likely.select("node", "digest").join(connected_components(near), "node").join(counted, "node").drop("node")
+
+
+def line_classes(lines: DataFrame) -> DataFrame:
+    """One row per different line that has copies or others within one edit: digest, times, links, and the place
+    (keep) and SHA-256 (class_id) of the earliest line of its class."""
+    groups = lines.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("times"))
+    found = groups.join(linked_lines(likely_lines(lines)), "digest", "left").where("times > 1 or component is not null").checkpoint()
+    earliest = found.where("component is not null").groupBy("component").agg(F.min(F.struct("first", "digest")).alias("earliest"))
+    return found.join(earliest, "component", "left").select(
+        "digest", "times", F.coalesce("links", F.lit(0)).alias("links"),
+        F.coalesce("earliest.first", "first").alias("keep"), F.coalesce("earliest.digest", "digest").alias("class_id"))
+
+
+def near_lines(documents: DataFrame) -> DataFrame:
+    """Classes of lines that are equal or connected by single edits, and which line of each stays.
+
+    One row per different line that is not blank: doc_id and number of its first occurrence, times, links (how
+    many different lines are within one edit), class_id (SHA-256 of the earliest line of the class), keep_doc_id
+    and keep_number (its place). Lines are ordered by doc_id, then by number; a null doc_id comes first. Null and
+    empty texts have no lines. Repeated rows add to `times`. An empty table gives an empty result.
+    """
+    checkpoint_root(documents.sparkSession)
+    lines = placed_lines(documents)
+    first = lines.groupBy("digest").agg(F.min("place").alias("first"))
+    found = first.join(line_classes(lines), "digest", "left").withColumn("keep", F.coalesce("keep", "first"))
+    return found.select(
+        "first.doc_id", "first.number", F.coalesce("times", F.lit(1)).alias("times"), F.coalesce("links", F.lit(0)).alias("links"),
+        F.lower(F.hex(F.coalesce("class_id", "digest"))).alias("class_id"), F.col("keep.doc_id").alias("keep_doc_id"), F.col("keep.number").alias("keep_number"))

@@ -77,7 +77,8 @@ def test_context_discovers_unseen_identifiers(spark):
 
 
 def test_lines_match_brute_force(spark, nothing):
-    lines = ["a line of text", "a line of test", "a lin of text", "other", "others", "a line of text", "xother", "ab", "ba"]
+    lines = ["a line of text", "a line of test", "a lin of text", "other", "others", "a line of text", "xother", "ab", "ba", "aab", "abb",
+             "Page 1", "Page 12", "Page 123", "Page 13", "alone"]
     rows = line_dedup.near_lines(spark.createDataFrame(list(enumerate(lines)) + [(50, None), (51, "\n\n")], "doc_id long, text string")).collect()
 
     def near(a, b):
@@ -85,8 +86,13 @@ def test_lines_match_brute_force(spark, nothing):
         cut = {long[:i] + long[i + 1:] for i in range(len(long))}
         return a == b or short in cut or len(a) == len(b) and sum(x != y for x, y in zip(a, b, strict=True)) == 1
 
-    assert {r.line: r.keep_doc_id for r in rows} == {line: min(i for i, other in enumerate(lines) if near(line, other)) for line in lines}
-    assert line_dedup.near_lines(nothing).count() == 0
+    keep = {line: lines.index(line) for line in lines}
+    for _ in lines:
+        keep = {line: min(keep[other] for other in keep if near(line, other)) for line in keep}
+    links = {line: sum(near(line, other) for other in keep) - 1 for line in keep}
+    assert {lines[r.doc_id]: (r.keep_doc_id, r.links, r.times) for r in rows} == {line: (keep[line], links[line], lines.count(line)) for line in keep}
+    assert all(r.class_id == hashlib.sha256(lines[r.keep_doc_id].encode()).hexdigest() for r in rows)
+    assert keep["Page 123"] == lines.index("Page 1") and line_dedup.near_lines(nothing).count() == 0
 
 
 def test_neighbours_of_odd_vectors(spark):
