@@ -82,5 +82,5 @@ def documents_with_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every different line of the documents and the earliest line of its class."""
+    """Every line of the documents, and the line that stays of all that equal or nearly equal it."""
     return line_dedup.near_lines(table(spark, folder, "documents"))

@@ -26,6 +26,8 @@ from mercato.session import checkpoint_root
 WHOLE = -1
 #: Shares into which the copies of a line are dealt, so that a very frequent one does not meet in one task.
 SALTS = 16
+#: How many of the most frequent lines are dealt into shares when lines meet their classes.
+FREQUENT = 1000
 
 
 def halves(line: Column) -> Column:
@@ -108,18 +110,47 @@ def line_classes(lines: DataFrame) -> DataFrame:
         F.coalesce("earliest.first", "first").alias("keep"), F.coalesce("earliest.digest", "digest").alias("class_id"))
 
 
-def near_lines(documents: DataFrame) -> DataFrame:
-    """Classes of lines that are equal or connected by single edits, and which line of each stays.
-
-    One row per different line that is not blank: doc_id and number of its first occurrence, times, links (how
-    many different lines are within one edit), class_id (SHA-256 of the earliest line of the class), keep_doc_id
-    and keep_number (its place). Lines are ordered by doc_id, then by number; a null doc_id comes first. Null and
-    empty texts have no lines. Repeated rows add to `times`. An empty table gives an empty result.
-    """
+def judged_lines(documents: DataFrame) -> DataFrame:
+    """place, keep, class_id, links, times and kept of every line that is not blank."""
     checkpoint_root(documents.sparkSession)
     lines = placed_lines(documents)
-    first = lines.groupBy("digest").agg(F.min("place").alias("first"))
-    found = first.join(line_classes(lines), "digest", "left").withColumn("keep", F.coalesce("keep", "first"))
+    classes = line_classes(lines).checkpoint()
+    # A line outside the FREQUENT most frequent ones has at most a share of 1 / FREQUENT of all lines.
+    frequent = classes.orderBy(F.desc("times"), "digest").limit(FREQUENT).select("digest", F.lit(SALTS).alias("salts"))
+    salts = F.coalesce("salts", F.lit(1))
+    dealt = classes.join(F.broadcast(frequent), "digest", "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("salts")
+    salted = lines.select("place", "digest").join(F.broadcast(frequent), "digest", "left")
+    salted = salted.withColumn("salt", F.pmod(F.hash("place"), salts)).drop("salts")
+    found = salted.join(dealt, ["digest", "salt"], "left").withColumn("keep", F.coalesce("keep", "place"))
     return found.select(
-        "first.doc_id", "first.number", F.coalesce("times", F.lit(1)).alias("times"), F.coalesce("links", F.lit(0)).alias("links"),
-        F.lower(F.hex(F.coalesce("class_id", "digest"))).alias("class_id"), F.col("keep.doc_id").alias("keep_doc_id"), F.col("keep.number").alias("keep_number"))
+        "place", "keep", F.coalesce("class_id", "digest").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"),
+        F.coalesce("times", F.lit(1)).alias("times"), F.col("place").eqNullSafe(F.col("keep")).alias("kept"))
+
+
+def near_lines(documents: DataFrame) -> DataFrame:
+    """Every line that is not blank, the class of lines that it is in, and whether it stays.
+
+    Lines are in one class when they are equal or connected by single edits; the earliest stays. One row per
+    line: doc_id, number, keep_doc_id and keep_number (the place of the line that stays), kept, class_id (SHA-256
+    of the line that stays), links (how many different lines are within one edit) and times (how often the very
+    same line occurs). Lines are ordered by doc_id, then by number; a null doc_id comes first. Null and empty
+    texts have no lines. Rows that repeat id and text stay or go together. An empty table gives an empty result.
+    """
+    return judged_lines(documents).select(
+        "place.doc_id", "place.number", F.col("keep.doc_id").alias("keep_doc_id"), F.col("keep.number").alias("keep_number"),
+        "kept", F.lower(F.hex("class_id")).alias("class_id"), "links", "times")
+
+
+def without_repeated_lines(documents: DataFrame) -> DataFrame:
+    """The rows and columns of `documents`, their texts without the lines that do not stay; blank lines stay."""
+    dropped = judged_lines(documents).where("not kept").groupBy("place.doc_id", "place.text_id").agg(F.collect_set("place.number").alias("_dropped"))
+    dropped = dropped.withColumnsRenamed({"doc_id": "_doc_id", "text_id": "_text_id"})
+    same = documents["doc_id"].eqNullSafe(dropped["_doc_id"]) & (F.xxhash64(documents["text"]) == dropped["_text_id"])
+
+    def rest(lines: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_dropped"))
+        return F.array_join(F.transform(staying, lambda number: F.get(lines, number)), "\n")
+
+    text = F.transform(F.array(F.split("text", "\n")), rest)[0]
+    cut = documents.join(dropped, same, "left").withColumn("text", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(text))
+    return cut.select(*documents.columns)

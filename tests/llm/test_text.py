@@ -90,11 +90,19 @@ def test_lines_match_brute_force(spark, nothing):
     for _ in lines:
         keep = {line: min(keep[other] for other in keep if near(line, other)) for line in keep}
     links = {line: sum(near(line, other) for other in keep) - 1 for line in keep}
-    assert {lines[r.doc_id]: (r.keep_doc_id, r.links, r.times) for r in rows} == {line: (keep[line], links[line], lines.count(line)) for line in keep}
+    assert sorted((r.doc_id, r.keep_doc_id, r.kept, r.links, r.times) for r in rows) == [
+        (i, keep[line], keep[line] == i, links[line], lines.count(line)) for i, line in enumerate(lines)]
     assert all(r.class_id == hashlib.sha256(lines[r.keep_doc_id].encode()).hexdigest() for r in rows)
     assert keep["Page 123"] == lines.index("Page 1") and line_dedup.near_lines(nothing).count() == 0
 
 
+def test_repeated_lines_leave_the_texts(spark):
+    texts = ["first line\n\nshared line", "shared line\nown words\n", "shared lines", None, "", "own words\nshared line\nlast"]
+    rows = spark.createDataFrame([(i, text, "x") for i, text in enumerate(texts)] + [(None, "shared line\nno id", "y")], "doc_id long, text string, lang string")
+    left = {row.doc_id: row.text for row in line_dedup.without_repeated_lines(rows).collect()}
+    assert left == {None: "shared line\nno id", 0: "first line\n", 1: "own words\n", 2: "", 3: None, 4: "", 5: "last"}
+
+
 def test_neighbours_of_odd_vectors(spark):
     rows = [(i, [float(i), 1.0]) for i in range(1, 6)] + [(10, None), (11, [0.0, 0.0]), (12, [float("nan"), 1.0]), (13, [None, 1.0])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
