@@ -23,7 +23,11 @@ PATTERNS = {
 }
 #: What a text must hold for a pattern to be tried.
 SIGNS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9][\\x20-]?[0-9]", "phone": r"\+[0-9]"}
-LIKELY = r"(?<![^\s])[^\s0-9@]*+[0-9@][^\s]*+"
+WORD = r"[^\s0-9@]*+[0-9@][^\s]*+"
+#: A word of digits, brackets, dots and hyphens, without the punctuation after it.
+DIGITS = r"[().-]*+[0-9]++(?:[().-]++[0-9]++)*+\)*+(?=[.,;:!?-]*+(?:\s|$))"
+#: Neighbouring words of digits are one candidate, as in a number written in groups.
+LIKELY = rf"(?<![^\s])(?:\+?+{DIGITS}(?:\x20++(?:[.-]\x20++)?+{DIGITS})*+|{WORD})"
 CONTEXT_CHARS = 80
 MIN_SEEDS, MIN_TRUST, ROUNDS = 3, 0.8, 2
 
@@ -89,12 +93,19 @@ def with_spans(documents: DataFrame) -> DataFrame:
 
 
 def mentions(documents: DataFrame) -> DataFrame:
-    """Every identifier and every other word with a digit or an at sign: _key, kind (null for the others), start,
-    end, value and context, the two words before it."""
+    """Every identifier and every other candidate, a word with a digit or an at sign or a number written in groups:
+    _key, kind (null for the others), start, end, value and context, the two words before it."""
     def overlaps(word: Column) -> Column:
         return F.exists("_base", lambda span: (span["start"] < word["start"] + F.length(word["value"])) & (span["end"] > word["start"]))
 
-    others = F.transform(F.filter(located(F.col("_text"), LIKELY), lambda word: ~overlaps(word)), lambda word: F.struct(
+    def apart(run: Column) -> Column:
+        """The words of a candidate that touches an identifier; any other candidate as it is."""
+        words = F.transform(located(run["value"], rf"(?<![^\s]){WORD}"), lambda word: F.struct(
+            (run["start"] + word["start"]).alias("start"), word["value"].alias("value")))
+        return F.when(overlaps(run), words).otherwise(F.array(run))
+
+    candidates = F.flatten(F.transform(located(F.col("_text"), LIKELY), apart))
+    others = F.transform(F.filter(candidates, lambda word: ~overlaps(word)), lambda word: F.struct(
         F.lit(None).cast("int").alias("kind"), word["start"].alias("start"), (word["start"] + F.length(word["value"])).alias("end")))
     others = F.when(F.col("_text").rlike("[0-9@]"), others.cast(Span)).otherwise(F.array().cast(Span))
     rows = documents.select("_key", "_text", F.explode(F.concat("_base", others)).alias("span"))

@@ -76,6 +76,13 @@ def test_context_discovers_unseen_identifiers(spark):
     assert [(s.kind, s.start, s.end) for s in found[99]] == [(0, 25, 40)]
 
 
+def test_context_discovers_numbers_written_in_groups(spark):
+    # Made up: numbers that belong to nobody; the last ones have no international prefix.
+    rows = [(i, f"please call me +49 30 5550{i:03} today") for i in range(20)] + [(99, "please call me (030) 123 4567, or call me 030 - 123.45. Thanks")]
+    found = {row.doc_id: row.spans for row in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [rows[-1][1][s.start:s.end] for s in found[99]] == ["(030) 123 4567", "030 - 123.45"]
+
+
 def test_lines_match_brute_force(spark, nothing):
     lines = ["a line of text", "a line of test", "a lin of text", "other", "others", "a line of text", "xother", "ab", "ba", "aab", "abb",
              "Page 1", "Page 12", "Page 123", "Page 13", "alone"]
