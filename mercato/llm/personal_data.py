@@ -2,8 +2,8 @@
 
 Emails, IP addresses, payment cards and phone numbers are found by their form. They are the seeds of a graph of
 identifiers and the words before them. A context is trusted as far as the identifiers in it are; a word with a
-digit or an at sign is trusted as far as its contexts are. After a few rounds, words that earn enough trust are
-personal data too. Everything runs on built-in functions.
+digit or an at sign is trusted as far as all its contexts are. After a few rounds, such words are personal data
+where they stand in a trusted context, and only there. Everything runs on built-in functions.
 """
 
 from __future__ import annotations
@@ -116,25 +116,28 @@ def mentions(documents: DataFrame) -> DataFrame:
         F.lower(F.regexp_extract(before, r"(?<![^\s])([^\s]++\s++[^\s]++)\s*+$", 1)).alias("context"))
 
 
-def discovered(found: DataFrame) -> DataFrame:
-    """value and kind of the words that earn trust from their contexts.
+def trusted_contexts(found: DataFrame) -> DataFrame:
+    """context and kind of the contexts whose values are personal data.
 
     Links of the graph are counted once per value and context. A context's trust in a kind is the mean trust of
-    the values in it, given MIN_SEEDS different ones that are trusted; a value's is that of its best context.
+    the values in it, given MIN_SEEDS different ones that are trusted; below MIN_TRUST it counts as zero. A
+    value's is the mean over all its contexts, so that a common number does not earn it from a single one.
     """
     links = found.where("context != ''").groupBy("context", "value").agg(F.max("kind").alias("kind"))
-    trusted = found.where("kind is not null").groupBy("value", "kind").agg(F.lit(1.0).alias("trust"))
+    seeds = found.where("kind is not null").groupBy("value", "kind").agg(F.lit(1.0).alias("trust"))
     sizes = links.groupBy("context").agg(F.count("*").alias("values"))
-    words = None
-    for _ in range(ROUNDS):
+    places = links.where("kind is null").groupBy("value").agg(F.count("*").alias("contexts"))
+    trusted = seeds
+    for last in [False] * (ROUNDS - 1) + [True]:
         contexts = links.select("context", "value").join(trusted, "value").groupBy("context", "kind").agg(
             F.sum("trust").alias("trust"), F.count("*").alias("seeds")).where(F.col("seeds") >= MIN_SEEDS)
         contexts = contexts.join(sizes, "context").select("context", "kind", (F.col("trust") / F.col("values")).alias("trust"))
         contexts = contexts.where(F.col("trust") >= MIN_TRUST)
-        words = links.where("kind is null").select("context", "value").join(contexts, "context")
-        words = words.groupBy("value").agg(F.max_by("kind", F.struct("trust", -F.col("kind"))).alias("kind"), F.max("trust").alias("trust"))
-        trusted = found.where("kind is not null").groupBy("value", "kind").agg(F.lit(1.0).alias("trust")).unionByName(words)
-    return words.select("value", "kind")
+        if not last:
+            words = links.where("kind is null").select("context", "value").join(contexts, "context")
+            words = words.groupBy("value", "kind").agg(F.sum("trust").alias("trust")).join(places, "value")
+            trusted = seeds.unionByName(words.select("value", "kind", (F.col("trust") / F.col("contexts")).alias("trust")))
+    return contexts.groupBy("context").agg(F.max_by("kind", F.struct("trust", -F.col("kind"))).alias("kind"))
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
@@ -147,7 +150,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     checkpoint_root(documents.sparkSession)
     spotted = with_spans(documents)
     found = mentions(spotted).checkpoint()
-    more = found.where("kind is null").drop("kind").join(discovered(found), "value")
+    more = found.where("kind is null").drop("kind").join(trusted_contexts(found), "context")
     more = more.groupBy("_key").agg(F.collect_set(F.struct("kind", "start", "end")).cast(Span).alias("_more"))
     spans = F.array_sort(F.concat("_base", F.coalesce("_more", F.array().cast(Span))))
     joined = spotted.join(more, "_key", "left").withColumns({"base": F.col("_base"), "spans": spans})

@@ -83,6 +83,13 @@ def test_context_discovers_numbers_written_in_groups(spark):
     assert [rows[-1][1][s.start:s.end] for s in found[99]] == ["(030) 123 4567", "030 - 123.45"]
 
 
+def test_common_numbers_stay_outside_trusted_contexts(spark):
+    # Made up: numbers that belong to nobody.
+    rows = [(i, f"please call me +49 30 5550{i:03} today") for i in range(20)] + [(98, "please call me 2024 times"), (99, "it was in 2024 that we met")]
+    found = {row.doc_id: row.spans for row in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [(s.start, s.end) for s in found[98]] == [(15, 19)] and not found[99]
+
+
 def test_lines_match_brute_force(spark, nothing):
     lines = ["a line of text", "a line of test", "a lin of text", "other", "others", "a line of text", "xother", "ab", "ba", "aab", "abb",
              "Page 1", "Page 12", "Page 123", "Page 13", "alone"]
