@@ -23,8 +23,6 @@ WINDOW = 2048
 END_OF_DOCUMENT = 1
 #: Tokens whose documents share one index.
 SHARD_TOKENS = 1_500_000
-#: A seed is searched by its rarest tokens.
-QUERY_TOKENS = 32
 CACHED_WORDS = 1_500_000
 #: A character that is a token of its own when it stands alone.
 MARK = "\x01"
@@ -96,15 +94,11 @@ class InvertedIndex:
 
     def neighbours(self, ids: np.ndarray) -> np.ndarray:
         """All documents of the shard, the most similar to `ids` first; ties in reading order."""
-        tokens = np.unique(ids)
-        tokens = tokens[(tokens < len(self.found_in))]
-        tokens = tokens[self.found_in[tokens] > 1]
-        if len(tokens) > QUERY_TOKENS:
-            tokens = tokens[np.argpartition(-self.rarity[tokens], QUERY_TOKENS)[:QUERY_TOKENS]]
-        counts = self.found_in[tokens]
-        steps = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        at = np.repeat(self.first[tokens], counts) + steps
-        return np.argsort(-np.bincount(self.document[at], self.weight[at], minlength=self.size), kind="stable")
+        tokens = np.unique(ids).astype(np.int64)
+        tokens = tokens[tokens < len(self.found_in)]
+        spans = [slice(0, 0), *map(slice, self.first[tokens].tolist(), self.first[tokens + 1].tolist())]
+        found, weights = (np.concatenate([column[span] for span in spans]) for column in (self.document, self.weight))
+        return np.argsort(-np.bincount(found, weights, minlength=self.size), kind="stable")
 
 
 @dataclass

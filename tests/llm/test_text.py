@@ -163,6 +163,13 @@ def test_byte_pairs_equal_tiktoken(documents, nothing):
     assert byte_pairs.encode_documents(nothing, path).count() == 0
 
 
+def test_every_shared_token_counts_for_neighbours():
+    rare, common = np.arange(100, 140, dtype=np.uint32), np.arange(200, 260, dtype=np.uint32)
+    documents = [np.concatenate([rare, common]), *[np.array([token, 1, 2, 3], np.uint32) for token in rare], common, common]
+    ranked = packing.InvertedIndex(documents).neighbours(documents[0])
+    assert ranked[:3].tolist() == [0, 41, 42] and len(ranked) == 43
+
+
 @pytest.mark.skipif(not TOKENIZERS, reason="needs the public vocabulary files")
 def test_packing_places_every_id_once(documents, nothing):
     path = f"{TOKENIZERS}/word_bpe_49k.json"
