@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import byte_pairs, chat, exact_dedup, line_dedup, neighbours, packing, personal_data, quality, simhash, toxicity
+from mercato.llm import byte_pairs, chat, exact_dedup, line_dedup, neighbours, packing, personal_data, quality, repeated_passages, simhash, token_alignment, toxicity, whitening
 from mercato.llm.labelled import fold
 
 
@@ -84,3 +84,31 @@ def documents_with_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the documents, and the line that stays of all that equal or nearly equal it."""
     return line_dedup.near_lines(table(spark, folder, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 200 bytes or more that occur elsewhere: numbers of bytes and cuts, and a digest of the rest."""
+    found = repeated_passages.without_repeats(table(spark, folder, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, cut: total + cut["end"] - cut["start"])
+    return found.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 16 whitened components of every usable embedding, one row each, with the distance from the mean."""
+    found = whitening.whiten(table(spark, folder, "embeddings"))
+    squares = F.zip_with("grid", F.lit(found.sums), lambda value, total: (value * found.count - total) * (value * found.count - total))
+    deviation = F.aggregate(squares, F.lit(0).cast("long"), lambda total, square: total + square)
+    rows = found.rows.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(found.count).cast("long").alias("n"), "deviation", "whitened",
+        F.get(F.lit(found.explained), "place").alias("explained"), F.lit(found.identity_error).alias("identity_error"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document, and how common its links are in the corpus."""
+    vocabularies = os.environ["TOKENIZER_DIR"]
+    aligned = token_alignment.align_documents(
+        table(spark, folder, "documents"), f"{vocabularies}/byte_bpe_50k.json", f"{vocabularies}/piece_bpe_32k.model")
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return token_alignment.weigh_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
