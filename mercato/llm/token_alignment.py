@@ -11,6 +11,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +25,12 @@ from tokenizers import Tokenizer
 from mercato.session import new_run_dir
 
 #: Characters aligned at a time, and characters of texts whose links are weighed together.
-SLICE, BLOCK = 1_000_000, 30_000_000
-CACHED_WORDS = 1_000_000
+SLICE, BLOCK = 3_000_000, 30_000_000
+#: Words and links that a worker remembers.
+CACHED_WORDS, CACHED_LINKS = 800_000, 10_000_000
 #: Neither tokenizer joins characters across a space that follows a character other than white space.
 WORD_END = re.compile(r"(?<=\S) (?=.)", re.DOTALL)
+SPACES_BEFORE_SPACE = [f"{chr(code)} " for code in range(0x3001) if chr(code).isspace()]
 #: Ids of the second tokenizer are below this.
 SECOND = 1 << 17
 
@@ -39,69 +42,28 @@ def characters_of_bytes() -> dict[str, int]:
     return {chr(byte): byte for byte in own} | {chr(256 + n): byte for n, byte in enumerate(others)}
 
 
-class PairedTokenizers:
-    """Ids of texts by a byte-level and a piece tokenizer, looked up word by word. The memory of words is bounded."""
+def words_of(text: str) -> list[str]:
+    """Parts of a text that can be encoded on their own, with the space before each."""
+    plain = text[0] != " " != text[-1] and not any(pair in text for pair in SPACES_BEFORE_SPACE)
+    return text.split(" ") if plain else WORD_END.split(text)
 
-    def __init__(self, byte_level: str, pieces: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.first = Tokenizer.from_file(byte_level)
-        self.first.encode_special_tokens = True
-        self.second = sentencepiece.SentencePieceProcessor(model_file=pieces)
-        value = characters_of_bytes()
-        names = [self.first.id_to_token(i) or "" for i in range(self.first.get_vocab_size())]
-        self.first_bytes = [bytes(value[c] for c in name) if all(c in value for c in name) else name.encode() for name in names]
-        places = range(self.second.get_piece_size())
-        self.second_bytes = [
-            bytes([int(self.second.id_to_piece(i)[3:5], 16)]) if self.second.is_byte(i) else self.second.id_to_piece(i).replace("▁", " ").encode()
-            for i in places]
-        self.first_sizes = np.array([len(name) for name in self.first_bytes])
-        self.second_sizes = np.array([len(name) for name in self.second_bytes])
-        self.known: dict[str, tuple[bytes, bytes] | None] = {}
 
-    def learn(self, words: list[str]) -> None:
-        """Remember the ids of new words, or None where the tokens do not spell the word."""
-        firsts = self.first.encode_batch_fast([f" {word}" for word in words], add_special_tokens=False)
-        for word, first, second in zip(words, firsts, self.second.encode(words, num_threads=1), strict=True):
-            spelled = f" {word}".encode()
-            right = b"".join([self.first_bytes[i] for i in first.ids]) == spelled == b"".join([self.second_bytes[i] for i in second])
-            self.known[word] = (np.array(first.ids, "<u4").tobytes(), np.array(second, "<u4").tobytes()) if right else None
-
-    def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Ids of each text by both tokenizers. None if the text is empty or cannot be spelled by both."""
-        split = [WORD_END.split(text) if text else [] for text in texts]
-        new = set().union(*split).difference(self.known)
-        if len(new) + len(self.known) > CACHED_WORDS:
-            self.known = {}
-            new = set().union(*split)
-        new = list(new)
-        for at in range(0, len(new), 5000):
-            self.learn(new[at : at + 5000])
-        for words in split:
-            pairs = list(map(self.known.__getitem__, words))
-            first, second = zip(*pairs, strict=True) if pairs and None not in pairs else ((), ())
-            yield np.frombuffer(b"".join(first), "<u4"), np.frombuffer(b"".join(second), "<u4")
-
-
-@cache
-def paired_tokenizers(byte_level: str, pieces: str) -> PairedTokenizers:
-    """One pair for each Python worker, so that its tasks share the words."""
-    return PairedTokenizers(byte_level, pieces)
-
-
-def group_ends(first: list[int], second: list[int]) -> tuple[bytearray, bytearray]:
+def group_ends(first_ends: np.ndarray, second_ends: np.ndarray) -> tuple[bytearray, bytearray]:
     """For each token of two sequences, given as the offsets where tokens end, 1 if it is the last of its group."""
+    first, second = first_ends.tolist(), second_ends.tolist()
+    first_data, second_data = (ends.astype(np.int64).tobytes() for ends in (first_ends, second_ends))  # quick to compare
     last_first, last_second = bytearray(b"\1") * len(first), bytearray(b"\1") * len(second)
     i = j = 0
-    while i < len(first):
-        reach = 1
-        while i < len(first) and first[i : i + reach] == second[j : j + reach]:
+    while True:
+        reach = 8
+        while i < len(first) and first_data[8 * i : 8 * (i + reach)] == second_data[8 * j : 8 * (j + reach)]:
             i, j, reach = i + reach, j + reach, reach * 2
-        while reach > 1 and i < len(first):
-            reach //= 2
-            if first[i : i + reach] == second[j : j + reach]:
-                i, j = i + reach, j + reach
         if i >= len(first):
             break
+        while reach > 1:
+            reach //= 2
+            if first_data[8 * i : 8 * (i + reach)] == second_data[8 * j : 8 * (j + reach)]:
+                i, j = i + reach, j + reach
         while first[i] != second[j]:
             if first[i] < second[j]:
                 last_first[i] = 0
@@ -113,44 +75,118 @@ def group_ends(first: list[int], second: list[int]) -> tuple[bytearray, bytearra
     return last_first, last_second
 
 
-class Slice:
-    """The aligned tokens of a few texts, one after the other."""
-
-    def __init__(self, tokenizers: PairedTokenizers, texts: list[str]) -> None:
-        ids = list(tokenizers.encode(texts))
-        self.counts = np.array([[len(first), len(second)] for first, second in ids], np.int64).reshape(-1, 2)
-        ends = [group_ends(np.cumsum(tokenizers.first_sizes[a]).tolist(), np.cumsum(tokenizers.second_sizes[b]).tolist()) for a, b in ids]
-        self.ids = [np.concatenate([np.empty(0, "<u4"), *(one[side] for one in ids)]).astype(np.int64) for side in (0, 1)]
-        self.last = [np.frombuffer(b"".join([one[side] for one in ends]), np.bool_) for side in (0, 1)]
-        #: Group of each token, and tokens of each group.
-        self.group = [np.cumsum(last) - last for last in self.last]
-        self.sizes = [np.bincount(group, minlength=int(self.last[0].sum())) for group in self.group]
-        self.text_of_group = np.repeat(np.arange(len(texts)), self.counts[:, 0])[self.last[0]]
-
-    def per_text(self, values: np.ndarray) -> np.ndarray:
-        return np.bincount(self.text_of_group, values, len(self.counts)).astype(np.int64)
-
-    def written(self, names: list[str]) -> list[str]:
-        """Groups of each text as `a1,a2|b1;a3|b2,b3`. `names` holds each id with a comma, then with a bar, then with a semicolon."""
-        third = len(names) // 3
-        starts = [np.cumsum(sizes) - sizes for sizes in self.sizes]
-        order = np.empty(sum(map(len, self.ids)), np.int64)
-        order[np.arange(len(self.ids[0])) + starts[1][self.group[0]]] = self.ids[0] + third * self.last[0]
-        order[np.arange(len(self.ids[1])) + (starts[0] + self.sizes[0])[self.group[1]]] = self.ids[1] + 2 * third * self.last[1]
-        parts = list(map(names.__getitem__, order.tolist()))
-        ends = np.cumsum(self.counts.sum(axis=1)).tolist()
-        return ["".join(parts[a:b])[:-1] for a, b in zip([0, *ends], ends, strict=False)]
-
-    def links(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct linked id pairs of each text (id of the first times SECOND plus id of the second), how often each occurs, and where texts end."""
-        repeats = self.sizes[1][self.group[0]]
-        first = np.repeat(np.arange(len(repeats)), repeats)
-        within = np.arange(len(first)) - np.repeat(np.cumsum(repeats) - repeats, repeats)
-        group = self.group[0][first]
-        second = (np.cumsum(self.sizes[1]) - self.sizes[1])[group] + within
+class AlignedWords:
+    """Aligned tokens of words, each with the space before it. Both tokenizers end a token at every end of a word,
+    so the groups of a text are those of its words in order. New words are aligned together, as one long text."""
+
+    def __init__(self, byte_level: str, pieces: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.first = Tokenizer.from_file(byte_level)
+        self.first.encode_special_tokens = True
+        self.second = sentencepiece.SentencePieceProcessor(model_file=pieces)
+        value = characters_of_bytes()
+        names = [self.first.id_to_token(i) or "" for i in range(self.first.get_vocab_size())]
+        self.first_bytes = [bytes(value[c] for c in name) if all(c in value for c in name) else name.encode() for name in names]
+        self.second_bytes = [
+            bytes([int(self.second.id_to_piece(i)[3:5], 16)]) if self.second.is_byte(i) else self.second.id_to_piece(i).replace("▁", " ").encode()
+            for i in range(self.second.get_piece_size())]
+        self.first_sizes = np.array([len(name) for name in self.first_bytes])
+        self.second_sizes = np.array([len(name) for name in self.second_bytes])
+        ids = range(max(len(self.first_bytes), len(self.second_bytes)))
+        #: Each id with a comma, with a bar and with a semicolon after it.
+        self.names = np.array([[f"{i}{mark}".encode() for i in ids] for mark in ",|;"])
+        self.forget()
+
+    def forget(self) -> None:
+        self.place: dict[str, int] = {}
+        #: Groups of each word as text, each with a semicolon after it; None where the tokens do not spell the word.
+        self.groups: list[str | None] = []
+        #: Numbers of tokens by each tokenizer, of groups and of links of each word.
+        self.counts = np.empty((0, 4), np.int64)
+        #: Linked id pairs of all words, as the first id times SECOND plus the second id.
+        self.pairs = np.empty(0, np.int64)
+
+    def learn(self, words: list[str]) -> None:
+        """Align new words. Words that end in white space, as a text can, would join the next one, so they stand alone."""
+        joined = [word for word in words if word and not word[-1].isspace()]
+        found = [self.align(joined), *(self.align([word]) for word in words if not word or word[-1].isspace())]
+        for part in found:
+            for aligned in part:
+                self.counts = np.concatenate([self.counts, aligned[2]])
+                self.pairs = np.concatenate([self.pairs, aligned[3]])
+                self.place.update(zip(aligned[0], range(len(self.groups), len(self.groups) + len(aligned[0])), strict=True))
+                self.groups += aligned[1]
+
+    def align(self, words: list[str]) -> Iterator[tuple[list[str], list[str | None], np.ndarray, np.ndarray]]:
+        """Words, their groups as text, their counts and their linked pairs."""
+        if not words:
+            return
+        text = " ".join(words)
+        first = self.first.encode_batch_fast([f" {text}"], add_special_tokens=False)[0].ids
+        second = self.second.encode(text)
+        spelled = f" {text}".encode()
+        if b"".join([self.first_bytes[i] for i in first]) != spelled or b"".join([self.second_bytes[i] for i in second]) != spelled:
+            if len(words) == 1:
+                yield words, [None], np.zeros((1, 4), np.int64), np.empty(0, np.int64)
+            else:
+                yield from self.align(words[: len(words) // 2])
+                yield from self.align(words[len(words) // 2 :])
+            return
+        ids = np.array(first), np.array(second)
+        ends = np.cumsum(self.first_sizes[ids[0]]), np.cumsum(self.second_sizes[ids[1]])
+        last = [np.frombuffer(side, np.bool_) for side in group_ends(*ends)]
+        sizes = np.stack([np.diff(np.flatnonzero(side), prepend=-1) for side in last])
+        starts = np.cumsum(sizes, axis=1) - sizes
+
+        repeats = np.repeat(sizes[1], sizes[0])  # of each token of the first side: one for each link
+        token = np.repeat(np.arange(len(first)), repeats)
+        group = np.repeat(np.arange(sizes.shape[1]), sizes[0])[token]
+        partner = starts[1][group] + np.arange(len(token)) - np.repeat(np.cumsum(repeats) - repeats, repeats)
+        pairs = ids[0][token] * SECOND + ids[1][partner]
+
+        word_ends = np.cumsum([len(word.encode()) + 1 for word in words])
+        groups_to = np.searchsorted(ends[0][last[0]], word_ends, "right")
+        totals = np.stack([sizes[0], sizes[1], np.ones_like(sizes[0]), sizes[0] * sizes[1]], axis=1)
+        counts = np.diff(np.concatenate([np.zeros((1, 4), np.int64), np.cumsum(totals, axis=0)])[np.append(0, groups_to)], axis=0)
+        names = np.empty(len(first) + len(second), self.names.dtype)
+        group = [np.repeat(np.arange(sizes.shape[1]), side) for side in sizes]
+        names[np.arange(len(first)) + starts[1][group[0]]] = self.names[last[0].astype(np.int64), ids[0]]
+        names[np.arange(len(second)) + np.cumsum(sizes[0])[group[1]]] = self.names[2 * last[1], ids[1]]
+        written = names.tobytes().translate(None, b"\0").decode()
+        edges = np.append(0, np.cumsum(np.char.str_len(names)))[np.append(0, sizes.sum(axis=0).cumsum()[groups_to - 1])].tolist()
+        yield words, [written[a:b] for a, b in zip(edges, edges[1:], strict=False)], counts, pairs
+
+    def texts(self, texts: list[str | None]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray, np.ndarray]:
+        """Counts and groups of each text, its distinct linked pairs, how often each occurs, and where those of each text begin and end."""
+        split = [words_of(text) if text else [] for text in texts]
+        new = set().union(*split).difference(self.place)
+        if len(new) + len(self.place) > CACHED_WORDS or len(self.pairs) > CACHED_LINKS:
+            self.forget()
+            new = set().union(*split)
+        self.learn(list(new))
+        written, places = [], []
+        for words in split:
+            own = list(map(self.place.__getitem__, words))
+            groups = list(map(self.groups.__getitem__, own))
+            if None in groups:
+                own, groups = [], []
+            places.append(own)
+            written.append("".join(groups)[:-1])
+        text = np.repeat(np.arange(len(texts)), [len(own) for own in places])
+        word = np.fromiter(chain.from_iterable(places), np.int64, len(text))
+        counts = np.stack([np.bincount(text, self.counts[word, side], len(texts)) for side in range(4)], axis=1).astype(np.int64)
+        links = self.counts[word, 3]
+        starts = (np.cumsum(self.counts[:, 3]) - self.counts[:, 3])[word]
+        at = np.arange(links.sum()) + np.repeat(starts - np.cumsum(links) + links, links)
         width = SECOND * SECOND
-        keys, times = np.unique(self.text_of_group[group] * width + self.ids[0][first] * SECOND + self.ids[1][second], return_counts=True)
-        return keys % width, times, np.searchsorted(keys // width, np.arange(len(self.counts) + 1))
+        keys, times = np.unique(np.repeat(text, links) * width + self.pairs[at], return_counts=True)
+        return counts, written, keys % width, times, np.searchsorted(keys // width, np.arange(len(texts) + 1))
+
+
+@cache
+def aligned_words(byte_level: str, pieces: str) -> AlignedWords:
+    """One table of words for each Python worker, which its tasks share."""
+    return AlignedWords(byte_level, pieces)
 
 
 def align_documents(documents: DataFrame, byte_level: str, pieces: str) -> DataFrame:
@@ -163,8 +199,7 @@ def align_documents(documents: DataFrame, byte_level: str, pieces: str) -> DataF
     """
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizers = paired_tokenizers(byte_level, pieces)
-        names = [f"{i}{mark}" for mark in ",|;" for i in range(max(len(tokenizers.first_bytes), len(tokenizers.second_bytes)))]
+        words = aligned_words(byte_level, pieces)
         block, seen = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
             lengths = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False))
@@ -173,16 +208,14 @@ def align_documents(documents: DataFrame, byte_level: str, pieces: str) -> DataF
                 part = batch.slice(start, min(end, len(batch)) - start)
                 if not len(part):
                     continue
-                found = Slice(tokenizers, part["text"].to_pylist())
-                pairs, times, ends = found.links()
+                counts, written, pairs, times, ends = words.texts(part["text"].to_pylist())
                 seen += int(lengths[start + len(part) - 1] - (lengths[start - 1] if start else 0))
                 if seen > BLOCK:
                     block, seen = block + 1, 0
                 ends = pa.array(ends.astype(np.int32))
-                ones = np.ones(len(found.text_of_group))
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], *map(pa.array, (found.counts[:, 0], found.counts[:, 1], found.per_text(ones), found.per_text(found.sizes[0] * found.sizes[1]))),
-                     pa.array(found.written(names)), pa.ListArray.from_arrays(ends, pa.array(pairs)), pa.ListArray.from_arrays(ends, pa.array(times.astype(np.int32))),
+                    [part["doc_id"], *map(pa.array, counts.T), pa.array(written), pa.ListArray.from_arrays(ends, pa.array(pairs)),
+                     pa.ListArray.from_arrays(ends, pa.array(times.astype(np.int32))),
                      pa.array(np.full(len(part), block))],
                     ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times", "block"])
 
