@@ -25,9 +25,9 @@ from tokenizers import Tokenizer
 from mercato.session import new_run_dir
 
 #: Characters aligned at a time, and characters of texts whose links are weighed together.
-SLICE, BLOCK = 3_000_000, 30_000_000
+SLICE, BLOCK = 2_000_000, 30_000_000
 #: Words and links that a worker remembers.
-CACHED_WORDS, CACHED_LINKS = 800_000, 10_000_000
+CACHED_WORDS, CACHED_LINKS = 400_000, 5_000_000
 #: Neither tokenizer joins characters across a space that follows a character other than white space.
 WORD_END = re.compile(r"(?<=\S) (?=.)", re.DOTALL)
 SPACES_BEFORE_SPACE = [f"{chr(code)} " for code in range(0x3001) if chr(code).isspace()]
