@@ -30,7 +30,7 @@ from mercato.plans import exports, reports, tiles, views
 from mercato.plans.backfill import expense_columns
 from mercato.plans.load import feed_root, final_rows, load_final
 from mercato.plans.refresh import refresh_all
-from mercato.plans.sync import make_sync, parse_changes, start_sync
+from mercato.plans.sync import SyncedTable, parse_changes, start_sync
 from mercato.session import new_run_dir, run_to_end
 from mercato.sources.files import infer_json_schema
 from mercato.sources.paths import is_dir
@@ -183,7 +183,6 @@ def run_backfill(spark: SparkSession, folder: str, feed: str, root: str | None =
 
 
 # Change epochs between two written versions of a synced final table.
-MATERIALIZE_EVERY = 10
 
 
 def run_sync(spark: SparkSession, folder: str, feed: str, root: str | None = None) -> DataFrame:
@@ -192,8 +191,8 @@ def run_sync(spark: SparkSession, folder: str, feed: str, root: str | None = Non
     A later run on the same ``root`` applies only the changes that came since.
     """
     root = (root or new_run_dir(spark, f"{feed}_sync")).rstrip("/")
-    sync = make_sync(spark, feed, feed_root(root, feed), materialize_every=MATERIALIZE_EVERY)
-    sync.load_base(read_raw(spark, folder, feed), materialize=False)
+    sync = SyncedTable(spark, feed, feed_root(root, feed))
+    sync.load_base(read_raw(spark, folder, feed))
     run_to_end(start_sync(stream_table(spark, folder, CHANGE_LOG), sync, f"{root}/_checkpoints/{feed}_sync"))
     return sync.read()
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.plans.backfill import backfill
-from mercato.plans.sync import LEDGER_FEEDS, MERGE_FEEDS, make_sync
+from mercato.plans.sync import SyncedTable
 from mercato.sources.files import load_feed
 from mercato.sources.paths import is_dir
 from mercato.sources.sinks import VersionedTable, replace_snapshot
@@ -21,16 +21,16 @@ def feed_root(root: str, feed: str) -> str:
     return f"{root.rstrip('/')}/it/devices_final" if feed == "devices" else f"{root.rstrip('/')}/feeds/{feed}"
 
 
-def load_final(spark: SparkSession, raw: DataFrame, feed: str, root: str) -> DataFrame:
-    """Load the raw rows of a feed into its final table (and dedup ledger) under ``root``.
+def load_final(spark: SparkSession, raw: DataFrame, feed: str, root: str, source: str = "load") -> DataFrame:
+    """Load the raw rows of a feed into its final table (and its history) under ``root``.
 
-    The device inventory is replaced by every load. Any other feed is loaded
-    once and then kept by its changes, so a second load leaves it as it is.
+    The device inventory is replaced by every load. Any other feed loads each
+    ``source`` once and is then kept by its changes, so a second load leaves it as it is.
     """
     if feed == "devices":
         return replace_snapshot(spark, backfill(raw, feed), feed_root(root, feed))[1]
-    sync = make_sync(spark, feed, feed_root(root, feed))
-    sync.load_base(raw)
+    sync = SyncedTable(spark, feed, feed_root(root, feed))
+    sync.load_base(raw, source)
     return sync.read()
 
 
@@ -49,5 +49,5 @@ def final_rows(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     if is_dir(spark, feed_root(folder, feed)):
         if feed == "devices":
             return VersionedTable(spark, feed_root(folder, feed)).read()
-        return make_sync(spark, feed, feed_root(folder, feed)).read()
+        return SyncedTable(spark, feed, feed_root(folder, feed)).read()
     return backfill(read_raw(spark, folder, feed), feed)

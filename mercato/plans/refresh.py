@@ -22,16 +22,13 @@ from pyspark.sql import types as T
 from mercato.feeds import CHANGE_LOG, LANDED_EVENT_FILES
 from mercato.plans import exports, tiles, views
 from mercato.plans.backfill import FINAL_COLUMNS, backfill
-from mercato.plans.sync import LEDGER_FEEDS, MERGE_FEEDS, make_sync, start_sync
+from mercato.plans.sync import LEDGER_FEEDS, MERGE_FEEDS, SyncedTable, start_sync
 from mercato.session import new_run_dir, run_to_end
-from mercato.sources.catalog import FINAL_TABLES, create_departments, register_view
+from mercato.sources.catalog import FINAL_TABLES, create_departments, define_view, masked_sql, register_view
 from mercato.sources.sinks import VersionedTable, replace_snapshot
 from mercato.sources.tables import read_raw, stream_table
 from mercato.streaming.device_events import start_forward, start_ingest
 
-# Final tables with protected columns; the catalog shows them as a reader without a role sees them.
-MASKED = {"employees": views.masked_employees, "campaigns": views.masked_campaigns, "stores": views.masked_stores}
-
 SUMMARY_SCHEMA = T.StructType([
     T.StructField("step", T.IntegerType(), False), T.StructField("name", T.StringType(), False),
     T.StructField("path", T.StringType(), False), T.StructField("rows", T.LongType(), False)])
@@ -54,7 +51,7 @@ def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
 
     finals: dict[str, DataFrame] = {}
     for feed in MERGE_FEEDS + LEDGER_FEEDS:
-        sync = make_sync(spark, feed, f"{run}/feeds/{feed}")
+        sync = SyncedTable(spark, feed, f"{run}/feeds/{feed}")
         sync.load_base(read_raw(spark, folder, feed))
         run_to_end(start_sync(stream_table(spark, folder, CHANGE_LOG), sync,
                               f"{run}/_checkpoints/{feed}_sync"))
@@ -92,11 +89,8 @@ def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
     register_view(spark, *FINAL_TABLES["devices"], devices.latest_path())
     register_view(spark, *FINAL_TABLES["device_events"], f"{run}/it/events_processed")
     for feed in MERGE_FEEDS + LEDGER_FEEDS:
-        table = VersionedTable(spark, f"{run}/feeds/{feed}/final")
-        if feed in MASKED:
-            table = VersionedTable(spark, f"{run}/catalog/masked/{feed}")
-            table.write(MASKED[feed](finals[feed], None), 0)
-        register_view(spark, *FINAL_TABLES[feed], table.latest_path(), FINAL_COLUMNS[feed])
+        query = SyncedTable(spark, feed, f"{run}/feeds/{feed}").final.current_sql(FINAL_COLUMNS[feed])
+        define_view(spark, *FINAL_TABLES[feed], masked_sql(query, FINAL_COLUMNS[feed]))
     for name, recipient in (("sales_marketing_store_joined", "subsidiary_a"), ("store_performance_view", "subsidiary_b")):
         register_view(spark, "shared", name, VersionedTable(spark, f"{run}/exports/{recipient}").latest_path())
 
@@ -104,6 +98,8 @@ def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
     for step, name, path in written:
         if name.startswith("events_"):
             count = spark.read.parquet(path).count()
+        elif step == 3:
+            count = finals[name.removesuffix("_final")].count()
         else:
             count = VersionedTable(spark, path).read().count()
         rows.append((step, name, path, count))

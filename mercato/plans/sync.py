@@ -4,21 +4,16 @@ Changes arrive as rows of a change log (``batch_id``, ``action``,
 ``is_update`` and the raw row as JSON). They are read as a file stream and
 applied one micro-batch at a time through ``foreachBatch``:
 
-- Ledger feeds (reviews, attendance, employees, campaigns, stores, sales):
-  each micro-batch appends its signed entries to the dedup ledger, removes the
-  final rows it touches and adds back the live rows for them, recomputed from
-  the whole ledger history of exactly those rows.
-- Merge feeds (expenses, revenue): per key, the greatest batch decides. Each
-  micro-batch appends its change rows, then rebuilds the touched keys from
-  their whole change history, so a batch delivered again later, or out of
-  order, has no further effect.
-
-Every micro-batch appends its entries to the folder of its epoch; the final
-table is written as a new version every few epochs and read in between by
-merging the latest version with the changes logged after it (merge on read),
-so a micro-batch costs work in proportion to its changes, not to the table.
-Writes are skipped when a complete copy exists and a state is always built
-from the versions before it, so a replayed or restarted epoch changes nothing.
+- Ledger feeds (reviews, attendance, employees, campaigns, stores, sales): a
+  raw row is in the final table while its signed entries sum above zero.
+- Merge feeds (expenses, revenue): per key, the greatest batch decides, so a
+  batch delivered again later, or out of order, has no further effect.
+
+Raw rows and changes are kept as a history, dealt into buckets by a hash of
+the row or key, and so is the final table. A micro-batch appends its entries
+to the history and recomputes the final rows of the touched buckets from it;
+all other buckets stay as they are. Every step is written once per source, so
+a replayed or restarted epoch changes nothing.
 """
 
 from __future__ import annotations
@@ -34,13 +29,10 @@ from mercato.operators.ledger import base_entries, change_entries, ledger_schema
 from mercato.operators.merge import delete_using, latest_batch_winners
 from mercato.plans.backfill import FINALIZE, expense_columns
 from mercato.session import query_name
-from mercato.sources.sinks import EpochLog, VersionedTable
+from mercato.sources.buckets import BUCKETS, BucketedTable
 
 LEDGER_FEEDS = ("reviews", "attendance", "employees", "campaigns", "stores", "store_sales")
 MERGE_FEEDS = ("expenses", "revenue")
-# Rows a change touches in the final table: reviews are replaced per employee,
-# every other ledger feed per distinct raw row.
-TOUCH_KEYS = {"reviews": ("employee_id",)}
 # How often each feed's sync runs when started with a processing-time trigger.
 SYNC_INTERVALS = {"expenses": "5 minutes", "revenue": "5 minutes"}
 DEFAULT_SYNC_INTERVAL = "1 minute"
@@ -55,122 +47,65 @@ def parse_changes(change_log: DataFrame, feed: Feed) -> DataFrame:
     return parsed.select(*CHANGE_META, *[F.col(f"_row.{n}").alias(n) for n in feed.names])
 
 
-def _public(df: DataFrame) -> DataFrame:
-    return df.drop("row_hash")
+class SyncedTable:
+    """A final table and the history of raw rows and changes that it follows from, both under ``root``."""
 
-
-class _SyncedTable:
-    """Shared bookkeeping: a change log of epochs and versions of the final table.
-
-    Epoch ``e`` of the change stream is stored as number ``e + 1``; the initial
-    load is number 0. Final version ``n`` holds the table after every change
-    numbered up to ``n``. Versions are written every ``materialize_every``
-    numbers; between them the current table is the latest version merged with
-    the changes logged after it (merge on read), so a micro-batch only appends
-    its changes. The change log is folded into one folder every
-    ``compact_every`` numbers.
-    """
-
-    key: list[str]
-
-    def __init__(self, log: EpochLog, final: VersionedTable, materialize_every: int,
-                 compact_every: int):
-        self.log = log
-        self.final = final
-        self.materialize_every = max(1, materialize_every)
-        self.compact_every = max(1, compact_every)
-
-    def _fresh(self, history: DataFrame) -> DataFrame:
-        raise NotImplementedError
-
-    def _reduce_log(self, rows: DataFrame) -> DataFrame:
-        return rows
-
-    def _from_log(self, upto: DataFrame) -> DataFrame:
-        raise ValueError("no version of the final table yet: run load_base first")
-
-    def state(self, number: int | None = None) -> DataFrame:
-        """The final table after every change numbered up to ``number`` (default: all)."""
-        if number is None:
-            number = self.log.latest_number() or 0
-        base = self.final.latest_version(below=number + 1)
-        if base is None:
-            return self._from_log(self.log.read().filter(F.col("_epoch") <= F.lit(number)))
-        previous = self.final.read(below=number + 1)
-        pending = self.log.numbers(lowest=0 if base is None else base + 1, highest=number)
-        if not pending:
-            return previous
-        upto = self.log.read().filter(F.col("_epoch") <= F.lit(number))
-        recent = upto.filter(F.col("_epoch") > F.lit(-1 if base is None else base))
-        touched = recent.select(*self.key).distinct()
-        fresh = self._fresh(upto.join(touched, self.key, "left_semi"))
-        return delete_using(previous, touched, self.key).unionByName(fresh)
-
-    def _after_append(self, number: int) -> None:
-        latest = self.final.latest_version()
-        if number - (0 if latest is None else latest) >= self.materialize_every:
-            self.final.write(self.state(number), number)
-        if number % self.compact_every == 0:
-            self.log.compact(number, self._reduce_log)
-
-
-class LedgerSync(_SyncedTable):
-    """Final table of a ledger feed, kept under ``root`` as ledger epochs and table versions."""
-
-    def __init__(self, spark: SparkSession, feed: str, root: str, materialize_every: int = 1,
-                 compact_every: int = 50):
+    def __init__(self, spark: SparkSession, feed: str, root: str, buckets: int = BUCKETS):
         self.spark = spark
         self.feed = FEEDS[feed]
         self.root = root.rstrip("/")
-        self.key = list(TOUCH_KEYS.get(feed, ("row_hash",)))
-        self.finalize = FINALIZE[feed]
-        super().__init__(EpochLog(spark, f"{self.root}/ledger", ledger_schema(self.feed)),
-                         VersionedTable(spark, f"{self.root}/final"), materialize_every, compact_every)
-        self.ledger = self.log
-
-    def _fresh(self, history: DataFrame) -> DataFrame:
-        return self.finalize(live_rows(history.drop("_epoch"), self.feed))
-
-    def _from_log(self, upto: DataFrame) -> DataFrame:
-        # The ledger holds the initial load as well, so every state can be derived from it.
-        return self._fresh(upto)
-
-    def _reduce_log(self, rows: DataFrame) -> DataFrame:
-        # Copies of the initial load are distinct entries; repeated change entries
-        # (replays, redelivered batches) keep their first epoch.
-        base = rows.filter(F.col("batch_id").isNull())
-        changes = (rows.filter(F.col("batch_id").isNotNull())
-                   .groupBy("batch_id", "action", "weight", "row_hash", *self.feed.names)
-                   .agg(F.min("_epoch").alias("_epoch")))
-        return base.unionByName(changes)
-
-    def load_base(self, raw: DataFrame, materialize: bool = True) -> None:
-        """Initial load: every raw row enters the ledger without a batch.
-
-        With ``materialize`` the final table is written as version 0 at once;
-        otherwise its first version is written at the first materialisation and
-        reads derive it from the ledger until then.
-        """
-        self.ledger.write(base_entries(raw, self.feed), 0)
-        if materialize and not self.final.has(0):
-            self.final.write(self.finalize(live_rows(self.ledger.read().drop("_epoch"), self.feed)), 0)
+        self.ledger = feed in LEDGER_FEEDS
+        if not self.ledger and feed not in MERGE_FEEDS:
+            raise ValueError(f"feed {feed!r} is not kept in step through changes")
+        self.key = "row_hash" if self.ledger else self.feed.key[0]
+        entries = ledger_schema(self.feed) if self.ledger else _change_schema(self.feed)
+        self.history = BucketedTable(spark, f"{self.root}/history", entries, buckets)
+        rows = self._final_rows(spark.createDataFrame([], entries))
+        self.final = BucketedTable(spark, f"{self.root}/final", rows.schema, buckets)
+        #: Change rows applied since this object was made, redelivered ones included.
+        self.applied = 0
+
+    def _final_rows(self, history: DataFrame) -> DataFrame:
+        """Final rows that follow from the whole history of their buckets."""
+        if self.ledger:
+            return FINALIZE[self.feed.name](live_rows(history, self.feed))
+        loaded = FINALIZE[self.feed.name](history.where(F.col("batch_id").isNull()).drop("batch_id", "action"))
+        changes = history.where(F.col("batch_id").isNotNull())
+        return delete_using(loaded, changes, [self.key]).unionByName(_RESOLVE[self.feed.name](changes))
+
+    def _follow(self, entries: DataFrame, source: str) -> None:
+        touched = self.history.written(source)
+        if touched is None:
+            touched = self.history.write(entries.withColumn("bucket", self.history.bucket_of(self.key)), source)
+        if touched and self.final.written(source) is None:
+            rows = self._final_rows(self.history.history(touched))
+            self.final.write(rows.withColumn("bucket", self.final.bucket_of(self.key)), source, touched)
+
+    def load_base(self, raw: DataFrame, source: str = "load") -> None:
+        """Load raw rows that have no batch. Each ``source`` is loaded once."""
+        if self.ledger:
+            return self._follow(base_entries(raw, self.feed), source)
+        unchanged = [F.lit(None).cast("bigint").alias("batch_id"), F.lit("INSERT").alias("action")]
+        return self._follow(raw.select(*unchanged, *self.feed.names), source)
 
     def apply(self, changes: DataFrame, epoch: int) -> None:
-        """Append one micro-batch of parsed change rows (stream epoch ``epoch``) to the ledger.
+        """Apply one micro-batch of parsed change rows (stream epoch ``epoch``).
 
         A batch without changes of this feed writes nothing.
         """
-        if changes.isEmpty():
+        count = changes.count()
+        if not count:
             return
-        number = epoch + 1
-        self.ledger.write(change_entries(changes, self.feed), number)
-        self._after_append(number)
+        self.applied += count
+        if self.ledger:
+            entries = change_entries(changes, self.feed)
+        else:
+            entries = changes.filter(F.col(self.key).isNotNull()).select(
+                F.col("batch_id").cast("bigint").alias("batch_id"), F.upper("action").alias("action"), *self.feed.names).dropDuplicates()
+        self._follow(entries, f"epoch {epoch}")
 
     def read(self) -> DataFrame:
-        return _public(self.state())
-
-    def read_ledger(self) -> DataFrame:
-        return self.ledger.read()
+        return self.final.current().drop("row_hash")
 
 
 def _change_schema(feed: Feed) -> T.StructType:
@@ -197,57 +132,7 @@ def _resolve_revenue(history: DataFrame) -> DataFrame:
 _RESOLVE = {"expenses": _resolve_expenses, "revenue": _resolve_revenue}
 
 
-class MergeSync(_SyncedTable):
-    """Final table of a merge feed: the latest batch wins per business key."""
-
-    def __init__(self, spark: SparkSession, feed: str, root: str, materialize_every: int = 1,
-                 compact_every: int = 50):
-        self.spark = spark
-        self.feed = FEEDS[feed]
-        self.key = [self.feed.key[0]]
-        self.root = root.rstrip("/")
-        self.resolve = _RESOLVE[feed]
-        super().__init__(EpochLog(spark, f"{self.root}/changes", _change_schema(self.feed)),
-                         VersionedTable(spark, f"{self.root}/final"), materialize_every, compact_every)
-        self.changes = self.log
-
-    def _fresh(self, history: DataFrame) -> DataFrame:
-        return self.resolve(history.drop("_epoch"))
-
-    def _reduce_log(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("batch_id", "action", *self.feed.names).agg(F.min("_epoch").alias("_epoch"))
-
-    def load_base(self, raw: DataFrame, materialize: bool = True) -> None:
-        """Initial load: the backfill result becomes final version 0 (always written,
-        since the change log does not hold the initial rows)."""
-        if not self.final.has(0):
-            self.final.write(FINALIZE[self.feed.name](raw.select(*self.feed.names)), 0)
-
-    def apply(self, changes: DataFrame, epoch: int) -> None:
-        if changes.isEmpty():
-            return
-        number = epoch + 1
-        rows = (changes.filter(F.col(self.key[0]).isNotNull())
-                .select(F.col("batch_id").cast("bigint").alias("batch_id"),
-                        F.upper(F.col("action")).alias("action"), *self.feed.names)
-                .dropDuplicates())
-        self.changes.write(rows, number)
-        self._after_append(number)
-
-    def read(self) -> DataFrame:
-        return self.state()
-
-
-def make_sync(spark: SparkSession, feed: str, root: str, materialize_every: int = 1,
-              compact_every: int = 50) -> LedgerSync | MergeSync:
-    if feed in LEDGER_FEEDS:
-        return LedgerSync(spark, feed, root, materialize_every, compact_every)
-    if feed in MERGE_FEEDS:
-        return MergeSync(spark, feed, root, materialize_every, compact_every)
-    raise ValueError(f"feed {feed!r} is not kept in step through changes")
-
-
-def start_sync(change_stream: DataFrame, sync: LedgerSync | MergeSync, checkpoint: str,
+def start_sync(change_stream: DataFrame, sync: SyncedTable, checkpoint: str,
                trigger: str = "availableNow") -> StreamingQuery:
     """Start the stream applying a feed's changes to its final table.
 

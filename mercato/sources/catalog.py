@@ -33,6 +33,27 @@ def create_departments(spark: SparkSession, root: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{root.rstrip('/')}/{name}.db'")
 
 
+# What readers without a role see of the protected columns; the same masks as in functions.masking, as SQL.
+MASKS = {
+    "email": "'XXX@' || split_part(email, '@', 2)",
+    "phone": "'XXX-XXX-' || right(phone, 4)",
+    "contact_info": "'XXX-XXX-' || right(contact_info, 4)",
+    "budget": "CAST(NULL AS BIGINT)",
+}
+
+
+def masked_sql(query: str, columns: list[str]) -> str:
+    """``query`` with its protected columns masked, so that a view over it shows no other value to anyone."""
+    shown = ", ".join(f"{MASKS[name]} AS {name}" if name in MASKS else f"`{name}`" for name in columns)
+    return f"SELECT {shown} FROM ({query})"
+
+
+def define_view(spark: SparkSession, database: str, name: str, query: str) -> str:
+    """(Re)define ``database.name``. The view runs ``query`` whenever it is read; returns the full name."""
+    spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")
+    return f"{database}.{name}"
+
+
 def register_view(spark: SparkSession, database: str, name: str, path: str,
                   columns: list[str] | None = None) -> str:
     """(Re)point ``database.name`` at the Parquet folder ``path``; returns the full name."""

@@ -9,15 +9,16 @@
 
 Values are read as text and converted afterwards, so one bad value cannot
 corrupt its neighbours. A strict load fails on a value that does not convert;
-a lenient read (external table) turns it into NULL instead.
+a lenient read (external table) turns it into NULL instead. A CSV record with
+missing or extra fields, and a JSON file that is not one whole document, are
+damaged: they fail a strict load and have no rows in any other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from mercato.feeds import FEEDS, Feed
 from mercato.functions.cleaning import CSV_NULL_TOKENS, null_tokens, whole_number
@@ -26,8 +27,7 @@ from mercato.functions.cleaning import CSV_NULL_TOKENS, null_tokens, whole_numbe
 LANDING_KEYS = {"attendance": {"date_atten": "date"}}
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true"}
-DAMAGED = "_damaged"
-JSON_OPTIONS = {"multiLine": "true", "columnNameOfCorruptRecord": DAMAGED}
+DAMAGED, FILE = "_damaged", "_file"
 
 
 def _typed(text: Column, type_name: str) -> Column:
@@ -46,9 +46,48 @@ def _convert(text: Column, name: str, type_name: str, strict: bool) -> Column:
     return value.alias(name)
 
 
-def _landing_schema(feed: Feed) -> T.StructType:
+def landing_text(reader: DataFrameReader | DataStreamReader, path: str, feed: str, quoted: bool = True) -> DataFrame:
+    """Records of landing files as text, by landing name, with DAMAGED (not NULL if the record or its file is) and FILE.
+
+    ``reader`` is ``spark.read`` or ``spark.readStream``, so the same rules hold for both.
+    """
+    spec, keys = FEEDS[feed], LANDING_KEYS.get(feed, {})
+    reader = reader.option("recursiveFileLookup", "true")
+    file = F.col("_metadata.file_path").alias(FILE)
+    if spec.landing == "csv":
+        # Without all columns at hand, Spark cannot see that a record has too few or too many.
+        options = {"header": "true", "quote": ""} | (CSV_OPTIONS if quoted else {}) | {"columnNameOfCorruptRecord": DAMAGED, "columnPruning": "false"}
+        return reader.schema(f"{', '.join(f'{name} string' for name in spec.names)}, {DAMAGED} string").options(**options).csv(path).select("*", file)
+    if spec.landing == "json_array":
+        names = [keys.get(name, name) for name in spec.names]
+        record = f"array<struct<{', '.join(f'`{name}`: string' for name in names)}>>"
+        # The parser stops after the first value. Between brackets and before its own digest, the text must be one value with nothing after it.
+        digest = F.md5("value")
+        ends = F.from_json(F.concat(F.lit("["), "value", F.lit(',"'), digest, F.lit('"]')), "array<string>")
+        files = reader.text(path, wholetext=True).select("value", file, ((F.size(ends) == 2) & (F.get(ends, 1) == digest)).alias("whole"))
+        files = files.withColumn("records", F.when(F.col("whole"), F.from_json("value", record)))
+        sound = F.coalesce(F.forall("records", lambda one: one.isNotNull()), F.lit(False))
+        rows = files.select(FILE, F.explode(F.when(sound, F.col("records")).otherwise(F.array(F.lit(None).cast(record[6:-1])))).alias("one"), (~sound).alias("broken"))
+        return rows.select(*[F.col(f"one.{name}").alias(name) for name in names], F.when(F.col("broken"), F.lit("not one JSON document")).alias(DAMAGED), FILE)
+    if spec.landing == "parquet":
+        return reader.schema(spec.schema).parquet(path).select("*", F.lit(None).cast("string").alias(DAMAGED), file)
+    raise ValueError(f"feed {feed!r} lands as {spec.landing}; use the device-event stream")
+
+
+def typed_columns(feed: Feed) -> tuple[list[Column], Column]:
+    """Raw columns of a feed from the text columns of ``landing_text``, and whether a value does not convert."""
     keys = LANDING_KEYS.get(feed.name, {})
-    return T.StructType([T.StructField(keys.get(n, n), T.StringType(), True) for n in (*feed.names, DAMAGED)])
+    columns, failed = [], F.lit(False)
+    for name, type_name in feed.columns:
+        text = F.col(keys.get(name, name))
+        if feed.landing == "parquet":
+            columns.append(text)
+            continue
+        text = null_tokens(text, CSV_NULL_TOKENS) if feed.landing == "csv" else text
+        columns.append(_convert(text, name, type_name, strict=False))
+        if type_name != "string":
+            failed = failed | (text.isNotNull() & _typed(text, type_name).isNull())
+    return columns, failed
 
 
 def typed_feed(df: DataFrame, feed: Feed, strict: bool = True, tokens=None,
@@ -57,13 +96,15 @@ def typed_feed(df: DataFrame, feed: Feed, strict: bool = True, tokens=None,
 
     ``strict`` fails on a value that does not convert; otherwise it becomes
     NULL, or with ``skip_errors`` its whole row is left out and the rest load.
-    A JSON file that breaks off or is no JSON fails a strict load and has no rows in any other.
+    Damaged records and files fail a strict load and have no rows in any other.
     """
     if DAMAGED in df.columns:
-        whole = F.col(DAMAGED).isNull()
+        # Spark refuses to read the damaged records alone, so the condition names another column too.
+        other = F.coalesce(F.col(df.columns[0]).cast("string"), F.lit(""))
+        rest = F.length(other) < 0
         if strict and not skip_errors:
-            whole = F.when(whole, F.lit(True)).otherwise(F.raise_error(F.lit("a JSON file is damaged")).cast("boolean"))
-        df = df.filter(whole)
+            rest = F.raise_error(F.concat(F.lit("a landing file is damaged at: "), other)).cast("boolean")
+        df = df.filter(F.when(F.col(DAMAGED).isNull(), F.lit(True)).otherwise(rest))
     keys = LANDING_KEYS.get(feed.name, {})
     out, failed = [], []
     for name, type_name in feed.columns:
@@ -88,20 +129,13 @@ def read_csv_feed(spark: SparkSession, path: str, feed: str, strict: bool = True
     ``quoted=False`` reads plain newline-delimited records with no quote
     handling (a quote character is then ordinary text).
     """
-    spec = FEEDS[feed]
-    options = dict(CSV_OPTIONS) if quoted else {"header": "true", "quote": ""}
-    text = (spark.read.schema(spec.string_schema).options(**options)
-            .option("recursiveFileLookup", "true").csv(path))
-    return typed_feed(text, spec, strict, tokens, skip_errors)
+    return typed_feed(landing_text(spark.read, path, feed, quoted), FEEDS[feed], strict, tokens, skip_errors)
 
 
 def read_json_feed(spark: SparkSession, path: str, feed: str, strict: bool = True,
                    skip_errors: bool = False) -> DataFrame:
     """Load a JSON-array feed by key."""
-    spec = FEEDS[feed]
-    text = (spark.read.schema(_landing_schema(spec)).options(**JSON_OPTIONS)
-            .option("recursiveFileLookup", "true").json(path))
-    return typed_feed(text, spec, strict, skip_errors=skip_errors)
+    return typed_feed(landing_text(spark.read, path, feed), FEEDS[feed], strict, skip_errors=skip_errors)
 
 
 def read_parquet_feed(spark: SparkSession, path: str, feed: str) -> DataFrame:
@@ -194,10 +228,7 @@ def copy_into(spark: SparkSession, landing_dir: str, feed: str, table_dir: str,
     A damaged file or a value that does not convert fails the run; its files
     load on the next run after they are mended.
     """
-    spec = FEEDS[feed]
-    stream = (spark.readStream.schema(_landing_schema(spec)).options(**JSON_OPTIONS)
-              .json(landing_dir))
-    typed = typed_feed(stream, spec)
+    typed = typed_feed(landing_text(spark.readStream, landing_dir, feed), FEEDS[feed])
     return (typed.writeStream.format("parquet").outputMode("append")
             .option("checkpointLocation", checkpoint).trigger(availableNow=True)
             .start(table_dir))

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mercato.feeds import CHANGE_LOG, LANDED_EVENT_FILES
 from mercato.plans.load import load_final
-from mercato.plans.sync import LEDGER_FEEDS, MERGE_FEEDS, make_sync, start_sync, sync_interval
+from mercato.plans.sync import LEDGER_FEEDS, MERGE_FEEDS, SyncedTable, start_sync, sync_interval
 from mercato.sources.tables import read_raw, stream_table
 from mercato.streaming.device_events import FORWARD_INTERVAL, start_forward, start_ingest
 
@@ -24,8 +24,7 @@ INGEST_INTERVAL = "30 seconds"
 
 
 def start_all(spark: SparkSession, folder: str, root: str, load_base: bool = True,
-              intervals: dict[str, str] | None = None,
-              materialize_every: int = 10) -> dict[str, StreamingQuery]:
+              intervals: dict[str, str] | None = None) -> dict[str, StreamingQuery]:
     """Start every stream; ``intervals`` may override a schedule by stream name."""
     intervals = intervals or {}
     root = root.rstrip("/")
@@ -39,7 +38,7 @@ def start_all(spark: SparkSession, folder: str, root: str, load_base: bool = Tru
     if load_base:
         load_final(spark, read_raw(spark, folder, "devices"), "devices", root)
     for feed in MERGE_FEEDS + LEDGER_FEEDS:
-        sync = make_sync(spark, feed, f"{root}/feeds/{feed}", materialize_every=materialize_every)
+        sync = SyncedTable(spark, feed, f"{root}/feeds/{feed}")
         if load_base:
             sync.load_base(read_raw(spark, folder, feed))
         name = f"{feed}_sync"

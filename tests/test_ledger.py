@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from mercato.feeds import FEEDS
 from mercato.operators.ledger import base_entries, change_entries, live_rows
-from mercato.plans.sync import LedgerSync, MergeSync
+from mercato.plans.sync import SyncedTable
 
 D = dt.date(2026, 3, 1)
 ATT = FEEDS["attendance"]
@@ -54,11 +54,11 @@ def test_ledger_sync_replay_and_split_batches(spark, tmp_path):
     inc = (D, "E3", None, "Present")
     batches = [(1, "INSERT", *r2), (2, "DELETE", *r1), (2, "INSERT", *inc), (3, "DELETE", *r2)]
 
-    one = LedgerSync(spark, "attendance", str(tmp_path / "one"))
+    one = SyncedTable(spark, "attendance", str(tmp_path / "one"))
     one.load_base(att(spark, [r1, r1]))
     one.apply(changes(spark, batches, "attendance"), 0)
 
-    split = LedgerSync(spark, "attendance", str(tmp_path / "split"))
+    split = SyncedTable(spark, "attendance", str(tmp_path / "split"))
     split.load_base(att(spark, [r1, r1]))
     for epoch, b in enumerate(batches):
         split.apply(changes(spark, [b], "attendance"), epoch)
@@ -76,7 +76,7 @@ def exp_row(eid, amount, date, comment="c"):
 def test_merge_latest_batch_wins(spark, tmp_path):
     base = spark.createDataFrame([exp_row("X1", 100, D), exp_row("X1", 200, D), exp_row("X2", 9000, D)],
                                  FEEDS["expenses"].schema)
-    sync = MergeSync(spark, "expenses", str(tmp_path / "m"))
+    sync = SyncedTable(spark, "expenses", str(tmp_path / "m"))
     sync.load_base(base)
     rows = [(1, "INSERT", *exp_row("X1", 300, D)), (1, "INSERT", *exp_row("X1", 250, dt.date(2026, 4, 1))),
             (2, "DELETE", *exp_row("X2", 9000, D)), (3, "INSERT", *exp_row("X3", None, D)),
@@ -90,7 +90,7 @@ def test_merge_latest_batch_wins(spark, tmp_path):
 
 def test_merge_delete_only_latest_batch_removes_key(spark, tmp_path):
     base = spark.createDataFrame([exp_row("X1", 100, D)], FEEDS["expenses"].schema)
-    sync = MergeSync(spark, "expenses", str(tmp_path / "d"))
+    sync = SyncedTable(spark, "expenses", str(tmp_path / "d"))
     sync.load_base(base)
     rows = [(1, "INSERT", *exp_row("X1", 300, D)), (2, "DELETE", *exp_row("X1", 300, D))]
     sync.apply(changes(spark, rows, "expenses"), 0)
@@ -98,21 +98,19 @@ def test_merge_delete_only_latest_batch_removes_key(spark, tmp_path):
     assert sync.read().filter(F.col("expense_id") == "X1").count() == 0
 
 
-def test_merge_on_read_equals_materialized(spark, tmp_path):
-    r1, r2 = (D, "E1", "Night", "Present"), (D, "E2", "Night", "Absent")
-    batches = [(1, "INSERT", *r2), (2, "DELETE", *r1), (3, "INSERT", *r1), (3, "DELETE", *r2),
-               (4, "DELETE", *r1)]
-    every = LedgerSync(spark, "attendance", str(tmp_path / "every"))
-    lazy = LedgerSync(spark, "attendance", str(tmp_path / "lazy"), materialize_every=3, compact_every=2)
-    for sync in (every, lazy):
-        sync.load_base(att(spark, [r1, r1]), materialize=sync is every)
-        for epoch, b in enumerate(batches):
-            sync.apply(changes(spark, [b], "attendance"), epoch)
-            key = lambda df: sorted(tuple(r) for r in df.collect())
-        assert key(sync.read()) == [r1]
-    assert lazy.final.latest_version() == 3 and len(lazy.final.committed()) == 1
-    state = lambda sync, n: sync.state(n).drop("row_hash").select(*ATT.names)
-    assert key(state(lazy, 2)) == key(state(every, 2)) == sorted([r1, r2])
+def test_one_changed_row_rewrites_one_bucket(spark, tmp_path):
+    rows = [(D, f"E{n}", "Night", "Present") for n in range(40)]
+    sync = SyncedTable(spark, "attendance", str(tmp_path / "t"))
+    sync.load_base(att(spark, rows))
+    loaded = sync.final.last_run()
+    assert len(sync.final.written("load")) > 8
+    sync.apply(changes(spark, [(1, "DELETE", *rows[0])], "attendance"), 0)
+    assert len(sync.final.written("epoch 0")) == 1
+    left = lambda df: sorted(row.employee_id for row in df.collect())
+    assert left(sync.read()) == sorted(row[1] for row in rows[1:])
+    assert left(sync.final.current(upto=loaded)) == sorted(row[1] for row in rows)
+    view = spark.sql(sync.final.current_sql(["employee_id"]))
+    assert left(view) == left(sync.read())
 
 
 def test_delete_using_and_insert_if_absent(spark):

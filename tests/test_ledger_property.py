@@ -5,7 +5,7 @@ import datetime as dt
 import random
 
 from mercato.feeds import FEEDS
-from mercato.plans.sync import LedgerSync
+from mercato.plans.sync import SyncedTable
 
 ATT = FEEDS["attendance"]
 # A tiny made-up domain, so repeats, re-inserts and deletes of unknown rows all happen.
@@ -36,8 +36,8 @@ def test_random_batches_any_split(spark, tmp_path):
         changes += changes[:3]                                   # a redelivered part of the log
         cut = sorted(rng.sample(range(1, len(changes)), 2))
         epochs = [changes[:cut[0]], changes[cut[0]:cut[1]], changes[cut[1]:]]
-        sync = LedgerSync(spark, "attendance", str(tmp_path / f"s{seed}"), materialize_every=2)
-        sync.load_base(spark.createDataFrame(base, ATT.schema), materialize=seed % 2 == 0)
+        sync = SyncedTable(spark, "attendance", str(tmp_path / f"s{seed}"))
+        sync.load_base(spark.createDataFrame(base, ATT.schema))
         for epoch, part in enumerate(epochs):
             sync.apply(spark.createDataFrame(part, schema), epoch)
         sync.apply(spark.createDataFrame(epochs[1], schema), 1)   # replayed epoch
@@ -76,7 +76,6 @@ def expected_expenses(base, changes):
 
 
 def test_random_merge_batches_any_split(spark, tmp_path):
-    from mercato.plans.sync import MergeSync
     schema = "batch_id bigint, action string, " + EXP.ddl
     for seed in (4, 5, 6):
         rng = random.Random(seed)
@@ -85,7 +84,7 @@ def test_random_merge_batches_any_split(spark, tmp_path):
                    for _ in range(12)]
         changes += changes[:2]
         cut = sorted(rng.sample(range(1, len(changes)), 2))
-        sync = MergeSync(spark, "expenses", str(tmp_path / f"m{seed}"), materialize_every=2)
+        sync = SyncedTable(spark, "expenses", str(tmp_path / f"m{seed}"))
         sync.load_base(spark.createDataFrame(base, EXP.schema))
         for epoch, part in enumerate([changes[:cut[0]], changes[cut[0]:cut[1]], changes[cut[1]:]]):
             sync.apply(spark.createDataFrame(part, schema), epoch)

@@ -10,8 +10,8 @@ from mercato import jobs
 from mercato.feeds import FEEDS, RAW_TABLES
 from mercato.plans.backfill import backfill
 from mercato.plans.load import feed_root, final_rows, load_landing_files
+from mercato.plans.sync import SyncedTable
 from mercato.sources.files import LANDING_KEYS
-from mercato.sources.sinks import EpochLog
 from mercato.sources.tables import read_raw
 
 
@@ -65,13 +65,13 @@ def test_sync_continues_from_its_root(spark, data_dir, tmp_path, feed):
     middle = log.where(F.col("feed") == feed).agg(F.percentile_approx("batch_id", 0.5)).first()[0]
     log.where(F.col("batch_id") <= middle).write.parquet(f"{folder}/change_log.parquet")
     jobs.run_sync(spark, str(folder), feed, root)
-    written = EpochLog(spark, f"{feed_root(root, feed)}/{'ledger' if feed == 'stores' else 'changes'}")
-    first = written.numbers()
+    written = SyncedTable(spark, feed, feed_root(root, feed)).history
+    first = written.last_run()
     jobs.run_sync(spark, str(folder), feed, root)
-    assert written.numbers() == first
+    assert written.last_run() == first
     log.where(F.col("batch_id") > middle).write.mode("append").parquet(f"{folder}/change_log.parquet")
     continued = jobs.run_sync(spark, str(folder), feed, root)
-    assert len(written.numbers()) == len(first) + 1
+    assert int(written.last_run()[1:13]) == int(first[1:13]) + 1
     assert same_rows(jobs.run_sync(spark, f"{data_dir}/sf0.001", feed), continued)
 
 

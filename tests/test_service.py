@@ -1,7 +1,7 @@
 """All streams of the service start on their schedules, process what waits and stop."""
 
 from mercato import jobs
-from mercato.plans.sync import LedgerSync, MergeSync
+from mercato.plans.sync import SyncedTable
 from mercato.streaming.service import start_all, stop_all
 
 
@@ -18,7 +18,7 @@ def test_service_runs_every_stream(spark, data_dir, tmp_path):
             assert query.exception() is None, name
     finally:
         stop_all(queries)
-    sales = LedgerSync(spark, "store_sales", str(tmp_path / "svc" / "feeds" / "store_sales")).read()
+    sales = SyncedTable(spark, "store_sales", str(tmp_path / "svc" / "feeds" / "store_sales")).read()
     assert sales.count() == jobs.store_sales_sync(spark, folder).count()
-    revenue = MergeSync(spark, "revenue", str(tmp_path / "svc" / "feeds" / "revenue")).read()
+    revenue = SyncedTable(spark, "revenue", str(tmp_path / "svc" / "feeds" / "revenue")).read()
     assert revenue.count() == jobs.revenue_sync(spark, folder).count()
