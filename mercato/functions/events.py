@@ -42,10 +42,10 @@ def parse_event_fields(df: DataFrame, body: str = "body") -> DataFrame:
     ``reject_reason`` is NULL for a file the ingest job accepts, else the first
     reason that applies.
     """
-    # The parser stops after the first value. As the first element of an array, before a
-    # known second one, the body must be a single value with nothing after it.
-    parsed = df.withColumn("_all", F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(",0]"))))
-    alone = (F.variant_get("_all", "$[1]", "variant").isNotNull()
+    # The parser stops after the first value. As the first element of an array, before its
+    # own digest, the body must be a single value with nothing after it.
+    parsed = df.withColumn("_all", F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(',"'), F.md5(F.col(body)), F.lit('"]'))))
+    alone = (F.try_variant_get("_all", "$[1]", "string").eqNullSafe(F.md5(F.col(body)))
              & F.variant_get("_all", "$[2]", "variant").isNull())
     staged = parsed.withColumn("_v", F.when(alone, F.variant_get("_all", "$[0]", "variant"))).withColumns({
         "_is_object": F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT<"), F.lit(False)),

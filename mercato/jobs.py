@@ -26,12 +26,13 @@ from mercato.functions.events import EVENT_COLUMNS, accepted_events, parse_event
 from mercato.operators.diff import diff_counts
 from mercato.operators.ledger import base_entries, change_entries, row_counts
 from mercato.operators.merge import greatest_per_key
-from mercato.plans import exports, reports, tiles, views
+from mercato.plans import exports, forecast, history, reports, tiles, views
 from mercato.plans.backfill import expense_columns
 from mercato.plans.load import feed_root, final_rows, load_final
 from mercato.plans.refresh import refresh_all
 from mercato.plans.sync import SyncedTable, parse_changes, start_sync
 from mercato.session import new_run_dir, run_to_end
+from mercato.sources.catalog import describe_columns, publish_departments
 from mercato.sources.files import infer_json_schema
 from mercato.sources.paths import is_dir
 from mercato.sources.sinks import EpochLog, VersionedTable
@@ -496,3 +497,30 @@ def expense_outliers_by_category(spark: SparkSession, folder: str) -> DataFrame:
 def sync_lag_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed and batch, the time from commit to the sync that applied it."""
     return reports.sync_lag_report(read_table(spark, folder, "change_log"), read_table(spark, folder, "sync_epochs"))
+
+
+def employee_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each employee's record, with the change batches between which it was valid."""
+    changes = parse_changes(read_table(spark, folder, CHANGE_LOG), FEEDS["employees"])
+    return history.record_history(read_raw(spark, folder, "employees"), changes, "employees")
+
+
+def device_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stretch in which a device was shut down, with its length."""
+    return history.device_outages(processed_events(spark, folder))
+
+
+def store_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the weekly demand forecast of every store and product for the next four weeks, and return how the
+    same forecast did in the last four."""
+    run = new_run_dir(spark, "store_demand_forecast")
+    forecast.weekly_units(final_rows(spark, folder, "store_sales")).write.parquet(f"{run}/weekly")
+    weekly = spark.read.parquet(f"{run}/weekly")
+    forecast.next_weeks_forecast(weekly).write.parquet(f"{run}/next_weeks")
+    return forecast.held_out_forecast(weekly)
+
+
+def department_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every department's final tables and both shared views by name, and list what their columns show."""
+    tables = {feed: final_rows(spark, folder, feed) for feed in RAW_TABLES} | {"device_events": processed_events(spark, folder)}
+    return describe_columns(spark, publish_departments(spark, tables, new_run_dir(spark, "department_catalog")))

@@ -1,18 +1,19 @@
 """Governed snapshot exports of views to subsidiaries.
 
 An export publishes one dataset, computed for the recipient's role, as the
-next complete snapshot of the recipient's folder; nothing else is written
-there. The write itself checks every protected column: a value that is not
+only content of the recipient's folder. The write itself checks every protected column: a value that is not
 masked fails the job before the snapshot is marked complete, so a leak is
 never published.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.sources.sinks import replace_snapshot
+from mercato.sources.paths import exists, move
 
 PHONE_MASK_PREFIX = "XXX-XXX-"
 # Roles of the two subsidiaries; neither is in any allow-list, so they see masks.
@@ -35,5 +36,18 @@ def guard_masked(df: DataFrame, checks: dict[str, Column]) -> DataFrame:
 def export_snapshot(spark: SparkSession, df: DataFrame, folder: str,
                     checks: dict[str, Column]) -> DataFrame:
     """Publish ``df`` as the recipient's new snapshot and return what was published."""
-    _, published = replace_snapshot(spark, guard_masked(df, checks), folder)
-    return published
+    return publish_snapshot(spark, guard_masked(df, checks), folder)
+
+
+def publish_snapshot(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
+    """Replace the snapshot in ``folder`` as a whole, so that the folder reads as ``df`` only.
+
+    The new snapshot is written beside the folder and takes its place when it is complete. What was there before is
+    moved to ``<folder>-replaced``, out of the recipient's reach; nothing is deleted.
+    """
+    folder, name = folder.rstrip("/"), uuid.uuid4().hex
+    df.write.parquet(f"{folder}-staged/{name}")
+    if exists(spark, folder):
+        move(spark, folder, f"{folder}-replaced/{name}")
+    move(spark, f"{folder}-staged/{name}", folder)
+    return spark.read.parquet(folder)

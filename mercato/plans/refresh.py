@@ -24,7 +24,7 @@ from mercato.plans import exports, tiles, views
 from mercato.plans.backfill import FINAL_COLUMNS, backfill
 from mercato.plans.sync import LEDGER_FEEDS, MERGE_FEEDS, SyncedTable, start_sync
 from mercato.session import new_run_dir, run_to_end
-from mercato.sources.catalog import FINAL_TABLES, create_departments, define_view, masked_sql, register_view
+from mercato.sources.catalog import FINAL_TABLES, SHARED_VIEWS, create_departments, define_view, masked_sql, register_view
 from mercato.sources.sinks import VersionedTable, replace_snapshot
 from mercato.sources.tables import read_raw, stream_table
 from mercato.streaming.device_events import start_forward, start_ingest
@@ -91,13 +91,15 @@ def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
     for feed in MERGE_FEEDS + LEDGER_FEEDS:
         query = SyncedTable(spark, feed, f"{run}/feeds/{feed}").final.current_sql(FINAL_COLUMNS[feed])
         define_view(spark, *FINAL_TABLES[feed], masked_sql(query, FINAL_COLUMNS[feed]))
-    for name, recipient in (("sales_marketing_store_joined", "subsidiary_a"), ("store_performance_view", "subsidiary_b")):
-        register_view(spark, "shared", name, VersionedTable(spark, f"{run}/exports/{recipient}").latest_path())
+    for name, query in SHARED_VIEWS.items():
+        define_view(spark, "shared", name, query)
 
     rows = []
     for step, name, path in written:
         if name.startswith("events_"):
             count = spark.read.parquet(path).count()
+        elif step == 4:
+            count = spark.read.parquet(path).count()
         elif step == 3:
             count = finals[name.removesuffix("_final")].count()
         else:

@@ -31,6 +31,15 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(jpath)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder to a path that does not exist yet; missing parents are made."""
+    fs, jpath = _fs(spark, source)
+    new = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    fs.mkdirs(new.getParent())
+    if not fs.rename(jpath, new):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def child_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty if it does not exist)."""
     fs, jpath = _fs(spark, path)

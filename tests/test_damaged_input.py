@@ -22,9 +22,9 @@ def test_truncated_json_file(spark, tmp_path):
 
 def test_event_body_is_one_object(spark):
     # Made up: only the first body is one JSON object with an id of digits.
-    bodies = ['{"event_id": "1"}', '{"event_id": 1} junk', '{"event_id": 1}{"event_id": 2}', '{"event_id": 1},{"event_id": 2}', "", '{"event_id": "1\\n"}']
+    bodies = ['{"event_id": "1"}', '{"event_id": 1} junk', '{"event_id": 1}{"event_id": 2}', '{"event_id": 1},{"event_id": 2}', "", '{"event_id": "1\\n"}', '{"event_id": 1},0] junk']
     rows = parse_event_fields(spark.createDataFrame(list(enumerate(bodies)), "n int, body string")).orderBy("n").collect()
-    assert [row.reject_reason for row in rows] == [None, "malformed", "malformed", "malformed", "malformed", "bad_event_id"]
+    assert [row.reject_reason for row in rows] == [None, "malformed", "malformed", "malformed", "malformed", "bad_event_id", "malformed"]
 
 
 def test_batch_zero_is_a_change_batch(spark):

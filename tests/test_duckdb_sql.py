@@ -11,7 +11,7 @@ NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 ODD = ["store_performance", "tile_products_per_store", "reviews_sync", "store_sales_sync",
        "expenses_sync", "revenue_sync", "employees_snapshot_diff", "device_events_quarantine",
        "device_events_hourly", "campaign_window_sales", "expense_dedup", "revenue_backfill",
-       "campaign_overlap_by_store", "device_service_overdue", "attendance_sync"]
+       "campaign_overlap_by_store", "device_service_overdue", "attendance_sync", "employee_history", "device_outages"]
 
 
 @pytest.mark.parametrize("name", NAMES)

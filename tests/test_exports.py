@@ -17,7 +17,7 @@ def test_export_replaces_snapshot_and_guards(spark, tmp_path):
     leak = spark.createDataFrame([("ST4", "202-555-0100")], "store_id string, contact_info string")
     with pytest.raises(Exception, match="unmasked value"):
         exports.export_snapshot(spark, leak, folder, check)
-    assert [r.store_id for r in VersionedTable(spark, folder).read().collect()] == ["ST3"]
+    assert [r.store_id for r in spark.read.parquet(folder).collect()] == ["ST3"]
 
 
 def test_numbered_folders_skip_existing(spark, tmp_path):
