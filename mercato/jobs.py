@@ -193,8 +193,9 @@ def run_sync(spark: SparkSession, folder: str, feed: str, root: str | None = Non
     """
     root = (root or new_run_dir(spark, f"{feed}_sync")).rstrip("/")
     sync = SyncedTable(spark, feed, feed_root(root, feed))
-    sync.load_base(read_raw(spark, folder, feed))
+    sync.load_base(read_raw(spark, folder, feed), refresh=False)
     run_to_end(start_sync(stream_table(spark, folder, CHANGE_LOG), sync, f"{root}/_checkpoints/{feed}_sync"))
+    sync.refresh()
     return sync.read()
 
 

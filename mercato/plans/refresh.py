@@ -49,14 +49,16 @@ def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
     written += [(2, "events_raw", f"{run}/it/events_raw"),
                 (2, "events_processed", f"{run}/it/events_processed")]
 
-    finals: dict[str, DataFrame] = {}
-    for feed in MERGE_FEEDS + LEDGER_FEEDS:
-        sync = SyncedTable(spark, feed, f"{run}/feeds/{feed}")
-        sync.load_base(read_raw(spark, folder, feed))
-        run_to_end(start_sync(stream_table(spark, folder, CHANGE_LOG), sync,
-                              f"{run}/_checkpoints/{feed}_sync"))
-        finals[feed] = sync.read()
-        written.append((3, f"{feed}_final", sync.final.path))
+    synced = {feed: SyncedTable(spark, feed, f"{run}/feeds/{feed}") for feed in MERGE_FEEDS + LEDGER_FEEDS}
+    for feed, sync in synced.items():
+        sync.load_base(read_raw(spark, folder, feed), refresh=False)
+    streams = [start_sync(stream_table(spark, folder, CHANGE_LOG), sync, f"{run}/_checkpoints/{feed}_sync") for feed, sync in synced.items()]
+    for stream in streams:
+        run_to_end(stream)
+    for sync in synced.values():
+        sync.refresh()
+    finals = {feed: sync.read() for feed, sync in synced.items()}
+    written += [(3, f"{feed}_final", sync.final.path) for feed, sync in synced.items()]
 
     stores_a = views.masked_stores(finals["stores"], exports.SUBSIDIARY_A_ROLE)
     stores_b = views.masked_stores(finals["stores"], exports.SUBSIDIARY_B_ROLE)
@@ -89,7 +91,7 @@ def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
     register_view(spark, *FINAL_TABLES["devices"], devices.latest_path())
     register_view(spark, *FINAL_TABLES["device_events"], f"{run}/it/events_processed")
     for feed in MERGE_FEEDS + LEDGER_FEEDS:
-        query = SyncedTable(spark, feed, f"{run}/feeds/{feed}").final.current_sql(FINAL_COLUMNS[feed])
+        query = synced[feed].final.current_sql(FINAL_COLUMNS[feed])
         define_view(spark, *FINAL_TABLES[feed], masked_sql(query, FINAL_COLUMNS[feed]))
     for name, query in SHARED_VIEWS.items():
         define_view(spark, "shared", name, query)

@@ -73,20 +73,30 @@ class SyncedTable:
         changes = history.where(F.col("batch_id").isNotNull())
         return delete_using(loaded, changes, [self.key]).unionByName(_RESOLVE[self.feed.name](changes))
 
-    def _follow(self, entries: DataFrame, source: str) -> None:
-        touched = self.history.written(source)
-        if touched is None:
-            touched = self.history.write(entries.withColumn("bucket", self.history.bucket_of(self.key)), source)
-        if touched and self.final.written(source) is None:
-            rows = self._final_rows(self.history.history(touched))
-            self.final.write(rows.withColumn("bucket", self.final.bucket_of(self.key)), source, touched)
-
-    def load_base(self, raw: DataFrame, source: str = "load") -> None:
-        """Load raw rows that have no batch. Each ``source`` is loaded once."""
+    def _record(self, entries: DataFrame, source: str) -> None:
+        if not self.history.written(source):
+            self.history.write(entries.withColumn("bucket", self.history.bucket_of(self.key)), source)
+
+    def refresh(self) -> None:
+        """Recompute the buckets of the final table whose history has grown. Each run names the last history run it follows from."""
+        followed = self.final.sources()
+        stale = [bucket for bucket, run in self.history.newest().items() if bucket is not None and followed.get(bucket, "") < run]
+        if stale:
+            rows = self._final_rows(self.history.history(stale))
+            self.final.write(rows.withColumn("bucket", self.final.bucket_of(self.key)), self.history.last_run(), stale)
+
+    def load_base(self, raw: DataFrame, source: str = "load", refresh: bool = True) -> None:
+        """Load raw rows that have no batch. Each ``source`` is loaded once.
+
+        Without ``refresh`` the final table follows with the next changes, or when ``refresh`` is called.
+        """
         if self.ledger:
-            return self._follow(base_entries(raw, self.feed), source)
-        unchanged = [F.lit(None).cast("bigint").alias("batch_id"), F.lit("INSERT").alias("action")]
-        return self._follow(raw.select(*unchanged, *self.feed.names), source)
+            entries = base_entries(raw, self.feed)
+        else:
+            entries = raw.select(F.lit(None).cast("bigint").alias("batch_id"), F.lit("INSERT").alias("action"), *self.feed.names)
+        self._record(entries, source)
+        if refresh:
+            self.refresh()
 
     def apply(self, changes: DataFrame, epoch: int) -> None:
         """Apply one micro-batch of parsed change rows (stream epoch ``epoch``).
@@ -102,7 +112,8 @@ class SyncedTable:
         else:
             entries = changes.filter(F.col(self.key).isNotNull()).select(
                 F.col("batch_id").cast("bigint").alias("batch_id"), F.upper("action").alias("action"), *self.feed.names).dropDuplicates()
-        self._follow(entries, f"epoch {epoch}")
+        self._record(entries, f"epoch {epoch}")
+        self.refresh()
 
     def read(self) -> DataFrame:
         return self.final.current().drop("row_hash")

@@ -30,7 +30,7 @@ class BucketedTable:
         self.path = path.rstrip("/")
         self.schema = schema
         self.buckets = buckets
-        self._newest: dict[int | None, str] | None = None
+        self._newest: dict[int | None, tuple[str, str]] | None = None
 
     def bucket_of(self, *key: str) -> Column:
         return F.pmod(F.xxhash64(*key), F.lit(self.buckets)).cast("int").alias("bucket")
@@ -41,10 +41,9 @@ class BucketedTable:
             return self.spark.createDataFrame([], RUNS)
         return self.spark.read.schema(RUNS).parquet(f"{self.path}/runs")
 
-    def written(self, source: str) -> list[int] | None:
-        """Buckets that `source` has written, None if it has not written yet."""
-        found = [row.bucket for row in self.runs().where(F.col("source") == source).collect()]
-        return [bucket for bucket in found if bucket is not None] if found else None
+    def written(self, source: str) -> bool:
+        """Whether `source` has written."""
+        return exists(self.spark, f"{self.path}/runs") and not self.runs().where(F.col("source") == source).isEmpty()
 
     def write(self, rows: DataFrame, source: str, replaced: list[int] | None = None) -> list[int]:
         """Write rows (with their `bucket`) and return the buckets written.
@@ -57,8 +56,9 @@ class BucketedTable:
         rows.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(target)
         touched = replaced if replaced is not None else sorted(int(name.split("=")[1]) for name in child_dirs(self.spark, target) if "=" in name)
         listed = self.spark.createDataFrame([(run, bucket, source) for bucket in touched or [None]], RUNS)
+        known = self._last()
         listed.coalesce(1).write.mode("append").parquet(f"{self.path}/runs")
-        self._newest = self.newest() | dict.fromkeys(touched or [None], run)
+        self._newest = known | dict.fromkeys(touched or [None], (run, source))
         return touched
 
     def _all(self) -> DataFrame:
@@ -67,12 +67,23 @@ class BucketedTable:
             return self.spark.createDataFrame([], full)
         return self.spark.read.schema(full).parquet(f"{self.path}/rows")
 
-    def newest(self) -> dict[int | None, str]:
-        """The last run of each bucket. A table has one writer at a time, so an object that writes knows it from then on."""
+    def _last(self) -> dict[int | None, tuple[str, str]]:
+        """The last run of each bucket and its source. A table has one writer at a time, so an object that writes knows it from then on."""
+        if not exists(self.spark, f"{self.path}/runs"):
+            return {}
         if self._newest is None:
-            self._newest = {row.bucket: row.run for row in self.runs().groupBy("bucket").agg(F.max("run").alias("run")).collect()}
+            last = self.runs().groupBy("bucket").agg(F.max(F.struct("run", "source")).alias("last"))
+            self._newest = {row.bucket: tuple(row.last) for row in last.collect()}
         return self._newest
 
+    def newest(self) -> dict[int | None, str]:
+        """The last run of each bucket; None stands for runs that wrote no rows."""
+        return {bucket: run for bucket, (run, _) in self._last().items()}
+
+    def sources(self) -> dict[int | None, str]:
+        """The source of the last run of each bucket."""
+        return {bucket: source for bucket, (_, source) in self._last().items()}
+
     def last_run(self) -> str:
         return max(self.newest().values(), default="")
 

@@ -103,9 +103,9 @@ def test_one_changed_row_rewrites_one_bucket(spark, tmp_path):
     sync = SyncedTable(spark, "attendance", str(tmp_path / "t"))
     sync.load_base(att(spark, rows))
     loaded = sync.final.last_run()
-    assert len(sync.final.written("load")) > 8
+    assert len(sync.final.newest()) > 8
     sync.apply(changes(spark, [(1, "DELETE", *rows[0])], "attendance"), 0)
-    assert len(sync.final.written("epoch 0")) == 1
+    assert sum(run > loaded for run in sync.final.newest().values()) == 1
     left = lambda df: sorted(row.employee_id for row in df.collect())
     assert left(sync.read()) == sorted(row[1] for row in rows[1:])
     assert left(sync.final.current(upto=loaded)) == sorted(row[1] for row in rows)

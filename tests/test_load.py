@@ -65,13 +65,13 @@ def test_sync_continues_from_its_root(spark, data_dir, tmp_path, feed):
     middle = log.where(F.col("feed") == feed).agg(F.percentile_approx("batch_id", 0.5)).first()[0]
     log.where(F.col("batch_id") <= middle).write.parquet(f"{folder}/change_log.parquet")
     jobs.run_sync(spark, str(folder), feed, root)
-    written = SyncedTable(spark, feed, feed_root(root, feed)).history
-    first = written.last_run()
+    last_run = lambda: SyncedTable(spark, feed, feed_root(root, feed)).history.last_run()
+    first = last_run()
     jobs.run_sync(spark, str(folder), feed, root)
-    assert written.last_run() == first
+    assert last_run() == first
     log.where(F.col("batch_id") > middle).write.mode("append").parquet(f"{folder}/change_log.parquet")
     continued = jobs.run_sync(spark, str(folder), feed, root)
-    assert int(written.last_run()[1:13]) == int(first[1:13]) + 1
+    assert int(last_run()[1:13]) == int(first[1:13]) + 1
     assert same_rows(jobs.run_sync(spark, f"{data_dir}/sf0.001", feed), continued)
 
 
