@@ -12,6 +12,7 @@ import os
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -171,9 +172,15 @@ class Packer:
             self.close(own)
 
 
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One for each Python worker, so that its tasks share the words."""
+    return WordTokenizer(path)
+
+
 def packer(tokenizer_path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, packed = WordTokenizer(tokenizer_path), Packer(TaskContext.get().partitionId() << 33)
+        tokenizer, packed = word_tokenizer(tokenizer_path), Packer(TaskContext.get().partitionId() << 33)
         doc_ids, documents, tokens = [], [], 0
 
         def finished() -> pa.RecordBatch:
