@@ -196,14 +196,19 @@ def campaign_window_sales(campaigns: DataFrame, sales: DataFrame) -> DataFrame:
 
     The date-range condition is turned into an equi-join: sales are reduced to
     one row per (store, day) and each campaign is expanded into the days it
-    ran, so the join never pairs a campaign with individual sales lines.
+    ran, so the join never pairs a campaign with individual sales lines. Days
+    before the store's first sale and after its last are left out, so a campaign
+    with no real end costs no more than one that lasts as long as the sales do.
     """
     daily = sales.groupBy("store_id", "sale_date").agg(
         F.count(F.lit(1)).alias("_lines"), F.sum("quantity_sold").alias("_units"),
         F.sum("total_sale").alias("_sale"))
-    days = (campaigns.filter(F.col("end_date") >= F.col("start_date"))
-            .select("campaign_id", "store_id",
-                    F.explode(F.sequence("start_date", "end_date")).alias("sale_date")))
+    sold = daily.groupBy("store_id").agg(F.min("sale_date").alias("_first"), F.max("sale_date").alias("_last"))
+    ran = campaigns.join(sold, "store_id").select(
+        "campaign_id", "store_id", F.greatest("start_date", "_first").alias("_from"),
+        F.when(F.col("start_date").isNotNull() & F.col("end_date").isNotNull(), F.least("end_date", "_last")).alias("_to"))
+    days = ran.filter(F.col("_to") >= F.col("_from")).select(
+        "campaign_id", "store_id", F.explode(F.sequence("_from", "_to")).alias("sale_date"))
     matched = days.join(daily, ["store_id", "sale_date"]).groupBy("campaign_id").agg(
         F.sum("_lines").alias("_lines"), F.sum("_units").alias("_units"),
         F.sum("_sale").alias("_sale"))
@@ -218,18 +223,24 @@ def campaign_window_sales(campaigns: DataFrame, sales: DataFrame) -> DataFrame:
 def campaign_overlap_by_store(campaigns: DataFrame) -> DataFrame:
     """Per store: days on which campaigns overlap, the most run at once, and overlapping pair-days.
 
-    Campaigns are expanded into the days they run and counted per (store, day);
-    a day with c campaigns holds c(c-1)/2 overlapping pairs, so pairs are
-    counted without ever being listed. Campaigns ending before they start run
-    on no day.
+    Each campaign adds one on its first day and takes one away after its last, so
+    the number running is a running sum that changes only on those days, however long
+    campaigns last. A day with c campaigns holds c(c-1)/2 overlapping pairs, so pairs
+    are counted without ever being listed. Campaigns ending before they start run on no day.
     """
-    days = (campaigns.filter(F.col("end_date") >= F.col("start_date"))
-            .select("store_id", F.explode(F.sequence("start_date", "end_date")).alias("day")))
-    per_day = days.groupBy("store_id", "day").agg(F.count(F.lit(1)).alias("_c"))
-    return per_day.groupBy("store_id").agg(
-        _count_when(F.col("_c") >= 2).alias("overlap_days"),
+    ran = campaigns.filter(F.col("end_date") >= F.col("start_date"))
+    turns = ran.select("store_id", F.inline(F.array(
+        F.struct(F.col("start_date").alias("day"), F.lit(1).alias("_step")),
+        F.struct(F.date_add("end_date", 1).alias("day"), F.lit(-1).alias("_step")))))
+    # One row per store and day on which the number changes, so a store's window stays short.
+    in_order = Window.partitionBy("store_id").orderBy("day")
+    spells = turns.groupBy("store_id", "day").agg(F.sum("_step").alias("_step")).select(
+        "store_id", F.sum("_step").over(in_order).alias("_c"),
+        F.datediff(F.lead("day").over(in_order), "day").alias("_days")).where("_c > 0")
+    return spells.groupBy("store_id").agg(
+        F.coalesce(F.sum(F.when(F.col("_c") >= 2, F.col("_days"))), F.lit(0)).cast("bigint").alias("overlap_days"),
         F.max("_c").cast("bigint").alias("max_concurrent"),
-        F.sum(F.col("_c") * (F.col("_c") - 1) / 2).cast("bigint").alias("pair_days"))
+        F.sum(F.col("_days") * F.col("_c") * (F.col("_c") - 1) / 2).cast("bigint").alias("pair_days"))
 
 
 def campaign_budget_by_store(campaigns_masked: DataFrame) -> DataFrame:

@@ -1,12 +1,10 @@
 """Live aggregates kept current as rows stream in.
 
-A monitor is a streaming aggregation in update mode. Spark keeps the running
-totals in its checkpointed state store; every micro-batch emits only the
-groups it changed, and ``foreachBatch`` appends them to an epoch log
-(idempotent per epoch). The current result is the latest emitted value of
-each group, so a restart continues from the checkpoint without double
-counting. Distinct counts are kept exact by aggregating one level finer (one
-group per distinct member) and finishing with a batch aggregation on read.
+Every micro-batch is aggregated on its own, and its partial totals are appended to an
+epoch log (once per epoch, so a replayed batch adds nothing). The current result is the sum
+of all partial totals of a group. Nothing is held between batches: a restart needs no saved
+state, and a late row simply adds to its own group. Distinct counts are kept exact by
+aggregating one level finer (one group per distinct member) and finishing on read.
 """
 
 from __future__ import annotations
@@ -25,33 +23,28 @@ from mercato.sources.sinks import EpochLog
 COMPACT_EVERY = 100
 
 
-def _latest_rows(keys: list[str], values: list[str]):
-    def reduce(rows: DataFrame) -> DataFrame:
-        best = F.max_by(F.struct(*[F.col(v) for v in values], F.col("_epoch")), F.col("_epoch"))
-        out = rows.groupBy(*keys).agg(best.alias("_v"))
-        return out.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values], F.col("_v._epoch").alias("_epoch"))
-    return reduce
+def merged(partials: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per group of a monitor's log: its partial totals added up, and the last epoch that had any."""
+    values = [name for name in partials.columns if name not in keys and name != "_epoch"]
+    sums = [F.sum(name).cast(partials.schema[name].dataType).alias(name) for name in values]
+    return partials.groupBy(*keys).agg(*sums, F.max("_epoch").alias("_epoch"))
 
 
 def start_monitor(stream: DataFrame, keys: list[Column], aggs: list[Column], log: EpochLog,
                   checkpoint: str, name: str, trigger: str = "availableNow",
                   compact_every: int = COMPACT_EVERY) -> StreamingQuery:
-    """Run a keyed streaming aggregation and append changed groups to ``log``.
+    """Append each micro-batch's totals per group to ``log``; ``aggs`` must be counts or sums.
 
-    Every ``compact_every`` epochs the log is folded to the latest row per group,
-    so reading the current result never scans the whole history of updates.
+    Every ``compact_every`` epochs the log is folded to one row per group, so that reading
+    the current result never opens the whole history of batches.
     """
-    grouped = stream.groupBy(*keys).agg(*aggs)
-    n_keys = len(keys)
-
-    def sink(df: DataFrame, epoch: int) -> None:
-        log.write(df, epoch)
+    def sink(batch: DataFrame, epoch: int) -> None:
+        totals = batch.groupBy(*keys).agg(*aggs)
+        log.write(totals, epoch)
         if epoch > 0 and epoch % compact_every == 0:
-            names = df.columns
-            log.compact(epoch, _latest_rows(names[:n_keys], names[n_keys:]))
+            log.compact(epoch, lambda partials: merged(partials, totals.columns[:len(keys)]))
 
-    writer = (grouped.writeStream.outputMode("update").foreachBatch(sink)
-              .option("checkpointLocation", checkpoint).queryName(query_name(name)))
+    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).queryName(query_name(name))
     if trigger == "availableNow":
         writer = writer.trigger(availableNow=True)
     else:
@@ -59,12 +52,6 @@ def start_monitor(stream: DataFrame, keys: list[Column], aggs: list[Column], log
     return writer.start()
 
 
-def latest_values(log_df: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """The most recently emitted values of each group of a monitor's epoch log."""
-    latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("_epoch")).alias("_v")
-    return log_df.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
-
-
 # ---------------------------------------------------------------- device status tile
 
 DEVICE_STATUS_SCHEMA = T.StructType([T.StructField(n, T.LongType(), True) for n in (
@@ -80,9 +67,7 @@ def start_device_status(events: DataFrame, log: EpochLog, checkpoint: str,
 def device_status_result(spark: SparkSession, log: EpochLog, events_schema: T.StructType) -> DataFrame:
     if log.is_empty():
         return spark.createDataFrame([], events_schema).agg(*device_status_aggregates())
-    df = log.read()
-    latest = df.agg(F.max_by(F.struct(*DEVICE_STATUS_SCHEMA.names), F.col("_epoch")).alias("_v"))
-    return latest.select(*[F.col(f"_v.{n}").alias(n) for n in DEVICE_STATUS_SCHEMA.names])
+    return merged(log.read(), []).drop("_epoch")
 
 
 # ---------------------------------------------------------------- hourly event counts
@@ -105,7 +90,7 @@ def start_hourly_events(events: DataFrame, log: EpochLog, checkpoint: str,
 
 
 def hourly_events_result(log: EpochLog) -> DataFrame:
-    per_device = latest_values(log.read(), ["hour", "event_type", "device_id"], ["events"])
+    per_device = merged(log.read(), ["hour", "event_type", "device_id"])
     return per_device.groupBy("hour", "event_type").agg(
         F.sum("events").cast("bigint").alias("events"),
         F.count("device_id").alias("devices"))
@@ -129,8 +114,7 @@ def start_change_summary(change_log: DataFrame, log: EpochLog, checkpoint: str,
 
 
 def change_summary_result(log: EpochLog) -> DataFrame:
-    rows = latest_values(log.read(), ["batch_id", "feed", "action", "is_update", "row_key"],
-                         ["copies"])
+    rows = merged(log.read(), ["batch_id", "feed", "action", "is_update", "row_key"])
     out = rows.groupBy("batch_id", "feed").agg(
         F.count(F.when(F.col("action") == F.lit("INSERT"), F.lit(1))).alias("inserts"),
         F.count(F.when(F.col("action") == F.lit("DELETE"), F.lit(1))).alias("deletes"),
@@ -158,4 +142,4 @@ def start_sales_totals(sales: DataFrame, log: EpochLog, checkpoint: str,
 
 
 def sales_totals_result(log: EpochLog) -> DataFrame:
-    return latest_values(log.read(), ["store_id"], ["lines", "units", "amount"])
+    return merged(log.read(), ["store_id"]).drop("_epoch")

@@ -74,6 +74,29 @@ def test_monitor_restart_equals_batch(spark, tmp_path):
     assert got == sorted([("ST1", 2, 2, 20.0), (None, 1, 2, None), ("ST2", 1, None, 5.5)], key=str)
 
 
+def test_hourly_events_and_changes_add_up_over_batches(spark, tmp_path):
+    """A late event and a redelivered change in a later batch land in their own groups; no batch counts twice."""
+    events = DEVICE_EVENTS.schema.add("ingestion_time", "timestamp_ntz")
+    hour, late = pd.Timestamp("2026-01-02 10:00:00").to_pydatetime(), pd.Timestamp("2026-01-01 09:59:59").to_pydatetime()
+    batches = [[(1, "D1", "Login", hour, None, hour), (2, "D2", "Login", hour, None, hour)],
+               [(1, "D1", "Login", hour, None, hour), (3, None, "Login", late, None, hour), (4, "D1", None, None, None, hour)]]
+    changes = "change_id long, batch_id long, feed string, action string, is_update boolean, row_json string"
+    captured = [[(1, 1, "stores", "INSERT", True, "a"), (2, 1, "stores", "DELETE", True, "b")], [(3, 1, "stores", "INSERT", True, "a")]]
+    hourly = EpochLog(spark, str(tmp_path / "hourly"), monitors.HOURLY_SCHEMA)
+    summary = EpochLog(spark, str(tmp_path / "summary"), monitors.CHANGE_SUMMARY_SCHEMA)
+    for event_rows, change_rows in [*zip(batches, captured, strict=True), (None, None)]:
+        if event_rows:
+            spark.createDataFrame(event_rows, events).write.mode("append").parquet(str(tmp_path / "events"))
+            spark.createDataFrame(change_rows, changes).write.mode("append").parquet(str(tmp_path / "changes"))
+        run(monitors.start_hourly_events(stream_parquet(spark, str(tmp_path / "events"), events), hourly, str(tmp_path / "ck_h")))
+        schema = spark.createDataFrame([], changes).schema
+        run(monitors.start_change_summary(stream_parquet(spark, str(tmp_path / "changes"), schema), summary, str(tmp_path / "ck_s")))
+    found = {(r.hour, r.event_type): (r.events, r.devices) for r in monitors.hourly_events_result(hourly).collect()}
+    assert found == {(hour, "Login"): (3, 2), (late.replace(minute=0, second=0), "Login"): (1, 0)}
+    assert [tuple(r) for r in monitors.change_summary_result(summary).collect()] == [(1, "stores", 1, 1, 1, 3, 1)]
+    assert not (tmp_path / "ck_h" / "state").exists() and not (tmp_path / "ck_s" / "state").exists()
+
+
 def test_device_status_empty_and_streamed(spark, tmp_path):
     schema = DEVICE_EVENTS.schema.add("ingestion_time", "timestamp_ntz")
     empty_log = EpochLog(spark, str(tmp_path / "empty"), monitors.DEVICE_STATUS_SCHEMA)
