@@ -2,11 +2,16 @@
 
 Each stage is a function of (spark, docs, folder) that works on everything the stage before it kept. `run` writes
 the result of each stage to the shared folder of the session and reads it again for the next.
+
+In every stage a null text counts as an empty one, rows with a null id are treated like others, an empty table gives
+an empty result, and columns besides doc_id and text pass through unchanged, whatever their names (all but packing,
+which returns pieces of sequences).
 """
 
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +33,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one of all documents with the same text; of rows that repeat id and text, one."""
-    kept = staying(docs, exact_dedup.exact_duplicates(docs).where("kept"))
-    return kept.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).drop("_text")
+    """Keep one of all rows with the same text, upper case aside: one of those with the largest id."""
+    kept = exact_dedup.exact_duplicates(docs).where("kept").select("doc_id", "text_sha256").distinct()
+    text = F.translate(F.coalesce("text", F.lit("")), ascii_uppercase, ascii_lowercase)
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.sha2(text, 256).alias("digest"))
+    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("digest") == F.col("text_sha256"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["id", "digest"]).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,12 +49,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data by its kind in brackets."""
-    found = personal_data.find_personal_data(docs)
-    text = F.when(F.size("spans") > 0, personal_data.redacted(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
-    masked = found.withColumn("text", text)
+    masked = personal_data.without_personal_data(docs)
     if "n_chars" in docs.columns:
         masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return masked.select(*docs.columns)
+    return masked
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

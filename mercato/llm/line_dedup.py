@@ -142,15 +142,18 @@ def near_lines(documents: DataFrame) -> DataFrame:
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
-    """The rows and columns of `documents`, their texts without the lines that do not stay; blank lines stay."""
-    dropped = judged_lines(documents).where("not kept").groupBy("place.doc_id", "place.text_id").agg(F.collect_set("place.number").alias("_dropped"))
-    dropped = dropped.withColumnsRenamed({"doc_id": "_doc_id", "text_id": "_text_id"})
-    same = documents["doc_id"].eqNullSafe(dropped["_doc_id"]) & (F.xxhash64(documents["text"]) == dropped["_text_id"])
+    """The rows and columns of `documents`, their texts without the lines that do not stay; blank lines stay.
+
+    Null texts stay null. Rows that repeat id and text lose the same lines. An empty table gives an empty result.
+    """
+    dropped = judged_lines(documents).where("not kept").groupBy("place.doc_id", "place.text_id").agg(F.collect_set("place.number").alias("dropped"))
+    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
+    whole = F.col("row")["text"]
 
     def rest(lines: Column) -> Column:
-        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_dropped"))
+        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("dropped"))
         return F.array_join(F.transform(staying, lambda number: F.get(lines, number)), "\n")
 
-    text = F.transform(F.array(F.split("text", "\n")), rest)[0]
-    cut = documents.join(dropped, same, "left").withColumn("text", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(text))
-    return cut.select(*documents.columns)
+    text = F.when(F.col("dropped").isNull(), whole).otherwise(F.transform(F.array(F.split(whole, "\n")), rest)[0])
+    cut = rows.join(dropped, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_id")), "left")
+    return cut.select(*[text.alias(name) if name == "text" else F.col("row")[name].alias(name) for name in documents.columns])

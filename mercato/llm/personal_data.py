@@ -8,6 +8,8 @@ where they stand in a trusted context, and only there. Everything runs on built-
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,24 +31,61 @@ DIGITS = r"[().-]*+[0-9]++(?:[().-]++[0-9]++)*+\)*+(?=[.,;:!?-]*+(?:\s|$))"
 #: Neighbouring words of digits are one candidate, as in a number written in groups.
 LIKELY = rf"(?<![^\s])(?:\+?+{DIGITS}(?:\x20++(?:[.-]\x20++)?+{DIGITS})*+|{WORD})"
 CONTEXT_CHARS = 80
+BLOCK, PAGE_BITS = 128, 12
 MIN_SEEDS, MIN_TRUST, ROUNDS = 3, 0.8, 2
 
 Span = "array<struct<kind: int, start: int, end: int>>"
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often `use` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def in_blocks(items: Column) -> Column:
+    """The items of an array, BLOCK at a time."""
+    return bound(items, lambda whole: F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size(whole) - 1, F.lit(0)), F.lit(BLOCK)), lambda first: F.slice(whole, first + 1, F.lit(BLOCK))))
+
+
+def gathered(items: Column, nothing: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """Fold an array into a place in a text, `at`, and an array or text that every step extends, `out`.
+
+    Each step copies what it extends. What a block adds is therefore gathered before it joins the rest.
+    """
+    def add(state: Column, block: Column) -> Column:
+        part = F.aggregate(block, F.struct(state["at"].alias("at"), nothing.alias("out")), step)
+        return bound(part, lambda more: F.struct(more["at"].alias("at"), F.concat(state["out"], more["out"]).alias("out")))
+
+    return F.aggregate(in_blocks(items), F.struct(F.lit(0).alias("at"), nothing.alias("out")), add)
+
+
+def pages(text: Column) -> Column:
+    """A text in stretches of 2 ** PAGE_BITS characters, so that `between` need not count from its beginning."""
+    starts = F.sequence(F.lit(0), F.greatest(F.length(text) - 1, F.lit(0)), F.lit(1 << PAGE_BITS))
+    return F.transform(starts, lambda start: F.substring(text, start + 1, F.lit(1 << PAGE_BITS)))
+
+
+def between(text_pages: Column, start: Column, end: Column) -> Column:
+    """The characters from `start` to before `end`; none if that is no stretch."""
+    first = F.shiftright(start, PAGE_BITS)
+    count = F.greatest(F.shiftright(end - 1, PAGE_BITS) - first + 1, F.lit(0))
+    some = F.array_join(F.slice(text_pages, first + 1, count), "")
+    return F.substring(some, start - F.shiftleft(first, PAGE_BITS) + 1, F.greatest(end - start, F.lit(0)))
+
+
 def located(text: Column, pattern: str) -> Column:
     """start and value of every match of a pattern, from the lengths of the matches and of the text between."""
-    between = F.transform(F.split(text, pattern, -1), lambda part: F.length(part))
-    matches = F.arrays_zip(between.alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start: int, value: string>>").alias("found"))
+    gaps = F.transform(F.split(text, pattern, -1), lambda part: F.length(part))
+    matches = F.arrays_zip(gaps.alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
 
     def step(state: Column, match: Column) -> Column:
         at = state["at"] + match["gap"]
         more = F.array(F.struct(at.cast("int").alias("start"), match["value"].alias("value")))
         return F.struct((at + F.coalesce(F.length(match["value"]), F.lit(0))).cast("int").alias("at"),
-                        F.when(match["value"].isNull(), state["found"]).otherwise(F.concat(state["found"], more)).alias("found"))
+                        F.when(match["value"].isNull(), state["out"]).otherwise(F.concat(state["out"], more)).alias("out"))
 
-    return F.aggregate(matches, start, step)["found"]
+    return gathered(matches, F.array().cast("array<struct<start: int, value: string>>"), step)["out"]
 
 
 def digits(value: Column) -> Column:
@@ -87,32 +126,41 @@ def base_spans(text: Column) -> Column:
 
 
 def with_spans(documents: DataFrame) -> DataFrame:
-    """`documents` with the columns _text (null as empty), _key (of id and text) and _base (base spans)."""
+    """row (all columns of `documents`), text (null as empty), key (of id and text) and base (base spans)."""
     text = F.coalesce("text", F.lit(""))
-    return documents.withColumns({"_text": text, "_key": F.xxhash64("doc_id", text)}).withColumn("_base", base_spans(F.col("_text")))
+    rows = documents.select(F.struct("*").alias("row"), text.alias("text"), F.xxhash64("doc_id", text).alias("key"))
+    return rows.withColumn("base", base_spans(F.col("text")))
 
 
 def mentions(documents: DataFrame) -> DataFrame:
     """Every identifier and every other candidate, a word with a digit or an at sign or a number written in groups:
-    _key, kind (null for the others), start, end, value and context, the two words before it."""
-    def overlaps(word: Column) -> Column:
-        return F.exists("_base", lambda span: (span["start"] < word["start"] + F.length(word["value"])) & (span["end"] > word["start"]))
-
-    def apart(run: Column) -> Column:
-        """The words of a candidate that touches an identifier; any other candidate as it is."""
-        words = F.transform(located(run["value"], rf"(?<![^\s]){WORD}"), lambda word: F.struct(
-            (run["start"] + word["start"]).alias("start"), word["value"].alias("value")))
-        return F.when(overlaps(run), words).otherwise(F.array(run))
-
-    candidates = F.flatten(F.transform(located(F.col("_text"), LIKELY), apart))
-    others = F.transform(F.filter(candidates, lambda word: ~overlaps(word)), lambda word: F.struct(
-        F.lit(None).cast("int").alias("kind"), word["start"].alias("start"), (word["start"] + F.length(word["value"])).alias("end")))
-    others = F.when(F.col("_text").rlike("[0-9@]"), others.cast(Span)).otherwise(F.array().cast(Span))
-    rows = documents.select("_key", "_text", F.explode(F.concat("_base", others)).alias("span"))
-    before = F.substring(F.col("_text"), F.greatest(F.col("span.start") - CONTEXT_CHARS, F.lit(0)) + 1, F.least(F.col("span.start"), F.lit(CONTEXT_CHARS)))
+    key, kind (null for the others), start, end, value and context, the two words before it."""
+    #: Base spans by blocks, with the stretch that each block covers, so that a word meets few of them.
+    zones = F.transform(F.filter(in_blocks(F.col("base")), lambda spans: F.size(spans) > 0), lambda spans: F.struct(
+        F.array_min(spans["start"]).alias("start"), F.array_max(spans["end"]).alias("end"), spans.alias("spans")))
+
+    def others(known: Column) -> Column:
+        def overlaps(word: Column) -> Column:
+            def meets(span: Column) -> Column:
+                return (span["start"] < word["start"] + F.length(word["value"])) & (span["end"] > word["start"])
+            return F.exists(known, lambda zone: meets(zone) & F.exists(zone["spans"], meets))
+
+        def apart(run: Column) -> Column:
+            """The words of a candidate that touches an identifier; any other candidate as it is."""
+            words = F.transform(located(run["value"], rf"(?<![^\s]){WORD}"), lambda word: F.struct(
+                (run["start"] + word["start"]).alias("start"), word["value"].alias("value")))
+            return F.when(overlaps(run), words).otherwise(F.array(run))
+
+        candidates = F.flatten(F.transform(located(F.col("text"), LIKELY), apart))
+        return F.transform(F.filter(candidates, lambda word: ~overlaps(word)), lambda word: F.struct(
+            F.lit(None).cast("int").alias("kind"), word["start"].alias("start"), (word["start"] + F.length(word["value"])).alias("end"))).cast(Span)
+
+    more = F.when(F.col("text").rlike("[0-9@]"), bound(zones, others)).otherwise(F.array().cast(Span))
+    rows = documents.select("key", pages(F.col("text")).alias("pages"), F.concat("base", more).alias("spans"))
+    rows = rows.select("key", "pages", F.explode("spans").alias("span"))
+    before = between(F.col("pages"), F.greatest(F.col("span.start") - CONTEXT_CHARS, F.lit(0)), F.col("span.start"))
     return rows.select(
-        "_key", "span.kind", "span.start", "span.end",
-        F.lower(F.substring(F.col("_text"), F.col("span.start") + 1, F.col("span.end") - F.col("span.start"))).alias("value"),
+        "key", "span.kind", "span.start", "span.end", F.lower(between(F.col("pages"), F.col("span.start"), F.col("span.end"))).alias("value"),
         F.lower(F.regexp_extract(before, r"(?<![^\s])([^\s]++\s++[^\s]++)\s*+$", 1)).alias("context"))
 
 
@@ -140,21 +188,33 @@ def trusted_contexts(found: DataFrame) -> DataFrame:
     return contexts.groupBy("context").agg(F.max_by("kind", F.struct("trust", -F.col("kind"))).alias("kind"))
 
 
+def spotted_rows(documents: DataFrame) -> DataFrame:
+    """row (all columns of `documents`), base (spans of identifiers with a fixed form) and spans (all), both in order."""
+    checkpoint_root(documents.sparkSession)
+    spotted = with_spans(documents)
+    found = mentions(spotted).checkpoint()
+    more = found.where("kind is null").drop("kind").join(trusted_contexts(found), "context")
+    more = more.groupBy("key").agg(F.collect_set(F.struct("kind", "start", "end")).cast(Span).alias("more"))
+    spans = F.array_sort(F.concat("base", F.coalesce("more", F.array().cast(Span))))
+    return spotted.join(more, "key", "left").select("row", "base", spans.alias("spans"))
+
+
 def find_personal_data(documents: DataFrame) -> DataFrame:
     """The rows and columns of `documents` with two more: `base` and `spans` (kind, start, end), both in order.
 
     `kind` is a position in KINDS. `base` holds the identifiers that have a fixed form, `spans` also those
-    discovered by context. Null and empty texts have none; repeated rows have the same. The columns
-    _text, _key and _base of `documents`, if it has them, are replaced and dropped.
+    discovered by context. Null and empty texts have none; repeated rows have the same; an empty table gives an
+    empty result. Columns of `documents` named base and spans are replaced, all others stay.
     """
-    checkpoint_root(documents.sparkSession)
-    spotted = with_spans(documents)
-    found = mentions(spotted).checkpoint()
-    more = found.where("kind is null").drop("kind").join(trusted_contexts(found), "context")
-    more = more.groupBy("_key").agg(F.collect_set(F.struct("kind", "start", "end")).cast(Span).alias("_more"))
-    spans = F.array_sort(F.concat("_base", F.coalesce("_more", F.array().cast(Span))))
-    joined = spotted.join(more, "_key", "left").withColumns({"base": F.col("_base"), "spans": spans})
-    return joined.drop("_text", "_key", "_base", "_more")
+    own = [F.col("row")[name].alias(name) for name in documents.columns if name not in ("base", "spans")]
+    return spotted_rows(documents).select(*own, "base", "spans")
+
+
+def without_personal_data(documents: DataFrame) -> DataFrame:
+    """The rows and columns of `documents`, their texts with personal data replaced by its kind in brackets."""
+    whole = F.col("row")["text"]
+    text = F.when(F.size("spans") > 0, redacted(whole, F.col("spans"))).otherwise(whole)
+    return spotted_rows(documents).select(*[text.alias(name) if name == "text" else F.col("row")[name].alias(name) for name in documents.columns])
 
 
 def span_list(spans: Column) -> Column:
@@ -166,12 +226,14 @@ def span_list(spans: Column) -> Column:
 def redacted(text: Column, spans: Column) -> Column:
     """`text` with every span replaced by its kind in brackets; of overlapping spans the first counts."""
     names = F.array(*[F.lit(f"[{kind}]") for kind in KINDS])
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
     ordered = F.array_sort(F.transform(spans, lambda span: F.struct(span["start"].alias("start"), span["end"].alias("end"), span["kind"].alias("kind"))))
 
-    def step(state: Column, span: Column) -> Column:
-        kept = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        return F.when(span["start"] < state["at"], state).otherwise(F.struct(
-            span["end"].alias("at"), F.concat(state["text"], kept, F.get(names, span["kind"])).alias("text")))
+    def replace(whole: Column) -> Column:
+        def step(state: Column, span: Column) -> Column:
+            kept = between(whole, state["at"], span["start"])
+            return F.when(span["start"] < state["at"], state).otherwise(F.struct(
+                span["end"].alias("at"), F.concat(state["out"], kept, F.get(names, span["kind"])).alias("out")))
+
+        return bound(gathered(ordered, F.lit(""), step), lambda state: F.concat(state["out"], between(whole, state["at"], F.length(text))))
 
-    return F.aggregate(ordered, start, step, lambda state: F.concat(state["text"], F.substring(text, state["at"] + 1, F.length(text))))
+    return bound(pages(text), replace)
