@@ -31,7 +31,7 @@ DIGITS = r"[().-]*+[0-9]++(?:[().-]++[0-9]++)*+\)*+(?=[.,;:!?-]*+(?:\s|$))"
 #: Neighbouring words of digits are one candidate, as in a number written in groups.
 LIKELY = rf"(?<![^\s])(?:\+?+{DIGITS}(?:\x20++(?:[.-]\x20++)?+{DIGITS})*+|{WORD})"
 CONTEXT_CHARS = 80
-BLOCK, PAGE_BITS = 128, 12
+BLOCK, PAGE_BITS = 64, 11
 MIN_SEEDS, MIN_TRUST, ROUNDS = 3, 0.8, 2
 
 Span = "array<struct<kind: int, start: int, end: int>>"
@@ -43,9 +43,10 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def in_blocks(items: Column) -> Column:
-    """The items of an array, BLOCK at a time."""
-    return bound(items, lambda whole: F.transform(
+    """The items of an array, BLOCK at a time; an empty array has no blocks."""
+    blocks = bound(items, lambda whole: F.transform(
         F.sequence(F.lit(0), F.greatest(F.size(whole) - 1, F.lit(0)), F.lit(BLOCK)), lambda first: F.slice(whole, first + 1, F.lit(BLOCK))))
+    return F.filter(blocks, lambda block: F.size(block) > 0)
 
 
 def gathered(items: Column, nothing: Column, step: Callable[[Column, Column], Column]) -> Column:
@@ -135,26 +136,29 @@ def with_spans(documents: DataFrame) -> DataFrame:
 def mentions(documents: DataFrame) -> DataFrame:
     """Every identifier and every other candidate, a word with a digit or an at sign or a number written in groups:
     key, kind (null for the others), start, end, value and context, the two words before it."""
-    #: Base spans by blocks, with the stretch that each block covers, so that a word meets few of them.
-    zones = F.transform(F.filter(in_blocks(F.col("base")), lambda spans: F.size(spans) > 0), lambda spans: F.struct(
+    def end(word: Column) -> Column:
+        return word["start"] + F.length(word["value"])
+
+    def meeting(spans: Column, first: Column, last: Column) -> Column:
+        return F.filter(spans, lambda span: (span["start"] < end(last)) & (span["end"] > first["start"]))
+
+    def free(run: Column, spans: Column) -> Column:
+        """A candidate that touches no identifier, or else those of its words that touch none."""
+        words = F.transform(located(run["value"], rf"(?<![^\s]){WORD}"), lambda word: F.struct(
+            (run["start"] + word["start"]).alias("start"), word["value"].alias("value")))
+        return F.when(F.size(meeting(spans, run, run)) == 0, F.array(run)).otherwise(
+            F.filter(words, lambda word: F.size(meeting(spans, word, word)) == 0))
+
+    def others(zones: Column) -> Column:
+        """Candidates are compared with the identifiers of only those zones that their block of candidates meets."""
+        found = F.flatten(F.transform(in_blocks(located(F.col("text"), LIKELY)), lambda block: bound(
+            F.flatten(meeting(zones, F.get(block, F.lit(0)), F.get(block, F.size(block) - 1))["spans"]),
+            lambda spans: F.flatten(F.transform(block, lambda run: free(run, spans))))))
+        return F.transform(found, lambda word: F.struct(
+            F.lit(None).cast("int").alias("kind"), word["start"].alias("start"), end(word).alias("end"))).cast(Span)
+
+    zones = F.transform(in_blocks(F.col("base")), lambda spans: F.struct(
         F.array_min(spans["start"]).alias("start"), F.array_max(spans["end"]).alias("end"), spans.alias("spans")))
-
-    def others(known: Column) -> Column:
-        def overlaps(word: Column) -> Column:
-            def meets(span: Column) -> Column:
-                return (span["start"] < word["start"] + F.length(word["value"])) & (span["end"] > word["start"])
-            return F.exists(known, lambda zone: meets(zone) & F.exists(zone["spans"], meets))
-
-        def apart(run: Column) -> Column:
-            """The words of a candidate that touches an identifier; any other candidate as it is."""
-            words = F.transform(located(run["value"], rf"(?<![^\s]){WORD}"), lambda word: F.struct(
-                (run["start"] + word["start"]).alias("start"), word["value"].alias("value")))
-            return F.when(overlaps(run), words).otherwise(F.array(run))
-
-        candidates = F.flatten(F.transform(located(F.col("text"), LIKELY), apart))
-        return F.transform(F.filter(candidates, lambda word: ~overlaps(word)), lambda word: F.struct(
-            F.lit(None).cast("int").alias("kind"), word["start"].alias("start"), (word["start"] + F.length(word["value"])).alias("end"))).cast(Span)
-
     more = F.when(F.col("text").rlike("[0-9@]"), bound(zones, others)).otherwise(F.array().cast(Span))
     rows = documents.select("key", pages(F.col("text")).alias("pages"), F.concat("base", more).alias("spans"))
     rows = rows.select("key", "pages", F.explode("spans").alias("span"))
