@@ -67,8 +67,10 @@ def landing_text(reader: DataFrameReader | DataStreamReader, path: str, feed: st
         files = reader.text(path, wholetext=True).select("value", file, ((F.size(ends) == 2) & (F.get(ends, 1) == digest)).alias("whole"))
         files = files.withColumn("records", F.when(F.col("whole"), F.from_json("value", record)))
         sound = F.coalesce(F.forall("records", lambda one: one.isNotNull()), F.lit(False))
-        rows = files.select(FILE, F.explode(F.when(sound, F.col("records")).otherwise(F.array(F.lit(None).cast(record[6:-1])))).alias("one"), (~sound).alias("broken"))
-        return rows.select(*[F.col(f"one.{name}").alias(name) for name in names], F.when(F.col("broken"), F.lit("not one JSON document")).alias(DAMAGED), FILE)
+        # A broken file gives one missing record. Nothing else of the file may go along: it would be copied into every record's row.
+        records = F.when(sound, F.col("records")).otherwise(F.array(F.lit(None).cast(record[6:-1])))
+        rows = files.select(FILE, F.explode(records).alias("one"))
+        return rows.select(*[F.col(f"one.{name}").alias(name) for name in names], F.when(F.col("one").isNull(), F.lit("not one JSON document")).alias(DAMAGED), FILE)
     if spec.landing == "parquet":
         return reader.schema(spec.schema).parquet(path).select("*", F.lit(None).cast("string").alias(DAMAGED), file)
     raise ValueError(f"feed {feed!r} lands as {spec.landing}; use the device-event stream")

@@ -1,11 +1,12 @@
 """Landing-file readers on small made-up files, including odd values."""
 
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from mercato.sources.files import (copy_into, infer_file_schema, infer_json_schema, list_landing_files,
+from mercato.sources.files import (copy_into, infer_file_schema, infer_json_schema, landing_text, list_landing_files,
                                    read_csv_feed, read_json_feed)
 
 
@@ -95,3 +96,11 @@ def test_department_views(spark, tmp_path):
     create_departments(spark, str(tmp_path / "catalog"))
     name = register_view(spark, "sales_marketing", "store_locations_final", path, ["store_id"])
     assert [tuple(r) for r in spark.sql(f"SELECT * FROM {name}").collect()] == [("ST1",)]
+
+
+def test_records_do_not_carry_their_file(spark, tmp_path):
+    """Rows of a JSON array file hold one record and the file's name, not the text or the other records."""
+    (tmp_path / "a.json").write_text('[{"employee_id": "E1"}, {"employee_id": "E2"}]')
+    rows = landing_text(spark.read, str(tmp_path), "reviews")
+    assert sorted(row.employee_id for row in rows.collect()) == ["E1", "E2"]
+    assert re.search(r"Generate explode\(.*\), \[_file#\d+\], false", rows._jdf.queryExecution().executedPlan().toString())
