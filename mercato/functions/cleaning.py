@@ -112,6 +112,13 @@ def phone_extension(c: str | Column) -> Column:
     return F.nullif(F.regexp_extract(col(c), _EXTENSION, 1), F.lit(""))
 
 
+def fingerprints(columns: list[str]) -> tuple[Column, Column]:
+    """The two halves of ``record_hash`` as numbers."""
+    cols = [F.col(c) for c in sorted(columns)]
+    mask = F.concat(*[F.when(c.isNull(), F.lit("1")).otherwise(F.lit("0")) for c in cols])
+    return F.xxhash64(mask, *cols), F.xxhash64(*reversed(cols), mask)
+
+
 def record_hash(columns: list[str]) -> Column:
     """128-bit fingerprint of a raw row, independent of column order.
 
@@ -122,11 +129,7 @@ def record_hash(columns: list[str]) -> Column:
     fingerprint only narrows joins and partitions, so a collision costs a
     little extra work, never a wrong result.
     """
-    cols = [F.col(c) for c in sorted(columns)]
-    mask = F.concat(*[F.when(c.isNull(), F.lit("1")).otherwise(F.lit("0")) for c in cols])
-    first = F.lpad(F.hex(F.xxhash64(mask, *cols)), 16, "0")
-    second = F.lpad(F.hex(F.xxhash64(*reversed(cols), mask)), 16, "0")
-    return F.concat(first, second)
+    return F.concat(*[F.lpad(F.hex(half), 16, "0") for half in fingerprints(columns)])
 
 
 def month_start(c: str | Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.feeds import CHANGE_LOG
+from mercato.functions.cleaning import fingerprints
 from mercato.plans.load import feed_root
 from mercato.plans.sync import LEDGER_FEEDS, MERGE_FEEDS, SyncedTable, start_sync
 from mercato.session import run_to_end
@@ -18,11 +19,19 @@ def changed_rows(table: SyncedTable, since: str) -> tuple[int, int]:
     """Rows added to and removed from a final table after the run ``since``, as multisets. Reads only the buckets written since."""
     if table.final.last_run() == since:
         return 0, 0
-    old, new = table.final.current(upto=since, since=since), table.final.current(since=since)
-    both = new.withColumn("_sign", F.lit(1)).unionByName(old.withColumn("_sign", F.lit(-1)))
-    net = both.groupBy(*old.columns).agg(F.sum("_sign").alias("net"))
+    return tuple(row_changes(table.final.current(upto=since, since=since), table.final.current(since=since)).first())
+
+
+def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """How many rows ``new`` has more and ``old`` has more, as multisets over all columns, NULL equal to NULL.
+
+    Rows are compared by their 128-bit fingerprints, so that the tables themselves need not be shuffled.
+    """
+    first, second = fingerprints(old.columns)
+    signed = [rows.select(first.alias("first"), second.alias("second"), F.lit(sign).alias("sign")) for rows, sign in ((new, 1), (old, -1))]
+    net = signed[0].unionByName(signed[1]).groupBy("first", "second").agg(F.sum("sign").alias("net"))
     added, removed = F.sum(F.greatest("net", F.lit(0))), F.sum(F.greatest(-F.col("net"), F.lit(0)))
-    return tuple(net.agg(F.coalesce(added, F.lit(0)), F.coalesce(removed, F.lit(0))).first())
+    return net.agg(F.coalesce(added, F.lit(0)).alias("added"), F.coalesce(removed, F.lit(0)).alias("removed"))
 
 
 def catch_up(spark: SparkSession, folder: str, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from mercato.feeds import FEEDS
 from mercato.operators.ledger import base_entries, change_entries, live_rows
+from mercato.plans.catch_up import row_changes
 from mercato.plans.sync import SyncedTable
 
 D = dt.date(2026, 3, 1)
@@ -121,3 +122,11 @@ def test_delete_using_and_insert_if_absent(spark):
     assert delete_using(tgt, dels, ["k"]).count() == 2          # the NULL key is never matched
     src = spark.createDataFrame([("b", 9), ("c", 4)], "k string, v int")
     assert sorted(r.k or "" for r in insert_if_absent(src, tgt, ["k"]).collect()) == ["", "a", "b", "c"]
+
+
+def test_changes_between_tables_are_counted_by_fingerprint(spark):
+    old = spark.createDataFrame([("a", None), ("a", None), (None, "a"), ("b", "c")], "x string, y string")
+    new = spark.createDataFrame([("a", None), (None, "a"), (None, "a"), ("d", "c"), ("c", "b")], "x string, y string")
+    changes = row_changes(old, new)
+    assert tuple(changes.first()) == (3, 2)
+    assert "hashpartitioning(first" in changes._jdf.queryExecution().executedPlan().toString()
