@@ -59,22 +59,24 @@ def change_entries(changes: DataFrame, feed: Feed) -> DataFrame:
     return entries.dropDuplicates(["batch_id", "action", "row_hash", *feed.names])
 
 
-def row_counts(ledger: DataFrame, feed: Feed) -> DataFrame:
+def row_counts(ledger: DataFrame, feed: Feed, by: tuple[str, ...] = ("row_hash",)) -> DataFrame:
     """Per distinct raw row: ``net`` weight, ``base_copies`` and ``deleted`` (any DELETE).
 
     Rows compare on all raw columns with NULL equal to NULL. Change entries
     repeated across epochs (replays) are counted once per batch and action.
+
+    Equal rows must agree on the columns ``by``, which also go into the result.
+    Rows are shuffled once, by these columns, and the result stays dealt out so.
     """
-    is_base = F.col("batch_id").isNull()
-    changes = ledger.filter(~is_base).dropDuplicates(
-        ["batch_id", "action", "row_hash", *feed.names])
-    both = ledger.filter(is_base).unionByName(changes, allowMissingColumns=True)
-    return both.groupBy("row_hash", *feed.names).agg(
-        F.sum("weight").alias("net"),
-        F.sum(F.when(is_base, F.col("weight")).otherwise(F.lit(0))).alias("base_copies"),
+    row, is_base = [*by, *feed.names], F.col("batch_id").isNull()
+    entries = ledger.repartition(*by).groupBy(*row, "batch_id", "action").agg(
+        F.sum("weight").alias("_copies"), F.max("weight").alias("_once"))
+    return entries.groupBy(*row).agg(
+        F.sum(F.when(is_base, F.col("_copies")).otherwise(F.col("_once"))).alias("net"),
+        F.sum(F.when(is_base, F.col("_copies")).otherwise(F.lit(0))).alias("base_copies"),
         F.max(F.col("action") == F.lit("DELETE")).alias("deleted"))
 
 
-def live_rows(ledger: DataFrame, feed: Feed) -> DataFrame:
+def live_rows(ledger: DataFrame, feed: Feed, by: tuple[str, ...] = ("row_hash",)) -> DataFrame:
     """Distinct raw rows whose net weight is above zero."""
-    return row_counts(ledger, feed).filter(F.col("net") > 0)
+    return row_counts(ledger, feed, by).filter(F.col("net") > 0)

@@ -37,6 +37,9 @@ MERGE_FEEDS = ("expenses", "revenue")
 SYNC_INTERVALS = {"expenses": "5 minutes", "revenue": "5 minutes"}
 DEFAULT_SYNC_INTERVAL = "1 minute"
 
+#: Parts of a bucket that tasks recompute on their own.
+BUCKET_PARTS = 32
+
 CHANGE_META = ("change_id", "batch_id", "committed_at", "action", "is_update")
 
 
@@ -58,24 +61,28 @@ class SyncedTable:
         if not self.ledger and feed not in MERGE_FEEDS:
             raise ValueError(f"feed {feed!r} is not kept in step through changes")
         self.key = "row_hash" if self.ledger else self.feed.key[0]
-        entries = ledger_schema(self.feed) if self.ledger else _change_schema(self.feed)
+        # The fingerprint of a row only chooses its bucket; storing it would take more room than most rows.
+        entries = T.StructType([f for f in ledger_schema(self.feed) if f.name != "row_hash"]) if self.ledger else _change_schema(self.feed)
         self.history = BucketedTable(spark, f"{self.root}/history", entries, buckets)
-        rows = self._final_rows(spark.createDataFrame([], entries))
-        self.final = BucketedTable(spark, f"{self.root}/final", rows.schema, buckets)
+        rows = self._final_rows(spark.createDataFrame([], T.StructType([*entries, T.StructField("bucket", T.IntegerType())])))
+        self.final = BucketedTable(spark, f"{self.root}/final", rows.drop("bucket").schema, buckets)
         #: Change rows applied since this object was made, redelivered ones included.
         self.applied = 0
 
     def _final_rows(self, history: DataFrame) -> DataFrame:
-        """Final rows that follow from the whole history of their buckets."""
+        """Final rows, with their ``bucket``, that follow from the whole history of their buckets."""
         if self.ledger:
-            return FINALIZE[self.feed.name](live_rows(history, self.feed))
+            parts = history.withColumn("_part", F.pmod(F.xxhash64(*self.feed.names), F.lit(BUCKET_PARTS)))
+            return FINALIZE[self.feed.name](live_rows(parts, self.feed, ("bucket", "_part"))).drop("_part")
+        history = history.drop("bucket")
         loaded = FINALIZE[self.feed.name](history.where(F.col("batch_id").isNull()).drop("batch_id", "action"))
         changes = history.where(F.col("batch_id").isNotNull())
-        return delete_using(loaded, changes, [self.key]).unionByName(_RESOLVE[self.feed.name](changes))
+        rows = delete_using(loaded, changes, [self.key]).unionByName(_RESOLVE[self.feed.name](changes))
+        return rows.withColumn("bucket", self.history.bucket_of(self.key))
 
     def _record(self, entries: DataFrame, source: str) -> None:
         if not self.history.written(source):
-            self.history.write(entries.withColumn("bucket", self.history.bucket_of(self.key)), source)
+            self.history.write(entries.withColumn("bucket", self.history.bucket_of(self.key)).drop("row_hash"), source)
 
     def refresh(self) -> None:
         """Recompute the buckets of the final table whose history has grown. Each run names the last history run it follows from."""
@@ -83,7 +90,7 @@ class SyncedTable:
         stale = [bucket for bucket, run in self.history.newest().items() if bucket is not None and followed.get(bucket, "") < run]
         if stale:
             rows = self._final_rows(self.history.history(stale))
-            self.final.write(rows.withColumn("bucket", self.final.bucket_of(self.key)), self.history.last_run(), stale)
+            self.final.write(rows, self.history.last_run(), stale, dealt=self.ledger)
 
     def load_base(self, raw: DataFrame, source: str = "load", refresh: bool = True) -> None:
         """Load raw rows that have no batch. Each ``source`` is loaded once.
@@ -116,7 +123,7 @@ class SyncedTable:
         self.refresh()
 
     def read(self) -> DataFrame:
-        return self.final.current().drop("row_hash")
+        return self.final.current()
 
 
 def _change_schema(feed: Feed) -> T.StructType:

@@ -45,15 +45,16 @@ class BucketedTable:
         """Whether `source` has written."""
         return exists(self.spark, f"{self.path}/runs") and not self.runs().where(F.col("source") == source).isEmpty()
 
-    def write(self, rows: DataFrame, source: str, replaced: list[int] | None = None) -> list[int]:
+    def write(self, rows: DataFrame, source: str, replaced: list[int] | None = None, dealt: bool = False) -> list[int]:
         """Write rows (with their `bucket`) and return the buckets written.
 
-        `replaced` names the buckets whose rows are all in `rows`, including those that are empty now.
+        `replaced` names the buckets whose rows are all in `rows`, including those that are empty now. Rows that are
+        `dealt` out by bucket already are not shuffled again.
         """
         last = self.last_run()
         run = f"r{int(last[1:13]) + 1 if last else 0:012d}-{uuid.uuid4().hex[:8]}"
         target = f"{self.path}/rows/run={run}"
-        rows.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(target)
+        (rows if dealt else rows.hint("rebalance", "bucket")).write.partitionBy("bucket").parquet(target)
         touched = replaced if replaced is not None else sorted(int(name.split("=")[1]) for name in child_dirs(self.spark, target) if "=" in name)
         listed = self.spark.createDataFrame([(run, bucket, source) for bucket in touched or [None]], RUNS)
         known = self._last()
@@ -98,9 +99,9 @@ class BucketedTable:
         return self._all().where(F.concat_ws("/", "run", "bucket").isin(folders)).select(*self.schema.names)
 
     def history(self, buckets: list[int]) -> DataFrame:
-        """Rows of all runs in some buckets."""
+        """Rows of all runs in some buckets, with their `bucket`."""
         rows = self._all().where(F.col("bucket").isin(buckets))
-        return rows.join(self.runs().select("run").distinct(), "run", "left_semi").select(*self.schema.names)
+        return rows.join(self.runs().select("run").distinct(), "run", "left_semi").select(*self.schema.names, "bucket")
 
     def current_sql(self, columns: list[str]) -> str:
         """A query for the current rows. In a view it shows whatever has been written by the time it is read."""

@@ -124,6 +124,15 @@ def test_delete_using_and_insert_if_absent(spark):
     assert sorted(r.k or "" for r in insert_if_absent(src, tgt, ["k"]).collect()) == ["", "a", "b", "c"]
 
 
+def test_final_rows_follow_with_one_shuffle(spark, tmp_path):
+    sync = SyncedTable(spark, "attendance", str(tmp_path / "t"))
+    sync.load_base(att(spark, [(D, f"E{n}", "Night", "Present") for n in range(40)] * 2))
+    rows = sync._final_rows(sync.history.history(list(range(16))))
+    assert rows.count() == 40 and "row_hash" not in sync.history.schema.names
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(bucket") == 1 and "Exchange hashpartitioning(row_hash" not in plan
+
+
 def test_changes_between_tables_are_counted_by_fingerprint(spark):
     old = spark.createDataFrame([("a", None), ("a", None), (None, "a"), ("b", "c")], "x string, y string")
     new = spark.createDataFrame([("a", None), (None, "a"), (None, "a"), ("d", "c"), ("c", "b")], "x string, y string")
